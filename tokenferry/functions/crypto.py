@@ -76,7 +76,8 @@ def redact_binary_literals(spark: SparkSession | None = None) -> None:
     spark.conf.set(_REDACTION_KEY, f"{current}|{BINARY_LITERAL_PATTERN}" if current else BINARY_LITERAL_PATTERN)
 
 
-def _secret_bytes(data: bytes) -> Column:
+def secret_literal(data: bytes) -> Column:
+    """Secret-derived bytes as a binary literal that printed plans redact."""
     redact_binary_literals()
     return F.lit(bytearray(data))
 
@@ -97,19 +98,19 @@ def derive_row_key(secret: Secret, context: Sequence[Column | str | None], mode:
     """
     s = secret.json_text()
     if mode == COMPAT:
-        parts = [_secret_bytes(s.encode("utf-8"))]
+        parts = [secret_literal(s.encode("utf-8"))]
         for c in context:
             if c is None:
-                parts.append(_secret_bytes(s.replace(",", "").encode("utf-8")))
+                parts.append(secret_literal(s.replace(",", "").encode("utf-8")))
             else:
                 parts.append(_utf8(F.replace(_col(c).cast("string"), F.lit(","), F.lit(""))))
         material = F.concat(*parts)
         return F.substring(F.unhex(F.sha2(material, 256)), 1, 16)
     if mode == GCM:
-        parts = [F.lit(bytearray(_GCM_LABEL)), _secret_bytes(_length_prefixed(s.encode("utf-8")))]
+        parts = [F.lit(bytearray(_GCM_LABEL)), secret_literal(_length_prefixed(s.encode("utf-8")))]
         for c in context:
             if c is None:
-                parts.append(_secret_bytes(_length_prefixed(s.encode("utf-8"))))
+                parts.append(secret_literal(_length_prefixed(s.encode("utf-8"))))
             else:
                 v = _utf8(_col(c))
                 parts += [_utf8(F.lpad(F.octet_length(v).cast("string"), 10, "0")), v]

@@ -34,7 +34,7 @@ def _members(blob: bytes, suffixes: Sequence[str]) -> Iterator[tuple[str, bytes]
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            if info.filename.lower().endswith(tuple(suffixes)):
+            if info.filename.lower().endswith(tuple(x.lower() for x in suffixes)):
                 yield info.filename, zf.read(info)
 
 
@@ -91,3 +91,28 @@ def _first_header(archives: DataFrame) -> list[str]:
     if not found:
         return []
     return list(found[0]["h"])
+
+
+def _member_lines(suffixes: Sequence[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, blob in zip(batch["path"], batch["content"]):
+                for member, data in _members(bytes(blob), suffixes):
+                    text = data.decode("utf-8")
+                    lines = text.split("\n")
+                    if lines and lines[-1] == "":
+                        lines.pop()
+                    out.extend((path, member, i + 1, line) for i, line in enumerate(lines))
+            yield pd.DataFrame(out, columns=["archive", "member", "line_no", "value"])
+
+    return run
+
+
+def read_zip_lines(spark: SparkSession, path: str, suffixes: Sequence[str]) -> DataFrame:
+    """One row per line-feed-terminated line of every member whose name ends
+    with one of ``suffixes`` (any case): ``archive``, ``member``, ``line_no``
+    from 1 and ``value``.  Suits JSON-lines and text members."""
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
+    schema = "archive string, member string, line_no long, value string"
+    return archives.select("path", "content").mapInPandas(_member_lines([s.lower() for s in suffixes]), schema)
