@@ -44,6 +44,10 @@ class KafkaTopic:
             .save()
         )
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch (at least once: a replay publishes again)."""
+        self.publish(messages)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(spark, self.brokers, self.topic)
 
@@ -67,15 +71,20 @@ class FolderTopic:
 
     def _next_batch(self, spark: SparkSession) -> int:
         try:
-            existing = spark.read.parquet(self.path).where(F.col("topic") == self.topic)
-            top = existing.agg(F.max("offset")).first()[0]
+            top = self.read(spark).agg(F.max("offset")).first()[0]
         except Exception:
             top = None
         return 0 if top is None else (int(top) >> 40) + 1
 
     def publish(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        batch = self._next_batch(spark)
+        self._write(messages, self._next_batch(messages.sparkSession), "append", self.path)
+
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch under its own folder, replacing an earlier
+        attempt of the same batch."""
+        self._write(messages, batch_id, "overwrite", f"{self.path}/stream-{self.topic}-{batch_id:012d}")
+
+    def _write(self, messages: DataFrame, batch: int, mode: str, path: str) -> None:
         key = F.col("key").cast("binary")
         part = F.when(key.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(self.partitions))).cast("int")
         records = messages.select(
@@ -87,10 +96,11 @@ class FolderTopic:
             F.localtimestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        records.write.mode("append").parquet(self.path)
+        records.write.mode(mode).parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col("topic") == self.topic)
+        log = spark.read.option("recursiveFileLookup", "true").parquet(self.path)
+        return log.where(F.col("topic") == self.topic)
 
     def read_decoded(self, spark: SparkSession) -> DataFrame:
         return decode_records(self.read(spark))

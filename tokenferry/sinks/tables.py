@@ -51,6 +51,10 @@ class JdbcTable:
             df = df.coalesce(self.write_partitions)
         df.write.jdbc(self.url, self.table, mode="append", properties=self._props())
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch (at least once: a replayed batch appends again)."""
+        self.append(df)
+
     def read(
         self,
         spark: SparkSession,
@@ -133,8 +137,13 @@ class FolderTable:
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path)
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch under its own folder, replacing an earlier
+        attempt of the same batch, so a replayed batch never doubles rows."""
+        df.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id:012d}")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.option("recursiveFileLookup", "true").parquet(self.path)
 
     def _names(self) -> set[str]:
         parts = self.name.lower().split(".")

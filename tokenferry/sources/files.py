@@ -112,3 +112,19 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = PERSON_JSON_SCHEMA
 def source_file_name() -> F.Column:
     """Path of the file each row was read from."""
     return F.col("_metadata.file_path")
+
+
+def read_text_lines(spark: SparkSession, path, **options) -> DataFrame:
+    """Lines of text files with their position: ``path``, ``line_no`` from 1,
+    ``value``.
+
+    Each file is read whole and split at every line feed, so numbering is
+    exact and an empty final line is kept (the text is the lines joined by
+    line feeds).  A file is handled by one task, like any unsplittable input;
+    parallelism comes from the number of files.
+    """
+    files = spark.read.options(**options).option("wholetext", "true").text(path)
+    return files.select(
+        source_file_name().alias("path"),
+        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "value"),
+    ).select("path", (F.col("pos") + 1).alias("line_no"), "value")
