@@ -38,29 +38,20 @@ def resolve_renames(
     """Output names for ``columns`` under raw mapping entries
     ``(ordinal, source, target)``.
 
-    A source matches a column without case; for each source only the entry
-    with the lowest ordinal counts; a NULL target, the reserved name ``key`` and
-    absent sources are ignored.  All renames apply at once to the original
-    names, so ``a->b, b->a`` swaps and ``a->b, b->c`` gives ``(b, c)``.
+    Entries with a NULL target or naming the reserved ``key`` are ignored; a
+    source matches a column without case, and for each source only the
+    remaining entry with the lowest ordinal counts; absent sources do nothing.
+    All renames apply at once to the original names, so ``a->b, b->a`` swaps
+    and ``a->b, b->c`` gives ``(b, c)``.
     """
-    first: dict[str, tuple[int, str | None]] = {}
+    first: dict[str, str] = {}
     for ordinal, source, target in sorted(entries, key=lambda e: e[0]):
-        if source is None:
+        if source is None or target is None:
             continue
-        first.setdefault(source.lower(), (ordinal, target))
-    out = []
-    for c in columns:
-        hit = first.get(c.lower())
-        target = hit[1] if hit else None
-        if (
-            target is None
-            or c.lower() == SECRET_NAME
-            or target.lower() == SECRET_NAME
-        ):
-            out.append(c)
-        else:
-            out.append(target)
-    return out
+        if source.lower() == SECRET_NAME or target.lower() == SECRET_NAME:
+            continue
+        first.setdefault(source.lower(), target)
+    return [first.get(c.lower(), c) for c in columns]
 
 
 def rename_columns(df: DataFrame, entries: Iterable[tuple[int, str, str | None]]) -> DataFrame:

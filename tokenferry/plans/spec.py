@@ -24,7 +24,6 @@ from ..tables import read_table
 TARGET_TYPES = ("rdbms", "ftpserver", "kafka")
 INPUT_EXTENSIONS = ("csv", "json", "txt", "zip")
 OUTPUT_EXTENSIONS = ("csv", "json", "txt")
-_CONFIG_OF = {"rdbms": "rdbms", "ftpserver": "ftp", "kafka": "kafka"}
 
 
 class SpecError(ValueError):
@@ -143,8 +142,14 @@ def _input_positions(specs: DataFrame) -> DataFrame:
 
 def resolved_mappings(specs: DataFrame, mappings: DataFrame) -> DataFrame:
     """Effective output name of every input column of every spec."""
+    valid = (
+        F.col("source_column").isNotNull()
+        & F.col("target_column").isNotNull()
+        & (F.lower("source_column") != SECRET_NAME)
+        & (F.lower("target_column") != SECRET_NAME)
+    )
     first = (
-        mappings.where(F.col("source_column").isNotNull())
+        mappings.where(valid)
         .groupBy("spec_id", F.lower("source_column").alias("source_key"))
         .agg(F.min_by("target_column", "ordinal").alias("target"))
     )
@@ -154,12 +159,7 @@ def resolved_mappings(specs: DataFrame, mappings: DataFrame) -> DataFrame:
         (cols.spec_id == first.spec_id) & (F.lower(cols.input_name) == first.source_key),
         "left",
     )
-    keep = (
-        F.col("target").isNull()
-        | (F.lower("target") == SECRET_NAME)
-        | (F.lower("input_name") == SECRET_NAME)
-    )
-    out = F.when(keep, F.col("input_name")).otherwise(F.col("target"))
+    out = F.coalesce(F.col("target"), F.col("input_name"))
     return joined.select(
         cols.spec_id,
         "position",
@@ -181,12 +181,13 @@ WITH cols AS (
                (5, 'bank'), (6, 'phone'), (7, 'email'), (8, 'address')) c(position, input_name)
 ), first AS (
   SELECT spec_id, lower(source_column) AS source_key, arg_min(target_column, ordinal) AS target
-  FROM column_mappings WHERE source_column IS NOT NULL
+  FROM column_mappings
+  WHERE source_column IS NOT NULL AND target_column IS NOT NULL
+    AND lower(source_column) <> 'key' AND lower(target_column) <> 'key'
   GROUP BY spec_id, lower(source_column)
 ), joined AS (
   SELECT c.spec_id, c.position, c.input_name,
-         CASE WHEN f.target IS NULL OR lower(f.target) = 'key' OR lower(c.input_name) = 'key'
-              THEN c.input_name ELSE f.target END AS output_name
+         coalesce(f.target, c.input_name) AS output_name
   FROM cols c LEFT JOIN first f ON c.spec_id = f.spec_id AND lower(c.input_name) = f.source_key
 )
 SELECT spec_id, CAST(position AS INTEGER) AS position, input_name, output_name,

@@ -94,14 +94,13 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATEST_PER_KEY_SQL = """
-SELECT topic, decode(key) AS key,
-       arg_max("partition", ("offset", "partition")) AS "partition",
-       max("offset") AS "offset",
-       arg_max("timestamp", ("offset", "partition")) AS "timestamp",
-       decode(arg_max(value, ("offset", "partition"))) AS value,
-       count(*) AS messages
-FROM topic_records WHERE key IS NOT NULL
-GROUP BY topic, decode(key)
+WITH r AS (
+  SELECT topic, decode(key) AS key, "partition", "offset", "timestamp", decode(value) AS value,
+         row_number() OVER (PARTITION BY topic, decode(key) ORDER BY "offset" DESC, "partition" DESC) AS rn,
+         count(*) OVER (PARTITION BY topic, decode(key)) AS messages
+  FROM topic_records WHERE key IS NOT NULL
+)
+SELECT topic, key, "partition", "offset", "timestamp", value, messages FROM r WHERE rn = 1
 """
 
 
