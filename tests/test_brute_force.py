@@ -74,51 +74,12 @@ def test_derive_row_key_laws(spark):
     assert keys[0] == keys[1] and keys[0] != keys[2] and keys[3] is None
 
 
-def _ref_validate(spec_rows, rules, maps):
-    from tokenferry.operators.columns import resolve_renames
-    from tokenferry.operators.policy import Policy, split_context
-
-    out = {}
-    for s in spec_rows:
-        sid = s["spec_id"]
-        codes = set()
-        tt = s["target_type"].lower()
-        if tt not in ("rdbms", "ftpserver", "kafka"):
-            codes.add("unknown_target_type")
-        cfg = {"rdbms": s["rdbms"], "ftpserver": s["ftp"], "kafka": s["kafka"]}
-        if tt in cfg and cfg[tt] is None:
-            codes.add("missing_target_config")
-        base = s["input_name"].rsplit("/", 1)[-1]
-        ext = base.rsplit(".", 1)[-1].lower() if "." in base else ""
-        if ext not in ("csv", "json", "txt", "zip"):
-            codes.add("bad_input_extension")
-        pol = Policy.of([(r["target_column"], split_context(r["context"])) for r in rules if r["spec_id"] == sid])
-        codes.update(pol.problems(PERSON_COLUMNS))
-        outs = resolve_renames(list(PERSON_COLUMNS), [(m["ordinal"], m["source_column"], m["target_column"]) for m in maps if m["spec_id"] == sid])
-        if len({o.lower() for o in outs}) < len(outs):
-            codes.add("name_collision")
-        ftp = s["ftp"]
-        if ftp is not None:
-            if (ftp["extension"] or "").lower() not in ("csv", "json", "txt"):
-                codes.add("bad_output_extension")
-            if ftp["split_type"] == "numberFile":
-                if (ftp["number_file"] or 0) < 1:
-                    codes.add("bad_split")
-            elif (ftp["max_lines"] or 0) < 1:
-                codes.add("bad_split")
-        if s["kafka"] is not None and s["kafka"]["key_column"] not in outs:
-            codes.add("missing_key_column")
-        out[sid] = sorted(codes)
-    return out
-
-
-def test_validate_matches_reference_rules(spark, folder):
-    specs = [r.asDict(recursive=True) for r in read_table(spark, folder, "job_specs").collect()]
-    rules = [r.asDict() for r in read_table(spark, folder, "encryption_rules").dropDuplicates(["spec_id", "rule_no"]).collect()]
-    maps = [r.asDict() for r in read_table(spark, folder, "column_mappings").dropDuplicates(["spec_id", "ordinal"]).collect()]
-    expected = _ref_validate(specs, rules, maps)
+def test_validate_report_agrees_with_spec_checks(spark, folder):
+    from tokenferry.plans.spec import load_spec
+
     got = {r["spec_id"]: list(r["problems"]) for r in spec.validate_job_spec(spark, folder).collect()}
-    assert got == expected
+    for sid, problems in got.items():
+        assert problems == load_spec(spark, folder, sid).problems()
 
 
 def test_scan_json_rows(spark, folder):

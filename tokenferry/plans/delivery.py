@@ -32,7 +32,7 @@ from ..sinks.tables import FolderTable
 from ..sources.archives import read_zip_lines
 from ..sources.files import read_csv
 from ..tables import read_table, spec_rows
-from .spec import JobSpec, SpecError, load_spec, problems_of
+from .spec import JobSpec, SpecError, load_spec, require_valid
 
 QUARANTINE = "_quarantine"
 
@@ -205,10 +205,7 @@ def provision(
     """Run one job spec end to end.  Raises :class:`SpecError` when the spec
     is rejected (nothing read or written) and :class:`RunFailed` when the
     delivery fails."""
-    problems = problems_of(spark, root, spec_id)
-    if problems:
-        raise SpecError(f"job spec {spec_id} rejected: {', '.join(problems)}")
-    spec = load_spec(spark, root, spec_id)
+    spec = require_valid(spark, root, spec_id)
     run_id = run_id or run_millis()
     run_dir = run_dir or new_work_dir(spark, f"run-{spec_id}")
     staged = stage(spark, spec_rows(spark, root, spec_id), spec, run_dir, run_id)

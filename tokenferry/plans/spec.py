@@ -55,6 +55,31 @@ class JobSpec:
     def backup_file(self, run_id: int) -> str:
         return self.backup_path + self.export_file_name.replace("%s", str(run_id))
 
+    def problems(self, columns=PERSON_COLUMNS) -> list[str]:
+        """Sorted problem codes of this spec, from its configuration alone
+        (the same rules :func:`spec_problems` applies to the whole table)."""
+        codes = set(self.policy.problems(columns))
+        config = {"rdbms": self.rdbms, "ftpserver": self.ftp, "kafka": self.kafka}
+        if self.target not in TARGET_TYPES:
+            codes.add("unknown_target_type")
+        elif config[self.target] is None:
+            codes.add("missing_target_config")
+        base = self.input_name.rsplit("/", 1)[-1]
+        if (base.rsplit(".", 1)[-1].lower() if "." in base else "") not in INPUT_EXTENSIONS:
+            codes.add("bad_input_extension")
+        outputs = self.output_columns(columns)
+        if len({o.lower() for o in outputs}) < len(outputs):
+            codes.add("name_collision")
+        if self.ftp is not None:
+            if (self.ftp.get("extension") or "").lower() not in OUTPUT_EXTENSIONS:
+                codes.add("bad_output_extension")
+            cap = self.ftp.get("number_file") if self.ftp.get("split_type") == "numberFile" else self.ftp.get("max_lines")
+            if (cap or 0) < 1:
+                codes.add("bad_split")
+        if self.kafka is not None and self.kafka.get("key_column") not in outputs:
+            codes.add("missing_key_column")
+        return sorted(codes)
+
 
 def load_spec(spark: SparkSession, root: str, spec_id: int) -> JobSpec:
     """Collect one spec's configuration rows (bounded: one spec)."""
@@ -275,19 +300,11 @@ def validate_job_spec(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def problems_of(spark: SparkSession, root: str, spec_id: int) -> list[str]:
-    """Problem codes of one spec, checked before any landed data is read."""
-    specs = read_table(spark, root, "job_specs").where(F.col("spec_id") == spec_id)
-    rules = read_table(spark, root, "encryption_rules").where(F.col("spec_id") == spec_id)
-    maps = read_table(spark, root, "column_mappings").where(F.col("spec_id") == spec_id)
-    rows = spec_problems(specs, rules, maps).collect()
-    if not rows:
-        raise SpecError(f"no job spec {spec_id}")
-    return list(rows[0]["problems"])
-
-
 def require_valid(spark: SparkSession, root: str, spec_id: int) -> JobSpec:
-    problems = problems_of(spark, root, spec_id)
+    """Load one spec and reject it, before any landed data is read, when its
+    configuration has problems."""
+    spec = load_spec(spark, root, spec_id)
+    problems = spec.problems()
     if problems:
         raise SpecError(f"job spec {spec_id} rejected: {', '.join(problems)}")
-    return load_spec(spark, root, spec_id)
+    return spec
