@@ -159,10 +159,12 @@ def part_manifest(spark: SparkSession, folder: str, ext: str, prefix: str, run_i
     part_index, file_name, and records (NULL for text, whose lines are not
     records)."""
     parts = out.written_parts(spark, folder, ext)
-    numbered = out.number_parts(parts, out.PartNames(prefix, run_id, ext))
-    if ext == "txt":
-        return numbered.withColumn("records", F.lit(None).cast("bigint"))
-    return numbered.join(out.record_counts(spark, folder, ext), "path", "left")
+    if ext != "txt":
+        counts = out.record_counts(spark, folder, ext).where(F.col("records") > 0)
+        parts = parts.join(counts, "path")
+    else:
+        parts = parts.withColumn("records", F.lit(None).cast("bigint"))
+    return out.number_parts(parts, out.PartNames(prefix, run_id, ext))
 
 
 def _deliver_ftp(spark: SparkSession, staged: Staged, dest: Destinations, run_dir: str) -> str:

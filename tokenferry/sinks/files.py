@@ -99,13 +99,14 @@ class PartNames:
 
 
 def written_parts(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """One row per data file under ``path``: ``path`` and ``bytes``.
+    """One row per non-empty data file under ``path``: ``path`` and
+    ``bytes``.  (Spark writes one empty file for an empty result.)
 
     The listing uses the binary-file source without its content column, so no
     file is opened.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}").load(path)
-    return files.select(F.col("path"), F.col("length").alias("bytes"))
+    return files.where(F.col("length") > 0).select(F.col("path"), F.col("length").alias("bytes"))
 
 
 def record_counts(spark: SparkSession, path: str, fmt: str) -> DataFrame:

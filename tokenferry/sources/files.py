@@ -123,7 +123,7 @@ def read_text_lines(spark: SparkSession, path, **options) -> DataFrame:
     line feeds).  A file is handled by one task, like any unsplittable input;
     parallelism comes from the number of files.
     """
-    files = spark.read.options(**options).option("wholetext", "true").text(path)
+    files = spark.read.options(**options).text(path, wholetext=True)
     return files.select(
         source_file_name().alias("path"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "value"),
