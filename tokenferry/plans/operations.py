@@ -310,7 +310,9 @@ def reader_format(ext: Column) -> Column:
     )
 
 
-def classify_files(files: DataFrame) -> DataFrame:
+def classify_files(files: DataFrame, *keep: str) -> DataFrame:
+    """Extension, reader format and rejection reason of each file; ``keep``
+    names extra columns to carry along."""
     ext = last_extension("path")
     fmt = reader_format(ext)
     error = (
@@ -318,7 +320,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         .when(ext == "tar", F.lit("tar_unsupported"))
         .otherwise(F.lit("unknown_extension"))
     )
-    return files.select("file_id", ext.alias("extension"), fmt.alias("format"), error.alias("error"))
+    return files.select("file_id", *keep, ext.alias("extension"), fmt.alias("format"), error.alias("error"))
 
 
 def scan_auto(spark: SparkSession, root: str) -> DataFrame:
