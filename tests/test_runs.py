@@ -75,3 +75,18 @@ def test_run_all_specs_reports_each(spark, small):
     for sid, r in reports.items():
         problems = load_spec(spark, small, sid).problems()
         assert (r.status == "REJECTED") == bool(problems)
+
+
+def test_gcm_run_backup_matches_delivery(spark, small):
+    from tokenferry.functions.crypto import GCM
+    from tokenferry.operators.policy import decrypt_table
+    from tokenferry.tables import spec_rows
+
+    dest = _dest(spark, "t-gcm")
+    report = delivery.provision(spark, small, 1, dest, mode=GCM)
+    spec = load_spec(spark, small, 1)
+    target = dest.table(spec).read(spark)
+    assert sorted(target.collect()) == sorted(read_csv(spark, report.backup).collect())
+    clear = decrypt_table(target.toDF(*PERSON_COLUMNS), spec.policy, spec.secret, GCM)
+    rows = spec_rows(spark, small, 1).where(~(F.col("identification_card").isNotNull() & F.col("full_name").isNull()))
+    assert sorted(map(repr, clear.collect())) == sorted(map(repr, rows.select(*PERSON_COLUMNS).collect()))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import PERSON_COLUMNS
-from ..functions.crypto import secret_literal
+from ..functions.crypto import COMPAT, secret_literal
 from ..operators.columns import kafka_records
 from ..operators.policy import encrypt_columns, unencryptable
 from ..session import new_work_dir, run_millis
@@ -111,16 +111,16 @@ class Staged:
         return int(row["ok"]), int(row["bad"])
 
 
-def encrypt_for_delivery(rows: DataFrame, spec: JobSpec) -> DataFrame:
+def encrypt_for_delivery(rows: DataFrame, spec: JobSpec, mode: str = COMPAT) -> DataFrame:
     """Flag rows a rule cannot encrypt and encrypt every rule's target in rule
     order.  Quarantined rows hold no clear value of any target column."""
     flagged = rows.select("file_id", "line_no", *PERSON_COLUMNS).withColumn(QUARANTINE, unencryptable(spec.policy))
-    return encrypt_columns(flagged, spec.policy, spec.secret)
+    return encrypt_columns(flagged, spec.policy, spec.secret, mode)
 
 
-def stage(spark: SparkSession, rows: DataFrame, spec: JobSpec, run_dir: str, run_id: int) -> Staged:
+def stage(spark: SparkSession, rows: DataFrame, spec: JobSpec, run_dir: str, run_id: int, mode: str = COMPAT) -> Staged:
     path = f"{run_dir}/staged"
-    encrypt_for_delivery(rows, spec).write.mode("overwrite").parquet(path)
+    encrypt_for_delivery(rows, spec, mode).write.mode("errorifexists").parquet(path)
     return Staged(spark.read.parquet(path), spec, run_id)
 
 
@@ -149,9 +149,9 @@ def split_parts(spark: SparkSession, df: DataFrame, ftp: dict, folder: str) -> N
     ext = ftp["extension"].lower()
     delim = ftp.get("delimiter") or ","
     if ftp.get("split_type") == "numberFile":
-        out.split_by_file_count(df, folder, int(ftp["number_file"]), ext, delim)
+        out.split_by_file_count(df, folder, int(ftp["number_file"]), ext, delim, "errorifexists")
     else:
-        out.split_by_max_lines(df, folder, int(ftp["max_lines"]), ext, delim)
+        out.split_by_max_lines(df, folder, int(ftp["max_lines"]), ext, delim, "errorifexists")
 
 
 def part_manifest(spark: SparkSession, folder: str, ext: str, prefix: str, run_id: int) -> DataFrame:
@@ -180,7 +180,7 @@ def _deliver_ftp(spark: SparkSession, staged: Staged, dest: Destinations, run_di
     if compression is not None and compression.lower() != "none":
         archive_dir = f"{run_dir}/archives"
         entries = pack_archives(manifest, archive_dir, prefix, staged.run_id)
-        entries.write.mode("overwrite").parquet(f"{run_dir}/archive_entries")
+        entries.write.mode("errorifexists").parquet(f"{run_dir}/archive_entries")
         uploads = (
             spark.read.parquet(f"{run_dir}/archive_entries")
             .select(F.col("archive_path").alias("path"), F.col("archive_name").alias("file_name"))
@@ -190,7 +190,8 @@ def _deliver_ftp(spark: SparkSession, staged: Staged, dest: Destinations, run_di
     else:
         uploads = manifest.select("path", "file_name")
     receipts = deliver_files(uploads, dest.endpoint(spec), ftp["path_upload"])
-    receipts.write.mode("overwrite").parquet(f"{run_dir}/receipts")
+    receipts.write.mode("errorifexists").parquet(f"{run_dir}/receipts")
+    # Every upload succeeded: remove the staging folders this run created.
     for path in staging:
         _delete(spark, path)
     return f"{run_dir}/receipts"
@@ -203,16 +204,18 @@ def provision(
     dest: Destinations,
     run_id: int | None = None,
     run_dir: str | None = None,
+    mode: str = COMPAT,
 ) -> RunReport:
     """Run one job spec end to end.  Raises :class:`SpecError` when the spec
     is rejected (nothing read or written) and :class:`RunFailed` when the
-    delivery fails."""
+    delivery fails.  ``mode`` picks the token format (``compat`` is what
+    existing recipients decode; ``gcm`` is confidential)."""
     spec = require_valid(spark, root, spec_id)
     run_id = run_id or run_millis()
     run_dir = run_dir or new_work_dir(spark, f"run-{spec_id}")
-    staged = stage(spark, spec_rows(spark, root, spec_id), spec, run_dir, run_id)
+    staged = stage(spark, spec_rows(spark, root, spec_id), spec, run_dir, run_id, mode)
     delivered, quarantined = staged.counts()
-    staged.quarantined.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+    staged.quarantined.write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
     backup = dest.storage_root + spec.backup_file(run_id)
     out.write_backup(staged.delivered, backup)
     report = RunReport(spec_id, run_id, "SUCCESS", delivered, quarantined, backup, staged=f"{run_dir}/staged")

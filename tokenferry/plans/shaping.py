@@ -77,6 +77,21 @@ FROM subject_rows
 """
 
 
+def delimited_lines(spark: SparkSession, root: str, delimiter: str = ",") -> DataFrame:
+    """The eight person columns joined into one unquoted line per row, named
+    by the joined header: the shape of text deliveries."""
+    return ops.delimited_lines(_rows(spark, root).select(*PERSON_COLUMNS), delimiter)
+
+
+DELIMITED_LINES_SQL = """
+SELECT concat_ws(',', coalesce(uuid, ''), coalesce(full_name, ''), coalesce(identification_card, ''),
+                 coalesce(birthdate, ''), coalesce(bank, ''), coalesce(phone, ''),
+                 coalesce(email, ''), coalesce(address, ''))
+       AS "uuid,full_name,identification_card,birthdate,bank,phone,email,address"
+FROM subject_rows
+"""
+
+
 def concat_columns(spark: SparkSession, root: str) -> DataFrame:
     """uuid, full_name and bank joined by ', ' (NULL when any is NULL)."""
     return _rows(spark, root).select(

@@ -64,26 +64,31 @@ def write_backup(df: DataFrame, path: str) -> str:
     """Save outgoing rows as CSV with a header in a run's backup folder.
 
     Every partition is kept: the backup is a folder of CSV parts, each with the
-    header, so restoring reads the folder back whole.
+    header, so restoring reads the folder back whole.  An existing backup at
+    the same path is never replaced: the write fails instead.
     """
-    write_csv(df, path, "overwrite")
+    write_csv(df, path, "errorifexists")
     return path
 
 
-def split_by_file_count(df: DataFrame, path: str, files: int, fmt: str = "csv", delimiter: str = ",") -> None:
+def split_by_file_count(
+    df: DataFrame, path: str, files: int, fmt: str = "csv", delimiter: str = ",", mode: str = "overwrite"
+) -> None:
     """Spread rows round-robin over ``files`` output files in no set order.
-    Partitions that receive no row write no file; empty input writes none."""
+    Partitions that receive no row write no data rows."""
     if files < 1:
         raise ValueError("the file count must be at least 1")
-    write_format(df.repartition(files), path, fmt, delimiter)
+    write_format(df.repartition(files), path, fmt, delimiter, mode)
 
 
-def split_by_max_lines(df: DataFrame, path: str, max_lines: int, fmt: str = "json", delimiter: str = ",") -> None:
+def split_by_max_lines(
+    df: DataFrame, path: str, max_lines: int, fmt: str = "json", delimiter: str = ",", mode: str = "overwrite"
+) -> None:
     """Write files of at most ``max_lines`` records each.  Every task rolls to
     a new file at the cap, so the file count may exceed the minimum."""
     if max_lines < 1:
         raise ValueError("the line cap must be at least 1")
-    write_format(df, path, fmt, delimiter, maxRecordsPerFile=str(max_lines))
+    write_format(df, path, fmt, delimiter, mode, maxRecordsPerFile=str(max_lines))
 
 
 @dataclass(frozen=True)
