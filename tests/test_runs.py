@@ -90,3 +90,26 @@ def test_gcm_run_backup_matches_delivery(spark, small):
     clear = decrypt_table(target.toDF(*PERSON_COLUMNS), spec.policy, spec.secret, GCM)
     rows = spec_rows(spark, small, 1).where(~(F.col("identification_card").isNotNull() & F.col("full_name").isNull()))
     assert sorted(map(repr, clear.collect())) == sorted(map(repr, rows.select(*PERSON_COLUMNS).collect()))
+
+
+def test_upsert_is_atomic_and_idempotent(spark, small):
+    from tokenferry.plans.operations import upsert
+    from tokenferry.sinks.tables import FolderTable
+    from tokenferry.tables import read_table
+
+    table = FolderTable(new_work_dir(spark, "t-upsert") + "/target", "target")
+    table.append(read_table(spark, small, "target_rows"))
+    incoming = read_table(spark, small, "subject_rows").select(
+        "uuid", "full_name", "identification_card", "birthdate", "bank", "landed_at", "file_id", "line_no"
+    )
+    upsert(spark, table, incoming, 1767225600000)
+    first = sorted(map(repr, table.read(spark).collect()))
+    upsert(spark, table, incoming, 1767225600001)
+    assert sorted(map(repr, table.read(spark).collect())) == first
+    uuids = table.read(spark).where("uuid IS NOT NULL").groupBy("uuid").count().where("count > 1").count()
+    assert uuids == 0
+
+    broken = incoming.withColumn("bank", F.raise_error("made-up failure for the test"))
+    with pytest.raises(Exception):
+        upsert(spark, table, broken, 1767225600002)
+    assert sorted(map(repr, table.read(spark).collect())) == first

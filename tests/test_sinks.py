@@ -161,11 +161,21 @@ def test_zip_csv_members_read_in_memory(spark):
         zf.writestr("../escape.CSV", "uuid,full_name\n4,z\n")
         zf.writestr("docs/", b"")
         zf.writestr("notes.TXT", "not a table\n")
+        inner = io.BytesIO()
+        with zipfile.ZipFile(inner, "w") as nested:
+            nested.writestr("b.csv", "uuid,full_name\n5,n\n")
+        zf.writestr("more.zip", inner.getvalue())
     with open(f"{folder}/1.zip", "wb") as fh:
         fh.write(buf.getvalue())
     rows = read_zip_csv(spark, folder, ["uuid", "full_name"]).collect()
     got = sorted((r["member"], r["uuid"], r["full_name"]) for r in rows)
-    assert got == [("../escape.CSV", "4", "z"), ("a.csv", "1", "x\ny"), ("a.csv", "2", None), ("a.csv", "3", "")]
+    assert got == [
+        ("../escape.CSV", "4", "z"),
+        ("a.csv", "1", "x\ny"),
+        ("a.csv", "2", None),
+        ("a.csv", "3", ""),
+        ("more.zip/b.csv", "5", "n"),
+    ]
     assert not os.path.exists(os.path.join(os.path.dirname(folder), "escape.CSV"))
 
 

@@ -26,7 +26,7 @@ from ..operators.policy import encrypt_columns, unencryptable
 from ..session import new_work_dir, run_millis
 from ..sinks import files as out
 from ..sinks.archives import write_zip as pack_archives
-from ..sinks.ftp import FolderEndpoint, deliver_files
+from ..sinks.ftp import FolderEndpoint, deliver_and_clean
 from ..sinks.kafka import FolderTopic
 from ..sinks.tables import FolderTable
 from ..sources.archives import read_zip_lines
@@ -124,12 +124,6 @@ def stage(spark: SparkSession, rows: DataFrame, spec: JobSpec, run_dir: str, run
     return Staged(spark.read.parquet(path), spec, run_id)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def _deliver_table(spark: SparkSession, staged: Staged, dest: Destinations) -> None:
     spec = staged.spec
     table = dest.table(spec)
@@ -189,11 +183,7 @@ def _deliver_ftp(spark: SparkSession, staged: Staged, dest: Destinations, run_di
         staging.append(archive_dir)
     else:
         uploads = manifest.select("path", "file_name")
-    receipts = deliver_files(uploads, dest.endpoint(spec), ftp["path_upload"])
-    receipts.write.mode("errorifexists").parquet(f"{run_dir}/receipts")
-    # Every upload succeeded: remove the staging folders this run created.
-    for path in staging:
-        _delete(spark, path)
+    deliver_and_clean(spark, uploads, dest.endpoint(spec), ftp["path_upload"], f"{run_dir}/receipts", staging)
     return f"{run_dir}/receipts"
 
 
@@ -384,19 +374,19 @@ def split_by_max_lines(spark: SparkSession, root: str) -> DataFrame:
 RUN_ID = 1767225600000
 
 
-def _named_parts(spark: SparkSession, root: str, label: str) -> DataFrame:
-    folder = new_work_dir(spark, label)
-    out.split_by_max_lines(_person_rows(spark, root), folder, 1000, "json")
-    return part_manifest(spark, folder, "json", "export", RUN_ID)
+def name_parts(spark: SparkSession, root: str) -> DataFrame:
+    manifest = _named_parts_in(spark, root, new_work_dir(spark, "name-parts"))
+    return manifest.select("part_index", "file_name", "records")
 
 
-def name_parts(spark: SparkSession, root: str) -> DataFrame:
-    return _named_parts(spark, root, "name-parts").select("part_index", "file_name", "records")
+def _named_parts_in(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    out.split_by_max_lines(_person_rows(spark, root), folder, 1000, "json", mode="errorifexists")
+    return part_manifest(spark, folder, "json", "export", RUN_ID)
 
 
 def _zipped(spark: SparkSession, root: str, label: str) -> tuple[str, DataFrame]:
     work = new_work_dir(spark, label)
-    manifest = _named_parts(spark, root, label + "-parts")
+    manifest = _named_parts_in(spark, root, f"{work}/parts")
     pack_archives(manifest, f"{work}/archives", "export", RUN_ID).write.parquet(f"{work}/entries")
     return work, spark.read.parquet(f"{work}/entries")
 
@@ -409,9 +399,14 @@ def write_zip(spark: SparkSession, root: str) -> DataFrame:
 def deliver_ftp(spark: SparkSession, root: str) -> DataFrame:
     work, entries = _zipped(spark, root, "deliver-ftp")
     archives = entries.select(F.col("archive_path").alias("path"), F.col("archive_name").alias("file_name")).distinct()
-    receipts = deliver_files(archives, FolderEndpoint(f"{work}/ftp"), "/inbound/share_02_cards")
-    receipts.write.parquet(f"{work}/receipts")
-    return spark.read.parquet(f"{work}/receipts")
+    return deliver_and_clean(
+        spark,
+        archives,
+        FolderEndpoint(f"{work}/ftp"),
+        "/inbound/share_02_cards",
+        f"{work}/receipts",
+        [f"{work}/parts", f"{work}/archives"],
+    )
 
 
 def write_kafka(spark: SparkSession, root: str) -> DataFrame:

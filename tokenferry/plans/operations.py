@@ -423,9 +423,10 @@ def delta_against_target(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("uuid", change.alias("change")).where(F.col("change").isNotNull())
 
 
-def merged_target(incoming_rows: DataFrame, target: DataFrame, run_id: int, loaded_at) -> DataFrame:
-    """Last-write-wins merge by uuid.  Unchanged subjects keep their stored
-    row, so applying the same merge twice changes nothing."""
+def merged_target(incoming_rows: DataFrame, target: DataFrame, run_id: int, loaded_at: Column) -> DataFrame:
+    """Last-write-wins merge by uuid: one row per non-NULL uuid of either side.
+    A subject whose newest incoming values equal its stored values keeps its
+    stored row, so applying the same merge twice changes nothing."""
     inc = _latest_incoming(incoming_rows)
     cur = _latest_target(target)
     j = inc.join(cur, "uuid", "full_outer")
@@ -434,17 +435,28 @@ def merged_target(incoming_rows: DataFrame, target: DataFrame, run_id: int, load
     return j.select(
         "uuid",
         *cols,
-        F.when(replace, F.lit(loaded_at).cast("timestamp_ntz")).otherwise(F.col("cur.loaded_at")).alias("loaded_at"),
+        F.when(replace, loaded_at.cast("timestamp_ntz")).otherwise(F.col("cur.loaded_at")).alias("loaded_at"),
         F.when(replace, F.lit(run_id).cast("bigint")).otherwise(F.col("cur.run_id")).alias("run_id"),
     )
 
 
+def _run_time(run_id: int) -> Column:
+    return F.timestamp_millis(F.lit(run_id)).cast("timestamp_ntz")
+
+
+def upsert(spark: SparkSession, table, incoming_rows: DataFrame, run_id: int) -> None:
+    """Merge incoming person rows into a target table atomically: the merged
+    table is written as a new version and swapped in at once, so a failure
+    leaves the target unchanged.  Target rows with a NULL uuid are kept."""
+    target = table.read(spark)
+    merged = merged_target(incoming_rows, target, run_id, _run_time(run_id))
+    keep = target.where(F.col("uuid").isNull()).select(*merged.columns)
+    table.replace(merged.unionByName(keep), f"merge-{run_id}-{run_millis()}")
+
+
 def upsert_to_target(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    """The target table after merging every encryptable landed row (spec 1's
+    secret and policy) by uuid; rows with a NULL uuid are not part of it."""
     run_id = run_id or run_millis()
-    loaded_at = F.timestamp_millis(F.lit(run_id)).cast("timestamp_ntz")
-    rows = read_table(spark, root, "subject_rows")
-    incoming = _encrypted_incoming(spark, root, rows)
-    merged = merged_target(incoming, read_table(spark, root, "target_rows"), run_id, None)
-    return merged.withColumn(
-        "loaded_at", F.coalesce(F.col("loaded_at"), loaded_at)
-    )
+    incoming = _encrypted_incoming(spark, root, read_table(spark, root, "subject_rows"))
+    return merged_target(incoming, read_table(spark, root, "target_rows"), run_id, _run_time(run_id))

@@ -17,7 +17,7 @@ import posixpath
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import open_output, read_bytes
@@ -123,3 +123,26 @@ def deliver_files(files: DataFrame, endpoint, remote_dir: str, tasks: int | None
 
 def uploaded(receipts: DataFrame) -> DataFrame:
     return receipts.where(F.col("status") == "uploaded")
+
+
+def deliver_and_clean(
+    spark: SparkSession,
+    files: DataFrame,
+    endpoint,
+    remote_dir: str,
+    receipts_path: str,
+    staging: list[str],
+) -> DataFrame:
+    """Upload every file once, record the receipts, and only then remove the
+    staging folders (which the caller's run created).  If any upload fails
+    the job fails before anything is removed, so a rerun finds its files."""
+    deliver_files(files, endpoint, remote_dir).write.mode("errorifexists").parquet(receipts_path)
+    for path in staging:
+        _delete(spark, path)
+    return spark.read.parquet(receipts_path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

@@ -15,6 +15,7 @@ SQL parser, so invalid SQL fails exactly as a database would reject it.
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -122,28 +123,71 @@ def _parse(spark: SparkSession, sql: str):
         raise StatementError(f"statement rejected: {exc}") from exc
 
 
+_POINTER = "_CURRENT"
+
+
 @dataclass(frozen=True)
 class FolderTable:
+    """A table in a folder.  Appends add files; :meth:`replace` writes a new
+    version into a hidden folder and then swaps the ``_CURRENT`` pointer with
+    one atomic rename, so readers see the old or the new table, never a mix,
+    and a failed replace leaves the table as it was."""
+
     path: str
     name: str = "target"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def exists(self, spark: SparkSession) -> bool:
+    def _fs(self, spark: SparkSession, path: str):
         jvm = spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, spark: SparkSession) -> bool:
+        p, fs = self._fs(spark, self.path)
         return fs.exists(p)
 
+    def _current(self, spark: SparkSession) -> str | None:
+        p, fs = self._fs(spark, f"{self.path}/{_POINTER}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _data_path(self, spark: SparkSession) -> str:
+        current = self._current(spark)
+        return f"{self.path}/_versions/{current}" if current else self.path
+
     def append(self, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path)
+        df.write.mode("append").parquet(self._data_path(df.sparkSession))
+
+    def replace(self, df: DataFrame, version: str) -> None:
+        """Make ``df`` the table's whole content atomically."""
+        spark = df.sparkSession
+        df.write.mode("errorifexists").parquet(f"{self.path}/_versions/{version}")
+        jvm = spark._jvm
+        tmp, fs = self._fs(spark, f"{self.path}/_{_POINTER}.{version}")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(version.encode("utf-8")))
+        finally:
+            out.close()
+        ptr, _ = self._fs(spark, f"{self.path}/{_POINTER}")
+        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), spark._jsc.hadoopConfiguration())
+        options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(tmp, ptr, options)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch under its own folder, replacing an earlier
         attempt of the same batch, so a replayed batch never doubles rows."""
-        df.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id:012d}")
+        df.write.mode("overwrite").parquet(f"{self._data_path(df.sparkSession)}/batch-{batch_id:012d}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("recursiveFileLookup", "true").parquet(self.path)
+        return spark.read.option("recursiveFileLookup", "true").parquet(self._data_path(spark))
 
     def _names(self) -> set[str]:
         parts = self.name.lower().split(".")
@@ -160,7 +204,7 @@ class FolderTable:
                 raise StatementError("conditional DELETE is not supported by a folder table")
             if self.exists(spark):
                 schema = self.read(spark).schema
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path)
+                self.replace(spark.createDataFrame([], schema), f"v{time.time_ns()}")
             return
         if re.match(r"^\s*(select|with)\b", sql, re.IGNORECASE):
             return

@@ -29,13 +29,23 @@ def _csv_records(data: bytes) -> Iterator[list[str | None]]:
     yield from reader
 
 
-def _members(blob: bytes, suffixes: Sequence[str]) -> Iterator[tuple[str, bytes]]:
+MAX_NESTING = 4
+
+
+def _members(blob: bytes, suffixes: Sequence[str], prefix: str = "", depth: int = 0) -> Iterator[tuple[str, bytes]]:
+    """Members whose names end with one of ``suffixes``; archives inside the
+    archive are opened in memory too (up to ``MAX_NESTING`` levels) and their
+    members named ``outer.zip/inner``."""
+    ends = tuple(x.lower() for x in suffixes)
     with zipfile.ZipFile(io.BytesIO(blob)) as zf:
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            if info.filename.lower().endswith(tuple(x.lower() for x in suffixes)):
-                yield info.filename, zf.read(info)
+            name = info.filename.lower()
+            if name.endswith(ends):
+                yield prefix + info.filename, zf.read(info)
+            elif name.endswith(".zip") and depth < MAX_NESTING:
+                yield from _members(zf.read(info), suffixes, f"{prefix}{info.filename}/", depth + 1)
 
 
 def _explode_archives(columns: Sequence[str]):
