@@ -81,25 +81,28 @@ class JobSpec:
         return sorted(codes)
 
 
+def _config_rows(spark: SparkSession, root: str, table: str, spec_id: int) -> list[dict]:
+    """One spec's rows of a configuration table (a plain filtered scan)."""
+    rows = read_table(spark, root, table).where(F.col("spec_id") == spec_id).collect()
+    return [r.asDict(recursive=True) for r in rows]
+
+
+def _first_per(rows: list[dict], key: str) -> list[dict]:
+    """Rows equal in ``key`` are copies: keep one of each, ordered by ``key``."""
+    seen: dict = {}
+    for r in rows:
+        seen.setdefault(r[key], r)
+    return [seen[k] for k in sorted(seen)]
+
+
 def load_spec(spark: SparkSession, root: str, spec_id: int) -> JobSpec:
     """Collect one spec's configuration rows (bounded: one spec)."""
-    rows = read_table(spark, root, "job_specs").where(F.col("spec_id") == spec_id).collect()
-    if not rows:
+    specs = _config_rows(spark, root, "job_specs", spec_id)
+    if not specs:
         raise SpecError(f"no job spec {spec_id}")
-    r = rows[0].asDict(recursive=True)
-    rules = (
-        read_table(spark, root, "encryption_rules")
-        .where(F.col("spec_id") == spec_id)
-        .dropDuplicates(["spec_id", "rule_no"])
-        .orderBy("rule_no")
-        .collect()
-    )
-    maps = (
-        read_table(spark, root, "column_mappings")
-        .where(F.col("spec_id") == spec_id)
-        .dropDuplicates(["spec_id", "ordinal"])
-        .collect()
-    )
+    r = specs[0]
+    rules = _first_per(_config_rows(spark, root, "encryption_rules", spec_id), "rule_no")
+    maps = _first_per(_config_rows(spark, root, "column_mappings", spec_id), "ordinal")
     return JobSpec(
         spec_id=r["spec_id"],
         spec_name=r["spec_name"],
