@@ -204,3 +204,10 @@ def test_topic_log_and_producer_options(spark):
     back = topic.read_decoded(spark).collect()
     assert sorted((r["key"] or "", r["value"]) for r in back) == sorted([("k1", "a;b"), ("", "c")] * 2)
     assert producer_options("All", {"linger.ms": "5"}) == {"kafka.linger.ms": "5", "kafka.acks": "all"}
+
+
+def test_dense_index_is_gapless_and_ordered(spark):
+    df = spark.range(0, 5000, 7).select(F.format_string("p%06d", "id").alias("path")).repartition(5)
+    got = out.dense_index(df, "path", "i").orderBy("i").collect()
+    assert [r["i"] for r in got] == list(range(len(got)))
+    assert [r["path"] for r in got] == sorted(r["path"] for r in got)

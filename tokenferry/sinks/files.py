@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import delimited_line
+from ..session import shared_root
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -132,12 +133,35 @@ def record_counts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     )
 
 
-def number_parts(parts: DataFrame, names: PartNames, order_by: str = "path") -> DataFrame:
-    """Give each file an index 0..n-1 without gaps and its final name.
+def dense_index(df: DataFrame, order_by: str, name: str = "index") -> DataFrame:
+    """Add ``name``: 0..n-1 without gaps in ``order_by`` order, computed
+    without gathering rows into one task.
 
-    The manifest holds one row per file (the data volume divided by the cap),
-    so a single ordered window over it is cheap compared with the data; the
-    order is the sorted staging path, which makes names repeatable.
+    Rows are range-partitioned and sorted by ``order_by``; each row's position
+    inside its partition comes from ``monotonically_increasing_id`` (its low
+    33 bits), and a small table of per-partition counts, one row per
+    partition, turns those positions into global ones.  The ranged frame is
+    checkpointed first so both passes see the same partition assignment.
     """
-    idx = (F.row_number().over(Window.orderBy(order_by)) - 1).cast("int")
-    return parts.withColumn("part_index", idx).withColumn("file_name", names.name(F.col("part_index")))
+    spark = df.sparkSession
+    ranged = (
+        df.repartitionByRange(order_by)
+        .sortWithinPartitions(order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    shared_root(spark)
+    ranged = ranged.checkpoint(eager=True)
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per partition: bounded by the partition count, not the data.
+    indexed = ranged.join(F.broadcast(offsets), "_part")
+    return indexed.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_part", "_pos", "_offset")
+
+
+def number_parts(parts: DataFrame, names: PartNames, order_by: str = "path") -> DataFrame:
+    """Give each file an index 0..n-1 without gaps, in staging-path order
+    (which makes names repeatable), and its final name."""
+    indexed = dense_index(parts, order_by, "part_index")
+    return indexed.withColumn("file_name", names.name(F.col("part_index")))
