@@ -1,8 +1,5 @@
 """Reports without a SQL statement, checked against brute-force results."""
 
-import math
-
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +51,7 @@ def test_encrypt_table_keeps_untouched_columns(spark, folder):
     keep = ["file_id", "line_no", "uuid", "full_name", "birthdate", "phone", "email", "address"]
     key = lambda df: sorted(map(repr, df[keep].astype(object).where(df[keep].notna(), None).values.tolist()))
     assert key(enc) == key(src)
-    assert (enc["bank"].isna() == src["bank"].isna()).all() or sorted(enc["bank"].isna()) == sorted(src["bank"].isna())
+    assert sorted(enc["bank"].isna()) == sorted(src["bank"].isna())
 
 
 def test_rotation_equals_direct_encryption(spark, folder):
@@ -105,7 +102,6 @@ def test_scan_json_rows(spark, folder):
 
 
 def test_match_input_files_glob(spark, folder):
-    import fnmatch
     import re
 
     got = {r["file_id"]: r["matches"] for r in operations.match_input_files(spark, folder).collect()}
@@ -117,4 +113,3 @@ def test_match_input_files_glob(spark, folder):
         pat = f["input_name"]
         rx = "".join(".*" if ch == "*" else re.escape(ch) for ch in pat)
         assert got[f["file_id"]] == bool(re.fullmatch(rx, base, re.DOTALL))
-    del fnmatch

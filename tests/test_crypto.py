@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from tokenferry.functions import crypto
 from tokenferry.functions.crypto import COMPAT, GCM, Secret
 
-# Known-answer vectors for the compat format (secret "demo", context key, full_name).
+# Known-answer vectors for the compat format (secret "demo", context key,
+# full_name).  Names, numbers and secrets here are made up for the tests.
 DEMO_VECTORS = [
     ("A-100", "ann lee", "s+1dxLoAbRcffgkOJdPleA/EbnAuzgA1zJbf/b5Bemo="),
     ("A-100", "ann, lee", "s+1dxLoAbRcffgkOJdPleA/EbnAuzgA1zJbf/b5Bemo="),
@@ -78,7 +79,7 @@ def test_compat_tokens_decrypt_without_secret(spark):
 
 
 def test_secret_not_in_printed_plan(spark, capsys):
-    secret = "sk-not-to-be-printed-0042"
+    secret = "sk-not-to-be-printed-0042"  # a made-up secret for the test
     df = spark.createDataFrame([("v", "n")], "v string, n string")
     enc = df.select(crypto.encrypt_value("v", Secret(secret), [None, "n"]).alias("t"))
     enc.explain("extended")

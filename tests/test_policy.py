@@ -12,6 +12,7 @@ from tokenferry.operators.policy import (
     unencryptable,
 )
 
+# Made-up person rows for the tests.
 ROWS = [
     (1, "ann", "C1", "111"),
     (2, None, "C2", "222"),  # identification with no name: cannot be encrypted
