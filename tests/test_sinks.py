@@ -211,3 +211,16 @@ def test_dense_index_is_gapless_and_ordered(spark):
     got = out.dense_index(df, "path", "i").orderBy("i").collect()
     assert [r["i"] for r in got] == list(range(len(got)))
     assert [r["path"] for r in got] == sorted(r["path"] for r in got)
+
+
+def test_text_lines_across_splits(spark):
+    folder = _dir()
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(20000)] + [""]
+    with open(f"{folder}/big.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = sorted((r["line_no"], r["value"]) for r in read_text_lines(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines, start=1))

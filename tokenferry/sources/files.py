@@ -9,7 +9,7 @@ a quoted empty field as the empty string, so both survive a round trip through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,9 @@ PERSON_JSON_SCHEMA = T.StructType(
 
 READERS = {"csv": "csv", "json": "json", "txt": "text", "zip": "zip"}
 
+# The UTF-8 byte-order mark, U+FEFF.
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class UnsupportedInput(ValueError):
     """A landed file whose extension has no reader."""
@@ -116,15 +119,64 @@ def source_file_name() -> F.Column:
 
 def read_text_lines(spark: SparkSession, path, **options) -> DataFrame:
     """Lines of text files with their position: ``path``, ``line_no`` from 1,
-    ``value``.
-
-    Each file is read whole and split at every line feed, so numbering is
-    exact and an empty final line is kept (the text is the lines joined by
-    line feeds).  A file is handled by one task, like any unsplittable input;
-    parallelism comes from the number of files.
+    ``value``, where the lines are the file's text split at every line feed
+    (so a file ending in a line feed ends with an empty line, and a carriage
+    return stays part of its line).
+
+    Files are read in splits like any text input, so no file has to fit in
+    one task.  A row's position inside its split comes from
+    ``monotonically_increasing_id`` (split planning is deterministic, so both
+    passes over the files number rows alike); per-split line counts, one row
+    per split, turn it into a position in the file.  Two things a line reader
+    drops are recovered from byte counts: a leading UTF-8 byte-order mark
+    (kept on the first line) and an empty final line.
     """
-    files = spark.read.options(**options).text(path, wholetext=True)
-    return files.select(
-        source_file_name().alias("path"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "value"),
-    ).select("path", (F.col("pos") + 1).alias("line_no"), "value")
+    lines = (
+        spark.read.options(**options)
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("_size"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_id"),
+            "value",
+        )
+    )
+    splits = lines.groupBy("path", "_split").agg(
+        F.min("_id").alias("_first"),
+        F.count("*").alias("_n"),
+        F.sum(F.octet_length("value")).alias("_bytes"),
+        F.first("_size").alias("_size"),
+    )
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path",
+        "_split",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    numbered = lines.join(offsets, ["path", "_split"]).select(
+        "path",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "value",
+    )
+    files = splits.groupBy("path").agg(
+        F.sum("_n").alias("n"), F.sum("_bytes").alias("bytes"), F.first("_size").alias("size")
+    )
+    # Bytes the reader did not return: separators (n - 1), a final line feed
+    # (1) and a byte-order mark (3).
+    missing = F.col("size") - F.col("bytes") - (F.col("n") - 1)
+    bom = missing >= 3
+    trailing = (missing % 3) == 1
+    marks = files.select("path", "n", bom.alias("bom"), trailing.alias("trailing"))
+    fixed = numbered.join(marks.where("bom").select("path", F.lit(True).alias("_bom")), "path", "left")
+    fixed = fixed.select(
+        "path",
+        "line_no",
+        F.when(F.col("_bom") & (F.col("line_no") == 1), F.concat(F.lit(BYTE_ORDER_MARK), "value"))
+        .otherwise(F.col("value"))
+        .alias("value"),
+    )
+    extra = marks.where("trailing").select("path", (F.col("n") + 1).alias("line_no"), F.lit("").alias("value"))
+    return fixed.unionByName(extra)
