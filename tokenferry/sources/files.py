@@ -106,10 +106,15 @@ def read_auto(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = PERSON_JSON_SCHEMA) -> DataFrame:
-    """Parse a ``value`` column of JSON lines with ``schema``.  Lines that are
-    not one JSON object keep their text in ``corrupt_record``."""
+    """Parse a ``value`` column of JSON lines with ``schema`` into ``_parsed``.
+    Lines that are not one JSON object keep their text in ``corrupt_record``.
+
+    The parse sits behind a one-row generator, so filters on the parsed
+    struct are not inlined below it and each line is parsed exactly once.
+    """
     opts = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    return lines.withColumn("_parsed", F.from_json("value", schema, opts))
+    parsed = F.struct(F.from_json("value", schema, opts).alias("_parsed"))
+    return lines.select("*", F.inline(F.array(parsed)))
 
 
 def source_file_name() -> F.Column:
