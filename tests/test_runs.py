@@ -113,3 +113,55 @@ def test_upsert_is_atomic_and_idempotent(spark, small):
     with pytest.raises(Exception):
         upsert(spark, table, broken, 1767225600002)
     assert sorted(map(repr, table.read(spark).collect())) == first
+
+
+# A made-up job file in the YAML layout users already have; values are invented.
+JOB_FILE = """
+encryption:
+  key: secret-key
+  columns:
+    bank: key
+    identification_card: key, full_name
+mappingColumn:
+  uuid: uuid
+  full_name: full_name
+  key: key
+storage:
+  nameFile: {input}
+  pathFile: unused
+backup:
+  pathFileExport: /backup/demo
+  exportFileName: /transferred_data_%s.csv
+target:
+  type: RDBMS
+RDBMSConfig:
+  jdbcUrl: jdbc:postgresql://db.example.invalid:5432/demo
+  table: public.demo
+  username: demo
+  password: made-up
+  driver: org.postgresql.Driver
+  preSql: DELETE FROM public.demo
+"""
+
+
+def test_job_file_run_reproduces_known_tokens(spark, tmp_path):
+    import yaml
+
+    from tokenferry.plans.spec import spec_from_mapping
+
+    src = tmp_path / "input.csv"
+    src.write_text(
+        "uuid,full_name,identification_card,birthdate,bank\n"
+        "1,an example,X001,01/01/1990,19001999\n"
+        "2,bo sample,X002,02/02/1991,19001998\n",
+        encoding="utf-8",
+    )
+    job = yaml.safe_load(JOB_FILE.format(input=str(src)))
+    dest = _dest(spark, "t-jobfile")
+    report = delivery.provision_job_file(spark, job, dest, run_id=1726106058482)
+    spec = spec_from_mapping(job)
+    got = {r["uuid"]: r for r in dest.table(spec).read(spark).collect()}
+    assert got["1"]["bank"] == "Z4EGoStSAcNbT6wg7ZD7kRhIkywtprWJvRq98Z3uqY0="
+    assert got["2"]["bank"] == "Z4EGoStSAcNbT6wg7ZD7kbGZfJaNNkQOcQw+b9PjJ10="
+    assert report.backup.endswith("/backup/demo/transferred_data_1726106058482.csv")
+    assert sorted(read_csv(spark, report.backup).collect()) == sorted(got.values())

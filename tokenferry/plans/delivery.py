@@ -26,13 +26,13 @@ from ..operators.policy import encrypt_columns, unencryptable
 from ..session import new_work_dir, run_millis
 from ..sinks import files as out
 from ..sinks.archives import write_zip as pack_archives
-from ..sinks.ftp import FolderEndpoint, deliver_and_clean
-from ..sinks.kafka import FolderTopic
-from ..sinks.tables import FolderTable
+from ..sinks.ftp import FolderEndpoint, FtpEndpoint, deliver_and_clean
+from ..sinks.kafka import FolderTopic, KafkaTopic
+from ..sinks.tables import FolderTable, JdbcTable
 from ..sources.archives import read_zip_lines
-from ..sources.files import read_csv
+from ..sources.files import read_auto, read_csv
 from ..tables import read_table, spec_rows
-from .spec import JobSpec, SpecError, load_spec, require_valid
+from .spec import JobSpec, SpecError, load_spec, require_valid, spec_from_mapping
 
 QUARANTINE = "_quarantine"
 
@@ -76,6 +76,11 @@ class RunReport:
     staged: str | None = field(default=None, repr=False)
 
 
+# Bookkeeping columns of landed rows: they identify a row for the quarantine
+# side table and are never delivered.
+ROW_IDENTITY = ("file_id", "line_no", "landed_at")
+
+
 @dataclass
 class Staged:
     """One run's encrypted rows, staged once and read by every later step."""
@@ -83,25 +88,18 @@ class Staged:
     rows: DataFrame
     spec: JobSpec
     run_id: int
+    columns: tuple[str, ...] = PERSON_COLUMNS
 
     @property
     def delivered(self) -> DataFrame:
-        ok = self.rows.where(F.size(QUARANTINE) == 0).select(*PERSON_COLUMNS)
-        return ok.toDF(*self.spec.output_columns(PERSON_COLUMNS))
+        ok = self.rows.where(F.size(QUARANTINE) == 0).select(*[F.col(f"`{c}`") for c in self.columns])
+        return ok.toDF(*self.spec.output_columns(self.columns))
 
     @property
     def quarantined(self) -> DataFrame:
-        return self.rows.where(F.size(QUARANTINE) > 0).select(
-            "file_id",
-            "line_no",
-            F.explode(QUARANTINE).alias("q"),
-        ).select(
-            "file_id",
-            "line_no",
-            "q.target_column",
-            "q.null_column",
-            F.lit(self.run_id).alias("run_id"),
-        )
+        ids = [c for c in ("file_id", "line_no") if c in self.rows.columns]
+        bad = self.rows.where(F.size(QUARANTINE) > 0).select(*ids, F.explode(QUARANTINE).alias("q"))
+        return bad.select(*ids, "q.target_column", "q.null_column", F.lit(self.run_id).alias("run_id"))
 
     def counts(self) -> tuple[int, int]:
         row = self.rows.agg(
@@ -111,17 +109,22 @@ class Staged:
         return int(row["ok"]), int(row["bad"])
 
 
+def data_columns(rows: DataFrame) -> tuple[str, ...]:
+    return tuple(c for c in rows.columns if c not in ROW_IDENTITY)
+
+
 def encrypt_for_delivery(rows: DataFrame, spec: JobSpec, mode: str = COMPAT) -> DataFrame:
     """Flag rows a rule cannot encrypt and encrypt every rule's target in rule
     order.  Quarantined rows hold no clear value of any target column."""
-    flagged = rows.select("file_id", "line_no", *PERSON_COLUMNS).withColumn(QUARANTINE, unencryptable(spec.policy))
+    keep = [c for c in ("file_id", "line_no") if c in rows.columns] + list(data_columns(rows))
+    flagged = rows.select(*[F.col(f"`{c}`") for c in keep]).withColumn(QUARANTINE, unencryptable(spec.policy))
     return encrypt_columns(flagged, spec.policy, spec.secret, mode)
 
 
 def stage(spark: SparkSession, rows: DataFrame, spec: JobSpec, run_dir: str, run_id: int, mode: str = COMPAT) -> Staged:
     path = f"{run_dir}/staged"
     encrypt_for_delivery(rows, spec, mode).write.mode("errorifexists").parquet(path)
-    return Staged(spark.read.parquet(path), spec, run_id)
+    return Staged(spark.read.parquet(path), spec, run_id, data_columns(rows))
 
 
 def _deliver_table(spark: SparkSession, staged: Staged, dest: Destinations) -> None:
@@ -187,28 +190,33 @@ def _deliver_ftp(spark: SparkSession, staged: Staged, dest: Destinations, run_di
     return f"{run_dir}/receipts"
 
 
-def provision(
+def run_spec(
     spark: SparkSession,
-    root: str,
-    spec_id: int,
+    spec: JobSpec,
+    rows: DataFrame,
     dest: Destinations,
     run_id: int | None = None,
     run_dir: str | None = None,
     mode: str = COMPAT,
 ) -> RunReport:
-    """Run one job spec end to end.  Raises :class:`SpecError` when the spec
-    is rejected (nothing read or written) and :class:`RunFailed` when the
-    delivery fails.  ``mode`` picks the token format (``compat`` is what
-    existing recipients decode; ``gcm`` is confidential)."""
-    spec = require_valid(spark, root, spec_id)
+    """Encrypt, rename, back up and deliver ``rows`` as ``spec`` says.
+
+    The spec is checked against the rows' columns before any data is read.
+    Raises :class:`SpecError` when it is rejected (nothing read or written)
+    and :class:`RunFailed` when the delivery fails.  ``mode`` picks the token
+    format (``compat`` is what existing recipients decode; ``gcm`` is
+    confidential)."""
+    problems = spec.problems(data_columns(rows))
+    if problems:
+        raise SpecError(f"job spec {spec.spec_id} rejected: {', '.join(problems)}")
     run_id = run_id or run_millis()
-    run_dir = run_dir or new_work_dir(spark, f"run-{spec_id}")
-    staged = stage(spark, spec_rows(spark, root, spec_id), spec, run_dir, run_id, mode)
+    run_dir = run_dir or new_work_dir(spark, f"run-{spec.spec_id}")
+    staged = stage(spark, rows, spec, run_dir, run_id, mode)
     delivered, quarantined = staged.counts()
     staged.quarantined.write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
     backup = dest.storage_root + spec.backup_file(run_id)
     out.write_backup(staged.delivered, backup)
-    report = RunReport(spec_id, run_id, "SUCCESS", delivered, quarantined, backup, staged=f"{run_dir}/staged")
+    report = RunReport(spec.spec_id, run_id, "SUCCESS", delivered, quarantined, backup, staged=f"{run_dir}/staged")
     try:
         if spec.target == "rdbms":
             _deliver_table(spark, staged, dest)
@@ -221,10 +229,51 @@ def provision(
     except SpecError:
         raise
     except Exception as exc:
-        raise RunFailed(f"delivery of spec {spec_id} failed: {exc}") from exc
+        raise RunFailed(f"delivery of spec {spec.spec_id} failed: {exc}") from exc
     return report
 
 
+def provision(
+    spark: SparkSession,
+    root: str,
+    spec_id: int,
+    dest: Destinations,
+    run_id: int | None = None,
+    run_dir: str | None = None,
+    mode: str = COMPAT,
+) -> RunReport:
+    """Run one job spec of the ``job_specs`` table over its landed CSV rows."""
+    spec = require_valid(spark, root, spec_id)
+    return run_spec(spark, spec, spec_rows(spark, root, spec_id), dest, run_id, run_dir, mode)
+
+
+def live_destinations(job, storage_root: str) -> Destinations:
+    """Targets reached through the job file's connection settings: JDBC
+    (``RDBMSConfig``), Kafka (``KafkaConfig``) and FTP (``FTPConfig``)."""
+    r, k, f = job.get("RDBMSConfig") or {}, job.get("KafkaConfig") or {}, job.get("FTPConfig") or {}
+    return Destinations(
+        storage_root=storage_root.rstrip("/"),
+        table=lambda s: JdbcTable(r["jdbcUrl"], r["table"], r.get("username"), r.get("password"), r.get("driver")),
+        topic=lambda s: KafkaTopic(k["brokers"], k["topic"], k.get("ack")),
+        endpoint=lambda s: FtpEndpoint(f["ipFtp"], int(f.get("portFtp") or 21), f.get("username", "anonymous"), f.get("password", "")),
+    )
+
+
+def provision_job_file(
+    spark: SparkSession,
+    job,
+    dest: Destinations | None = None,
+    storage_root: str = "",
+    run_id: int | None = None,
+    mode: str = COMPAT,
+) -> RunReport:
+    """Run a job file's mapping end to end: read ``storage.nameFile`` with the
+    reader its extension names, then :func:`run_spec`."""
+    spec = spec_from_mapping(job)
+    rows = read_auto(spark, spec.input_name)
+    return run_spec(spark, spec, rows, dest or live_destinations(job, storage_root), run_id, None, mode)
+
+
 # ---------------------------------------------------------------- end-to-end jobs
 
 

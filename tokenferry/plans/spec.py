@@ -119,6 +119,68 @@ def load_spec(spark: SparkSession, root: str, spec_id: int) -> JobSpec:
     )
 
 
+def _first_name(value) -> str | None:
+    """A mapping target as written: a name, or a list whose first name counts."""
+    if isinstance(value, (list, tuple)):
+        return value[0] if value else None
+    return value
+
+
+def spec_from_mapping(job, spec_id: int = 0, target_type: str | None = None) -> JobSpec:
+    """A job spec from a job file's mapping (what ``yaml.safe_load`` returns).
+
+    Sections: ``encryption`` (``key``, ``columns``: target -> context list),
+    ``mappingColumn`` (old -> new, optional), ``storage`` (``nameFile``, the
+    input), ``backup`` (``pathFileExport``, ``exportFileName``), ``target``
+    (``type``), and ``RDBMSConfig`` / ``FTPConfig`` / ``KafkaConfig``.  A
+    numeric ``key`` is a numeric secret.  Credentials and hosts stay in the
+    mapping for :func:`tokenferry.plans.delivery.live_destinations`.
+    """
+    enc = job["encryption"]
+    key = enc["key"]
+    numeric = isinstance(key, (int, float)) and not isinstance(key, bool)
+    secret = Secret(str(key), "number") if numeric else Secret(str(key), "text")
+    columns = enc.get("columns") or {}
+    policy = Policy(tuple(Rule(t, split_context(str(c))) for t, c in columns.items()))
+    mapping = [(i, src, _first_name(dst)) for i, (src, dst) in enumerate((job.get("mappingColumn") or {}).items())]
+    backup = job["backup"]
+    kind = target_type or (job.get("target") or {}).get("type") or ""
+    r, f, k = job.get("RDBMSConfig"), job.get("FTPConfig"), job.get("KafkaConfig")
+    return JobSpec(
+        spec_id=spec_id,
+        spec_name=str(job.get("name", f"job_{spec_id}")),
+        target_type=kind,
+        input_name=job["storage"]["nameFile"],
+        secret=secret,
+        backup_path=backup["pathFileExport"],
+        export_file_name=backup["exportFileName"],
+        rdbms=None if r is None else {"jdbc_url": r.get("jdbcUrl"), "table": r.get("table"), "pre_sql": r.get("preSql")},
+        ftp=None
+        if f is None
+        else {
+            "split_type": f.get("type"),
+            "number_file": f.get("numberFile"),
+            "max_lines": f.get("maxLines"),
+            "path_upload": f.get("pathFileUpload"),
+            "name_upload": f.get("nameFileUpload"),
+            "extension": f.get("extension"),
+            "compression": f.get("compression"),
+            "delimiter": f.get("delimiter"),
+        },
+        kafka=None
+        if k is None
+        else {
+            "topic": k.get("topic"),
+            "ack": k.get("ack"),
+            "delimiter": k.get("delimiter"),
+            "target_name": k.get("targetName"),
+            "key_column": k.get("keyColumn", "uuid"),
+        },
+        policy=policy,
+        mapping=mapping,
+    )
+
+
 def load_secret(spark: SparkSession, root: str, spec_id: int) -> Secret:
     row = (
         read_table(spark, root, "job_specs")
