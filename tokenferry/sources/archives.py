@@ -1,10 +1,14 @@
-"""Reading CSV members of ZIP archives as one table, without unpacking.
-
-Archives are listed and loaded by Spark's binary-file source, one archive per
-row, and opened in memory inside the task that holds it (``mapInPandas``).
-Members are never written to disk, so names such as ``../x.csv`` cannot
-escape anything.  ZIP is not splittable: parallelism comes from the number of
-archives, and the binary-file source limits one archive to 2 GiB.
+"""Reading members of ZIP archives as tables, without unpacking to disk.
+
+Archives are listed with Spark's binary-file source (paths and sizes only, no
+content).  A first pass reads each archive's central directory and yields one
+row per member; the member list is then spread over tasks, so an archive with
+many members is read by many tasks.  Each task opens its archive from shared
+storage and streams its members through the CSV or line reader in bounded
+batches; nothing is extracted, so names such as ``../x.csv`` cannot escape
+anything, and no archive has to fit in memory.  Archives nested in archives
+are opened in memory (they are read whole) up to ``MAX_NESTING`` levels, and
+their members are named ``outer.zip/inner``.
 """
 
 from __future__ import annotations
@@ -16,113 +20,149 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MEMBER_EXTENSIONS = (".csv",)
+from ..sinks.storage import open_fs
 
+MAX_NESTING = 4
+BATCH_ROWS = 10_000
+MEMBER_SCHEMA = "archive string, member string, size bigint"
+
+
+def _open_archive(uri: str) -> zipfile.ZipFile:
+    fs, path = open_fs(uri)
+    return zipfile.ZipFile(fs.open_input_file(path))
+
+
+def _walk(zf: zipfile.ZipFile, prefix: str = "", depth: int = 0) -> Iterator[tuple[str, int]]:
+    for info in zf.infolist():
+        if info.is_dir():
+            continue
+        yield prefix + info.filename, info.file_size
+        if info.filename.lower().endswith(".zip") and depth < MAX_NESTING:
+            with zipfile.ZipFile(io.BytesIO(zf.read(info))) as inner:
+                yield from _walk(inner, f"{prefix}{info.filename}/", depth + 1)
+
+
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for uri in batch["path"]:
+            with _open_archive(uri) as zf:
+                rows.extend((uri, name, size) for name, size in _walk(zf))
+        yield pd.DataFrame(rows, columns=["archive", "member", "size"])
+
+
+def zip_members(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file member of every archive under ``path``: ``archive``,
+    ``member`` (as stored; nested members as ``outer.zip/inner``), ``size``."""
+    archives = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.[zZ][iI][pP]")
+        .load(path)
+        .select("path")
+    )
+    return archives.mapInPandas(_list_members, MEMBER_SCHEMA)
 
-def _csv_records(data: bytes) -> Iterator[list[str | None]]:
-    """CSV records of one member: RFC 4180 quoting, multi-line values; an
-    unquoted empty field is ``None`` and a quoted empty field ``''``."""
-    text = data.decode("utf-8-sig")
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    yield from reader
 
+def _open_member(zf: zipfile.ZipFile, member: str):
+    """A readable binary stream of ``member``, descending into nested archives."""
+    if member in zf.namelist():
+        return zf.open(member)
+    parts = member.split("/")
+    for i in range(1, len(parts)):
+        head = "/".join(parts[:i])
+        if head.lower().endswith(".zip") and head in zf.namelist():
+            inner = zipfile.ZipFile(io.BytesIO(zf.read(head)))
+            return _open_member(inner, "/".join(parts[i:]))
+    raise KeyError(member)
 
-MAX_NESTING = 4
 
+def _text(stream) -> io.TextIOWrapper:
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
 
-def _members(blob: bytes, suffixes: Sequence[str], prefix: str = "", depth: int = 0) -> Iterator[tuple[str, bytes]]:
-    """Members whose names end with one of ``suffixes``; archives inside the
-    archive are opened in memory too (up to ``MAX_NESTING`` levels) and their
-    members named ``outer.zip/inner``."""
-    ends = tuple(x.lower() for x in suffixes)
-    with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
-            name = info.filename.lower()
-            if name.endswith(ends):
-                yield prefix + info.filename, zf.read(info)
-            elif name.endswith(".zip") and depth < MAX_NESTING:
-                yield from _members(zf.read(info), suffixes, f"{prefix}{info.filename}/", depth + 1)
 
+def _csv_rows(columns: Sequence[str]):
+    names = ["archive", "member", *columns]
 
-def _explode_archives(columns: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for path, blob in zip(batch["path"], batch["content"]):
-                for member, data in _members(bytes(blob), MEMBER_EXTENSIONS):
-                    records = _csv_records(data)
+            for uri, member in zip(batch["archive"], batch["member"]):
+                with _open_archive(uri) as zf, _open_member(zf, member) as raw:
+                    # RFC 4180 records, multi-line values; an unquoted empty
+                    # field reads as None and a quoted empty field as ''.
+                    records = csv.reader(_text(raw), quoting=csv.QUOTE_NOTNULL, strict=False)
                     header = next(records, None)
                     if header is None:
                         continue
                     pos = {name: i for i, name in enumerate(header)}
+                    idx = [pos.get(c) for c in columns]
+                    out = []
                     for rec in records:
-                        if rec == []:
+                        if not rec:
                             continue
-                        row = {"archive": path, "member": member}
-                        for c in columns:
-                            i = pos.get(c)
-                            row[c] = rec[i] if i is not None and i < len(rec) else None
-                        out.append(row)
-            yield pd.DataFrame(out, columns=["archive", "member", *columns])
+                        out.append((uri, member, *[rec[i] if i is not None and i < len(rec) else None for i in idx]))
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=names)
+                            out = []
+                    if out:
+                        yield pd.DataFrame(out, columns=names)
 
     return run
 
 
+def _selected(members: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    lowered = F.lower(F.col("member"))
+    cond = F.lit(False)
+    for s in suffixes:
+        cond = cond | lowered.endswith(s.lower())
+    # Spread members over tasks: one big archive no longer means one task.
+    return members.where(cond).repartition(F.col("archive"), F.col("member"))
+
+
 def read_zip_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per CSV record of every ``.csv`` member (any case) of every
     archive under ``path``: ``archive`` path, ``member`` name as stored, then
     ``columns`` as text.  Without ``columns`` the header of the first CSV
-    member found is used (a first pass that stops at one member)."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
+    member found is used."""
+    members = _selected(zip_members(spark, path), [".csv"])
     if columns is None:
-        columns = _first_header(archives)
+        columns = _first_header(members)
     schema = T.StructType(
         [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in columns]
     )
-    return archives.select("path", "content").mapInPandas(_explode_archives(list(columns)), schema)
+    return members.mapInPandas(_csv_rows(list(columns)), schema)
 
 
-def _first_header(archives: DataFrame) -> list[str]:
-    def headers(batches):
-        for batch in batches:
-            for blob in batch["content"]:
-                for _, data in _members(bytes(blob), MEMBER_EXTENSIONS):
-                    header = next(_csv_records(data), None)
-                    if header:
-                        yield pd.DataFrame({"h": [header]})
-                        return
-
-    found = archives.select("content").mapInPandas(headers, "h array<string>").limit(1).collect()
-    if not found:
+def _first_header(members: DataFrame) -> list[str]:
+    first = members.select("archive", "member").limit(1).collect()
+    if not first:
         return []
-    return list(found[0]["h"])
-
-
-def _member_lines(suffixes: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, blob in zip(batch["path"], batch["content"]):
-                for member, data in _members(bytes(blob), suffixes):
-                    text = data.decode("utf-8")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    out.extend((path, member, i + 1, line) for i, line in enumerate(lines))
-            yield pd.DataFrame(out, columns=["archive", "member", "line_no", "value"])
-
-    return run
+    with _open_archive(first[0]["archive"]) as zf, _open_member(zf, first[0]["member"]) as raw:
+        header = next(csv.reader(_text(raw)), None)
+    return list(header or [])
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["archive", "member", "line_no", "value"]
+    for batch in batches:
+        for uri, member in zip(batch["archive"], batch["member"]):
+            with _open_archive(uri) as zf, _open_member(zf, member) as raw:
+                out = []
+                for i, line in enumerate(io.TextIOWrapper(raw, encoding="utf-8", newline="\n"), start=1):
+                    out.append((uri, member, i, line[:-1] if line.endswith("\n") else line))
+                    if len(out) >= BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=names)
 
 
 def read_zip_lines(spark: SparkSession, path: str, suffixes: Sequence[str]) -> DataFrame:
     """One row per line-feed-terminated line of every member whose name ends
     with one of ``suffixes`` (any case): ``archive``, ``member``, ``line_no``
     from 1 and ``value``.  Suits JSON-lines and text members."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
-    schema = "archive string, member string, line_no long, value string"
-    return archives.select("path", "content").mapInPandas(_member_lines([s.lower() for s in suffixes]), schema)
+    members = _selected(zip_members(spark, path), suffixes)
+    return members.mapInPandas(_lines, "archive string, member string, line_no long, value string")
