@@ -1,7 +1,8 @@
 """Column protection over landed rows: keys, tokens, policies and audits.
 
 All work is row-local projections (AES and SHA-256 are JVM built-ins inside
-whole-stage code generation), so these plans scan once and never shuffle.
+whole-stage code generation), so these plans scan once; an input with fewer
+splits than cores is first spread over all cores, since the work is CPU-bound.
 Secrets come from ``job_specs`` and only ever enter plans as redacted binary
 literals.
 """
@@ -15,7 +16,7 @@ from ..functions import crypto
 from ..operators.policy import Policy, encryptable, encrypt_table as apply_policy, rotate_secret as rotate
 from ..operators.policy import decrypt_table as invert_policy, unencryptable
 from ..plans.spec import load_secret, load_spec
-from ..tables import read_table, spec_rows
+from ..tables import read_table, spec_rows, spread_for_cpu
 
 DEFAULT_SPEC = 1
 CARD_CONTEXT = (None, "full_name")  # the secret, then full_name
@@ -23,7 +24,7 @@ ACCOUNT_POLICY = Policy.of([("bank", "key"), ("identification_card", "key, full_
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "subject_rows")
+    return spread_for_cpu(read_table(spark, root, "subject_rows"))
 
 
 def encrypt_column(spark: SparkSession, root: str) -> DataFrame:

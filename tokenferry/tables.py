@@ -32,3 +32,14 @@ def spec_rows(spark: SparkSession, root: str, spec_id: int) -> DataFrame:
     """
     rows = read_table(spark, root, "subject_rows")
     return rows.join(spec_files(spark, root, spec_id), "file_id", "left_semi")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over every core when it has fewer partitions than
+    the cluster has cores, so CPU-heavy projections (key derivation, AES) use
+    them all.  Large inputs already have far more splits than cores and pass
+    through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
