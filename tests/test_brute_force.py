@@ -113,3 +113,26 @@ def test_match_input_files_glob(spark, folder):
         pat = f["input_name"]
         rx = "".join(".*" if ch == "*" else re.escape(ch) for ch in pat)
         assert got[f["file_id"]] == bool(re.fullmatch(rx, base, re.DOTALL))
+
+
+def test_quarantine_forecast_matches_per_spec_runs(spark, folder):
+    from tokenferry.operators.policy import Policy, Rule
+    from tokenferry.plans.spec import load_spec
+    from tokenferry.tables import spec_rows
+
+    got = {
+        (r["spec_id"], r["target_column"], r["null_column"]): (r["rows"], r["files"])
+        for r in protection.quarantine_forecast(spark, folder).collect()
+    }
+    expected = {}
+    cols = set(read_table(spark, folder, "subject_rows").columns)
+    for sid in [r["spec_id"] for r in read_table(spark, folder, "job_specs").collect()]:
+        spec_ = load_spec(spark, folder, sid)
+        usable = [
+            r for r in spec_.policy.rules
+            if r.target in cols and r.context_columns and all(c in cols for c in r.context_columns)
+        ]
+        q = protection.quarantined_rows(spec_rows(spark, folder, sid), Policy(tuple(Rule(r.target, r.context) for r in usable)))
+        for r in q.groupBy("target_column", "null_column").agg(F.count("*").alias("n"), F.countDistinct("file_id").alias("f")).collect():
+            expected[(sid, r["target_column"], r["null_column"])] = (r["n"], r["f"])
+    assert got == expected

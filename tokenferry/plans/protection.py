@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import crypto
 from ..operators.policy import Policy, encryptable, encrypt_table as apply_policy, rotate_secret as rotate
 from ..operators.policy import decrypt_table as invert_policy, unencryptable
+from ..operators.policy import split_context
 from ..plans.spec import load_secret, load_spec
 from ..tables import read_table, spec_rows, spread_for_cpu
 
@@ -206,3 +207,38 @@ FROM (VALUES ('identification_card'), ('bank')) c(column_name)
 LEFT JOIN judged j ON j.column_name = c.column_name
 GROUP BY c.column_name
 """
+
+
+def quarantine_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """For every spec, rule and first NULL context column: how many landed
+    rows (and files) the rule would set aside, before any run.
+
+    One scan of the landed rows serves all specs: each row carries its spec
+    (from the file list) and is checked only against that spec's rules, so
+    the cost does not grow with the number of specs.  Rules naming a column
+    the input does not have are left out (validation rejects them anyway).
+    """
+    rules = (
+        read_table(spark, root, "encryption_rules")
+        .dropDuplicates(["spec_id", "rule_no"])
+        .select("spec_id", "rule_no", "target_column", "context")
+        .collect()
+    )
+    rows = read_table(spark, root, "subject_rows")
+    files = read_table(spark, root, "landing_files").select("file_id", "spec_id")
+    tagged = rows.join(files, "file_id")
+    checks = []
+    for r in sorted(rules, key=lambda x: (x["spec_id"], x["rule_no"])):
+        ctx = [c for c in split_context(r["context"]) if c != crypto.SECRET_NAME]
+        if r["target_column"] not in rows.columns or any(c not in rows.columns for c in ctx) or not ctx:
+            continue
+        first_null = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ctx])
+        hit = (F.col("spec_id") == r["spec_id"]) & F.col(r["target_column"]).isNotNull() & first_null.isNotNull()
+        checks.append(F.when(hit, F.struct(F.lit(r["target_column"]).alias("target_column"), first_null.alias("null_column"))))
+    if not checks:
+        empty = "spec_id int, target_column string, null_column string, rows bigint, files bigint"
+        return spark.createDataFrame([], empty)
+    flagged = tagged.select("spec_id", "file_id", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("q"))
+    return flagged.groupBy("spec_id", "q.target_column", "q.null_column").agg(
+        F.count("*").alias("rows"), F.count_distinct("file_id").alias("files")
+    )
