@@ -44,3 +44,22 @@ def test_topic_state_with_restart_equals_batch(spark, small):
     recs.where("offset % 2 = 1").repartition(2).write.mode("append").parquet(f"{work}/log")
     start().awaitTermination()
     assert sorted(current_keys(table, spark).collect()) == sorted(latest_per_key(spark, small).collect())
+
+
+def test_landed_csv_stream_reads_files_losslessly(spark, tmp_path):
+    from tokenferry.streaming.delivery import landed_csv_stream
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up rows with a quoted comma, an embedded line break and an empty value.
+    (folder / "a.csv").write_text('uuid,full_name\n1,"x, y"\n2,"two\nlines"\n3,""\n4,\n', encoding="utf-8")
+    q = (
+        landed_csv_stream(spark, str(folder), ["uuid", "full_name"])
+        .writeStream.format("memory")
+        .queryName("landed_csv_probe")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM landed_csv_probe").collect())
+    assert got == [("1", "x, y"), ("2", "two\nlines"), ("3", ""), ("4", None)]

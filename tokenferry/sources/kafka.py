@@ -46,3 +46,25 @@ def decode_records(records: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
     )
+
+
+def read_topic_stream(
+    spark: SparkSession,
+    brokers: str,
+    topics: str,
+    options: Mapping[str, str] | None = None,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """A topic (or comma-separated topics) as a stream through Spark's Kafka
+    source, in the connector's record shape (binary key and value), which the
+    topic consumers in :mod:`tokenferry.streaming.topics` take as is.  Offsets
+    are tracked in the consuming query's checkpoint."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
