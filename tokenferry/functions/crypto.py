@@ -167,11 +167,6 @@ def decrypt_value(
     return decrypt_with_key(token, derive_row_key(secret, context, mode), mode)
 
 
-def embedded_key(token: Column | str) -> Column:
-    """The first 16 decoded bytes of a compat token, which are its own key."""
-    return F.substring(F.unbase64(_col(token)), 1, 16)
-
-
 def decrypt_with_embedded_key(token: Column | str) -> Column:
     """Clear text recovered from a compat token alone (NULL if it does not
     decrypt that way).  Shows that compat tokens are not confidential."""

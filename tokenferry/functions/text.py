@@ -33,11 +33,6 @@ def delimited_line(cols: Sequence[Column | str], delimiter: str, skip_nulls: boo
     return F.concat_ws(delimiter, *[F.coalesce(v, F.lit("")) for v in values])
 
 
-def utf8_length(c: Column | str) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    return F.octet_length(F.col(c) if isinstance(c, str) else c)
-
-
 def last_extension(path: Column | str) -> Column:
     """Lower-cased text after the last '.' of the path's base name ('' if none)."""
     p = F.col(path) if isinstance(path, str) else path

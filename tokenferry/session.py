@@ -8,7 +8,6 @@ only used when that setting is missing and the session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -41,12 +40,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path for one run's staging data; nothing is created yet."""
     return f"{shared_root(spark)}/tokenferry/{label}-{run_millis()}-{uuid.uuid4().hex[:8]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path for ``path`` when it has no remote scheme."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .storage import open_output, read_bytes
 
@@ -121,10 +120,6 @@ def deliver_files(files: DataFrame, endpoint, remote_dir: str, tasks: int | None
     return manifest.mapInPandas(_upload(endpoint, remote_dir), RECEIPT_SCHEMA)
 
 
-def uploaded(receipts: DataFrame) -> DataFrame:
-    return receipts.where(F.col("status") == "uploaded")
-
-
 def deliver_and_clean(
     spark: SparkSession,
     files: DataFrame,

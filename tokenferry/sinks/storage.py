@@ -32,13 +32,3 @@ def open_output(uri: str):
     if parent:
         fs.create_dir(parent, recursive=True)
     return fs.open_output_stream(path)
-
-
-def delete_file(uri: str) -> None:
-    fs, path = open_fs(uri)
-    fs.delete_file(path)
-
-
-def size_of(uri: str) -> int:
-    fs, path = open_fs(uri)
-    return fs.get_file_info(path).size

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +134,6 @@ class FolderTable:
 
     path: str
     name: str = "target"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def _fs(self, spark: SparkSession, path: str):
         jvm = spark._jvm

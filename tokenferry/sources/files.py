@@ -117,11 +117,6 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = PERSON_JSON_SCHEMA
     return lines.select("*", F.inline(F.array(parsed)))
 
 
-def source_file_name() -> F.Column:
-    """Path of the file each row was read from."""
-    return F.col("_metadata.file_path")
-
-
 def read_text_lines(spark: SparkSession, path, **options) -> DataFrame:
     """Lines of text files with their position: ``path``, ``line_no`` from 1,
     ``value``, where the lines are the file's text split at every line feed
