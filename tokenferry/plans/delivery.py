@@ -38,7 +38,13 @@ QUARANTINE = "_quarantine"
 
 
 class RunFailed(RuntimeError):
-    """A delivery that did not complete; the target was not (fully) written."""
+    """A delivery that did not complete; the target was not (fully) written.
+    ``report`` holds what the run staged (rows delivered would be, rows
+    quarantined, backup) before the delivery failed."""
+
+    def __init__(self, message: str, report: "RunReport | None" = None):
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -230,7 +236,7 @@ def run_spec(
     except SpecError:
         raise
     except Exception as exc:
-        raise RunFailed(f"delivery of spec {spec.spec_id} failed: {exc}") from exc
+        raise RunFailed(f"delivery of spec {spec.spec_id} failed: {exc}", report) from exc
     return report
 
 
@@ -326,29 +332,55 @@ def provision_to_kafka(spark: SparkSession, root: str) -> DataFrame:
 REPORT_SCHEMA = "spec_id int, status string, rows_delivered bigint, rows_quarantined bigint"
 
 
+def landed_rows_by_spec(spark: SparkSession, root: str, spec_ids: list[int], folder: str) -> DataFrame:
+    """Write the landed rows of ``spec_ids`` once, partitioned by spec, and
+    return them; a filter on ``spec_id`` then reads only that spec's files.
+
+    Without this, every spec's run would scan the whole row table (a semi-join
+    on files cannot skip data), so running many specs would cost one full
+    scan each.  Tasks write their own rows; no shuffle, so a spec holding most
+    of the rows does not overload one task.
+    """
+    rows = read_table(spark, root, "subject_rows")
+    files = read_table(spark, root, "landing_files").where(F.col("spec_id").isin(spec_ids)).select("file_id", "spec_id")
+    rows.join(files, "file_id").write.mode("errorifexists").partitionBy("spec_id").parquet(folder)
+    schema = T.StructType(rows.schema.fields + [T.StructField("spec_id", T.IntegerType())])
+    return spark.read.schema(schema).parquet(folder)
+
+
 def run_specs(
     spark: SparkSession,
     root: str,
     dest: Destinations,
     spec_ids: list[int] | None = None,
     parallelism: int = 4,
+    work: str | None = None,
 ) -> list[RunReport]:
     """Run specs concurrently (Spark schedules jobs from several threads);
-    one spec's failure never stops the others."""
+    one spec's failure never stops the others.  Specs are checked first; the
+    landed rows of the valid ones are partitioned by spec in one pass, and each
+    run reads its own partition."""
     if spec_ids is None:
         spec_ids = [r["spec_id"] for r in read_table(spark, root, "job_specs").select("spec_id").collect()]
     run_id = run_millis()
+    work = work or new_work_dir(spark, "run-specs")
+    specs = {sid: load_spec(spark, root, sid) for sid in spec_ids}
+    problems = {sid: spec.problems() for sid, spec in specs.items()}
+    valid = [sid for sid in spec_ids if not problems[sid]]
+    by_spec = landed_rows_by_spec(spark, root, valid, f"{work}/landed_by_spec") if valid else None
 
     def one(spec_id: int) -> RunReport:
+        if problems[spec_id]:
+            error = f"job spec {spec_id} rejected: {', '.join(problems[spec_id])}"
+            return RunReport(spec_id, run_id, "REJECTED", 0, None, error=error)
+        rows = by_spec.where(F.col("spec_id") == spec_id).drop("spec_id")
         try:
-            return provision(spark, root, spec_id, dest, run_id)
+            return run_spec(spark, specs[spec_id], rows, dest, run_id, f"{work}/run-{spec_id}")
         except SpecError as exc:
             return RunReport(spec_id, run_id, "REJECTED", 0, None, error=str(exc))
         except RunFailed as exc:
-            spec = load_spec(spark, root, spec_id)
-            rows = spec_rows(spark, root, spec_id)
-            bad = rows.where(F.size(unencryptable(spec.policy)) > 0).count()
-            return RunReport(spec_id, run_id, "FAILED", 0, bad, error=str(exc))
+            quarantined = exc.report.rows_quarantined if exc.report else None
+            return RunReport(spec_id, run_id, "FAILED", 0, quarantined, error=str(exc))
 
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, spec_ids))
