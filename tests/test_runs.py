@@ -165,3 +165,19 @@ def test_job_file_run_reproduces_known_tokens(spark, tmp_path):
     assert got["2"]["bank"] == "Z4EGoStSAcNbT6wg7ZD7kbGZfJaNNkQOcQw+b9PjJ10="
     assert report.backup.endswith("/backup/demo/transferred_data_1726106058482.csv")
     assert sorted(read_csv(spark, report.backup).collect()) == sorted(got.values())
+
+
+def test_command_line_dry_run(spark, tmp_path, capsys):
+    from tokenferry.__main__ import main
+
+    src = tmp_path / "input.csv"
+    src.write_text("uuid,full_name,identification_card,birthdate,bank\n1,an example,X001,01/01/1990,19001999\n", encoding="utf-8")
+    job = tmp_path / "job.yaml"
+    job.write_text(JOB_FILE.format(input=str(src)), encoding="utf-8")
+    code = main([str(job), "--storage-root", str(tmp_path / "store"), "--dry-run", str(tmp_path / "targets")])
+    assert code == 0
+    assert "1 rows delivered" in capsys.readouterr().out
+    from tokenferry.sinks.tables import FolderTable
+
+    rows = FolderTable(str(tmp_path / "targets" / "tables" / "public.demo"), "public.demo").read(spark).collect()
+    assert [r["bank"] for r in rows] == ["Z4EGoStSAcNbT6wg7ZD7kRhIkywtprWJvRq98Z3uqY0="]
