@@ -301,6 +301,26 @@ def zip_member_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ZIP_MEMBER_AUDIT_SQL = """
+WITH m AS (
+  SELECT f.file_id, u.pos, u.m.name AS name, u.m.size AS size
+  FROM landing_files f,
+       LATERAL (SELECT unnest(f.members) AS m, generate_subscripts(f.members, 1) AS pos) u
+  WHERE f.members IS NOT NULL
+), e AS (
+  SELECT *, string_split(replace(name, '\\', '/'), '/')[-1] AS base FROM m
+), x AS (
+  SELECT *, CASE WHEN contains(base, '.') THEN lower(string_split(base, '.')[-1]) ELSE '' END AS ext FROM e
+)
+SELECT file_id, CAST(pos AS INTEGER) AS position, name, size,
+       CASE WHEN suffix(name, '/') THEN 'directory'
+            WHEN ext = 'csv' THEN 'csv' WHEN ext = 'json' THEN 'json'
+            WHEN ext = 'txt' THEN 'text' WHEN ext = 'zip' THEN 'archive' ELSE 'other' END AS kind,
+       prefix(name, '/') OR list_contains(regexp_split_to_array(name, '[/\\\\]'), '..') AS unsafe
+FROM x
+"""
+
+
 def reader_format(ext: Column) -> Column:
     return (
         F.when(ext == "csv", F.lit("csv"))
@@ -328,6 +348,17 @@ def scan_auto(spark: SparkSession, root: str) -> DataFrame:
     return classify_files(read_table(spark, root, "landing_files"))
 
 
+SCAN_AUTO_SQL = """
+WITH b AS (SELECT file_id, string_split(path, '/')[-1] AS base FROM landing_files),
+e AS (SELECT file_id, CASE WHEN contains(base, '.') THEN lower(string_split(base, '.')[-1]) ELSE '' END AS ext FROM b)
+SELECT file_id, ext AS extension,
+       CASE ext WHEN 'csv' THEN 'csv' WHEN 'json' THEN 'json' WHEN 'txt' THEN 'text' WHEN 'zip' THEN 'zip' END AS format,
+       CASE WHEN ext IN ('csv', 'json', 'txt', 'zip') THEN NULL
+            WHEN ext = 'tar' THEN 'tar_unsupported' ELSE 'unknown_extension' END AS error
+FROM e
+"""
+
+
 def glob_like(pattern: Column) -> Column:
     """A LIKE pattern equal to a glob where only '*' is special."""
     p = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
@@ -345,6 +376,16 @@ def match_input_files(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("file_id", "spec_id", "pattern", F.coalesce(matches, F.lit(False)).alias("matches"))
 
 
+MATCH_INPUT_FILES_SQL = """
+SELECT f.file_id, f.spec_id, s.input_name AS pattern,
+       coalesce(regexp_full_match(
+         string_split(f.path, '/')[-1],
+         '^' || replace(regexp_replace(s.input_name, '([.^$+?()\\[\\]{}|\\\\])', '\\\\\\1', 'g'), '*', '.*') || '$'
+       ), false) AS matches
+FROM landing_files f LEFT JOIN job_specs s ON s.spec_id = f.spec_id
+"""
+
+
 def count_files_needed(spark: SparkSession, root: str) -> DataFrame:
     specs = read_table(spark, root, "job_specs").where(F.lower("target_type") == "ftpserver")
     per_file = read_table(spark, root, "subject_rows").groupBy("file_id").agg(F.count("*").alias("n"))

@@ -76,6 +76,23 @@ def decode_kafka_values(spark: SparkSession, root: str) -> DataFrame:
     return split_values(_records(spark, root))
 
 
+DECODE_KAFKA_VALUES_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", decode(key) AS key,
+         string_split(decode(value), CASE WHEN topic = 'partner-a.accounts' THEN ';' ELSE '|' END) AS f
+  FROM topic_records
+)
+SELECT topic, "partition", "offset", key,
+       CASE WHEN len(f) = 5 THEN nullif(f[1], '') END AS uuid,
+       CASE WHEN len(f) = 5 THEN nullif(f[2], '') END AS full_name,
+       CASE WHEN len(f) = 5 THEN nullif(f[3], '') END AS identification_card,
+       CASE WHEN len(f) = 5 THEN nullif(f[4], '') END AS birthdate,
+       CASE WHEN len(f) = 5 THEN nullif(f[5], '') END AS bank,
+       CAST(len(f) AS INTEGER) AS field_count, len(f) = 5 AS complete
+FROM m
+"""
+
+
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     recs = _records(spark, root).where(F.col("key").isNotNull())
     newest = F.max_by(F.struct("partition", "offset", "timestamp", "value"), F.struct("offset", "partition"))
