@@ -44,6 +44,16 @@ def derive_row_key(spark: SparkSession, root: str) -> DataFrame:
     return _rows(spark, root).select("file_id", "line_no", F.lower(F.hex(key)).alias("key_hex"))
 
 
+DERIVE_ROW_KEY_SQL = """
+WITH s AS (
+  SELECT CASE WHEN secret_kind = 'number' THEN secret ELSE '"' || secret || '"' END AS s
+  FROM job_specs WHERE spec_id = 1
+)
+SELECT r.file_id, r.line_no, substr(sha256(s.s || replace(s.s || r.full_name, ',', '')), 1, 32) AS key_hex
+FROM subject_rows r CROSS JOIN s
+"""
+
+
 def decrypt_column(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of identification_card decrypted again with the same context.
 
