@@ -107,7 +107,13 @@ def window_volumes(table: FolderTable, spark: SparkSession) -> DataFrame:
     )
 
 
-def topic_log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stored topic log read as a stream, file by file."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def topic_log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stored topic log read as a stream.  By default a micro-batch takes
+    every file that has arrived, so files written together (whose order
+    among themselves is arbitrary) never move the watermark past each
+    other's events."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
