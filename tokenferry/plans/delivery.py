@@ -287,8 +287,8 @@ def provision_job_file(
 def _run(spark: SparkSession, root: str, spec_id: int, label: str, run_id: int | None = None):
     work = new_work_dir(spark, label)
     dest = folder_destinations(work)
-    spec = load_spec(spark, root, spec_id)
-    report = provision(spark, root, spec_id, dest, run_id, f"{work}/run")
+    spec = require_valid(spark, root, spec_id)
+    report = run_spec(spark, spec, spec_rows(spark, root, spec_id), dest, run_id, f"{work}/run")
     return spec, dest, report
 
 
