@@ -2,10 +2,11 @@
 
 Per-key state and per-window counts are kept by Spark's state store (in the
 checkpoint), so a restarted query continues from its committed offsets and
-state.  Each micro-batch emits the rows whose state changed (update mode);
-they are written under the batch id in overwrite mode, so a replayed batch
-replaces its earlier attempt.  The current table is the newest emitted row of
-every key, which a batch read of the batch folders compacts.
+state.  The per-key table is maintained in update mode (each micro-batch
+emits the keys whose state changed); window counts use append mode (each
+window once, when final).  Emitted rows are written under the batch id in
+overwrite mode, so a replayed batch replaces its earlier attempt, and a batch
+read of the batch folders compacts them to the newest row per key.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ def _batch_writer(table: FolderTable):
     return write
 
 
-def _start(df: DataFrame, table: FolderTable, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    df: DataFrame, table: FolderTable, checkpoint: str, name: str, available_now: bool, mode: str = "update"
+) -> StreamingQuery:
     writer = (
-        df.writeStream.outputMode("update")
+        df.writeStream.outputMode(mode)
         .foreachBatch(_batch_writer(table))
         .option("checkpointLocation", checkpoint)
         .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
@@ -77,8 +80,12 @@ def volume_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per topic, hourly event-time window and key: messages and value bytes.
-    The watermark bounds state: a window's state is dropped once event time
-    has passed its end by ``lateness``."""
+
+    Append mode: each window is written exactly once, when the watermark
+    (newest event time minus ``lateness``) has passed its end, and its state
+    is then dropped.  Windows still open when the input stops are emitted
+    once later events (or an end-of-input marker beyond the lateness) arrive.
+    """
     ts = F.col("timestamp").cast("timestamp")
     counts = (
         records.withColumn("event_time", ts)
@@ -94,7 +101,7 @@ def volume_stream(
             "bytes",
         )
     )
-    return _start(counts, table, checkpoint, "topic_volume", available_now)
+    return _start(counts, table, checkpoint, "topic_volume", available_now, "append")
 
 
 def window_volumes(table: FolderTable, spark: SparkSession) -> DataFrame:
