@@ -202,7 +202,7 @@ TOKEN_FORMAT_AUDIT_SQL = """
 WITH v AS (
   UNPIVOT (SELECT identification_card, bank FROM target_rows)
   ON identification_card, bank INTO NAME column_name VALUE token
-), judged AS (
+), checked AS (
   SELECT column_name, token,
          NOT (regexp_full_match(token, '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
               AND length(token) % 4 = 0
@@ -214,7 +214,7 @@ WITH v AS (
 SELECT c.column_name, count(j.token) AS tokens, count(*) FILTER (WHERE j.bad) AS malformed,
        CAST(max(length(j.token)) AS INTEGER) AS max_length
 FROM (VALUES ('identification_card'), ('bank')) c(column_name)
-LEFT JOIN judged j ON j.column_name = c.column_name
+LEFT JOIN checked j ON j.column_name = c.column_name
 GROUP BY c.column_name
 """
 
