@@ -181,3 +181,17 @@ def test_command_line_dry_run(spark, tmp_path, capsys):
 
     rows = FolderTable(str(tmp_path / "targets" / "tables" / "public.demo"), "public.demo").read(spark).collect()
     assert [r["bank"] for r in rows] == ["Z4EGoStSAcNbT6wg7ZD7kRhIkywtprWJvRq98Z3uqY0="]
+
+
+def test_run_plan_never_prints_the_secret(spark, small, capsys):
+    from tokenferry.tables import spec_rows
+
+    spec = load_spec(spark, small, 1)
+    plan = delivery.encrypt_for_delivery(spec_rows(spark, small, 1), spec)
+    plan.explain("extended")
+    plan.explain("formatted")
+    text = capsys.readouterr().out
+    secret = spec.secret.value
+    assert secret not in text
+    assert secret.encode().hex().upper() not in text
+    assert "redacted" in text
