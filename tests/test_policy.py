@@ -73,3 +73,34 @@ def test_unencryptable_reasons(spark):
     assert [(r["id"], r["q"]["target_column"], r["q"]["null_column"]) for r in got] == [
         (2, "identification_card", "full_name")
     ]
+
+
+def test_job_file_mapping_edge_cases():
+    import yaml
+
+    from tokenferry.plans.spec import spec_from_mapping
+
+    # A made-up job file: numeric secret, list-valued and NULL renames, no mapping section.
+    job = yaml.safe_load(
+        """
+encryption:
+  key: 685355736
+  columns:
+    bank: key
+mappingColumn:
+  phone: [msisdn, mobile]
+  email:
+storage: {nameFile: /in/x.csv}
+backup: {pathFileExport: /b, exportFileName: /x_%s.csv}
+target: {type: Kafka}
+KafkaConfig: {topic: t, ack: All, delimiter: ";", brokers: "broker.invalid:9092"}
+"""
+    )
+    spec = spec_from_mapping(job)
+    assert spec.secret.kind == "number" and spec.secret.json_text() == "685355736"
+    assert spec.output_columns(["uuid", "phone", "email"]) == ["uuid", "msisdn", "email"]
+    assert spec.target == "kafka" and spec.kafka["key_column"] == "uuid"
+    assert spec.problems(["uuid", "bank", "phone", "email"]) == []
+    assert spec.backup_file(7) == "/b/x_7.csv"
+    del job["mappingColumn"]
+    assert spec_from_mapping(job).output_columns(["uuid"]) == ["uuid"]
