@@ -14,20 +14,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenferry.llm.rows import named, read, staged
+from tokenferry.llm.rows import named, read, row_key, sent_if_small, staged
 
 WINDOW_WORDS = 13
 LOOKUP_WORDS = 3
 #: A document is contaminated if test passages cover at least one in this many words.
 SHARE = 20
-#: Lookup words are sent to every task up to this many; beyond it they are joined by exchange.
-BROADCAST_ROWS = 100_000
+
+
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    """Lower-case words: runs of ASCII letters and digits and of all other characters above ASCII."""
-    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    """Words, runs of ASCII letters and digits and all characters above ASCII,
+    with A to Z in lower case."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
+
+
+def search_words(text: Column) -> Column:
+    """The same words for searching, made in half the time: every alphabet is in
+    lower case, and a text that begins or ends between words has an empty word there."""
+    return F.split(F.lower(text), _BETWEEN_WORDS)
+
+
+def word_count(searched: Column) -> Column:
+    """How many words there are among ``search_words``."""
+    n = F.size(searched)
+    return n - (searched[0] == "").cast("int") - ((n > 1) & (F.element_at(searched, -1) == "")).cast("int")
 
 
 def test_windows(tests: DataFrame, id_col: str = "item_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -35,7 +49,7 @@ def test_windows(tests: DataFrame, id_col: str = "item_id", text_col: str = "tex
     that hold it) of each distinct window; a shorter test is one window."""
     w, n = F.col("words"), F.greatest(F.size("words") - window_words + 1, F.lit(1))
     found = (
-        tests.select(named(id_col).cast("string").alias("item"), words(named(text_col)).alias("words"))
+        tests.select(named(id_col).cast("string").alias("item"), words(F.coalesce(named(text_col).cast("string"), F.lit(""))).alias("words"))
         .where(F.size("words") > 0)
         .select("item", F.explode(F.transform(F.sequence(F.lit(1), n), lambda i: F.slice(w, i, window_words))).alias("phrase"))
     )
@@ -43,17 +57,13 @@ def test_windows(tests: DataFrame, id_col: str = "item_id", text_col: str = "tex
     return grouped.select(F.monotonically_increasing_id().alias("window"), "phrase", "items")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if a count shows that it is small."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def lookup_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """``window``, ``word`` and ``place`` of the rarest words of each window,
     by their counts in ``texts(key, words)``; a repeated word counts once."""
-    terms = windows.select("window", F.posexplode("phrase").alias("place", "word"))
-    vocabulary = _small(terms.select("word").distinct())
-    counts = texts.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
+    terms = windows.select("window", F.posexplode(F.transform("phrase", F.lower)).alias("place", "word"))
+    vocabulary = sent_if_small(terms.select("word").distinct())
+    # Outer generators: plain ones make Spark split every text once more to skip empty ones.
+    counts = texts.select(F.explode_outer("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
     rarest = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "word")
     once = terms.groupBy("window", "word").agg(F.min("place").alias("place"))
     return once.join(counts, "word", "left").withColumn("r", F.row_number().over(rarest)).where(F.col("r") <= LOOKUP_WORDS).select("window", "word", "place")
@@ -64,11 +74,11 @@ def phrase_starts(texts: DataFrame, windows: DataFrame) -> DataFrame:
     stand in a document at the distances they have in the window."""
     lookup = staged(lookup_terms(texts, windows), "lookup-terms")
     wanted = lookup.groupBy("word").agg(F.collect_list(F.struct("window", "place")).alias("uses"))
-    postings = texts.select("key", F.posexplode("words").alias("position", "word")).join(_small(wanted), "word")
+    postings = texts.select("key", F.posexplode_outer("words").alias("position", "word")).join(sent_if_small(wanted), "word")
     shifted = postings.select("key", "position", F.inline("uses")).select("key", (F.col("position") - F.col("place")).alias("start"), "window")
     needed = lookup.groupBy("window").agg(F.count("*").alias("needed"))
     met = shifted.where("start >= 0").groupBy("key", "start", "window").agg(F.count("*").alias("met"))
-    return met.join(_small(needed), "window").where("met >= needed").select("key", "start", "window")
+    return met.join(sent_if_small(needed), "window").where("met >= needed").select("key", "start", "window")
 
 
 def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -80,14 +90,14 @@ def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     """
     windows = staged(test_windows(tests, text_col="text", window_words=window_words), "test-windows")
     keyed = docs.select(named(id_col).cast("long").alias("doc_id"), F.coalesce(named(text_col).cast("string"), F.lit("")).alias("text"))
-    # One key for each distinct pair of id and text: copies of a row share their hits.
-    key = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("t"))
-    texts = keyed.select("doc_id", key.alias("key"), "text")
-    starts = staged(phrase_starts(texts.select("key", words(F.col("text")).alias("words")), windows), "phrase-starts")
-    suspects = texts.join(_small(starts.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
-    places = starts.join(_small(windows), "window").groupBy("key").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("starts"))
-    true = F.filter("starts", lambda s: F.slice("words", s["start"] + 1, F.size(s["phrase"])) == s["phrase"])
-    checked = suspects.join(places, "key").withColumn("words", words(F.col("text"))).select("key", F.array_sort(true).alias("found"))
+    texts = keyed.select("doc_id", row_key().alias("key"), "text")
+    starts = staged(phrase_starts(texts.select("key", search_words(F.col("text")).alias("words")), windows), "phrase-starts")
+    suspects = texts.join(sent_if_small(starts.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
+    places = starts.join(sent_if_small(windows), "window").groupBy("key").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("starts"))
+    true = F.filter("starts", lambda s: (s["start"] >= 0) & (F.slice("words", F.greatest(s["start"] + 1, F.lit(1)), F.size(s["phrase"])) == s["phrase"]))
+    led = (search_words(F.col("text"))[0] == "").cast("int")  # searching counted an empty word before the first
+    located = F.transform("starts", lambda s: s.withField("start", s["start"] - F.col("led")))
+    checked = suspects.join(places, "key").withColumns({"words": words(F.col("text")), "led": led}).withColumn("starts", located).select("key", F.array_sort(true).alias("found"))
     # Starts come in ascending order, so each adds what lies beyond the furthest end so far.
     covered = F.aggregate(
         "found", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")),
@@ -99,7 +109,7 @@ def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     )
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda s: s["items"]))))
     hits = checked.select("key", covered.cast("long").alias("n_hit"), items.alias("items"))
-    found = texts.select("doc_id", "key", F.size(words(F.col("text"))).cast("long").alias("n_words")).join(hits, "key", "left")
+    found = texts.select("doc_id", "key", word_count(search_words(F.col("text"))).cast("long").alias("n_words")).join(hits, "key", "left")
     found = found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * SHARE >= F.col("n_words")))
 

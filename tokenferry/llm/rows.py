@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tokenferry.session import new_work_dir
 
 SLICE_ROWS = 256
+#: Tables of keys or short rows are sent to every task up to this many rows;
+#: beyond it they are joined by exchange.
+BROADCAST_ROWS = 100_000
 
 
 def named(column: str) -> Column:
@@ -44,3 +47,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if a count shows that it is small."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """One key for each pair of id and text, null ids included; copies of a row share it."""
+    return F.struct(F.coalesce(named(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(named(text_col)).alias("t"))
