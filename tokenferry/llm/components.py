@@ -17,8 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     node's minimum is an aggregate joined back to its links, so no task ever
     holds the neighbours of a hub.  Self-links give a component of one.
     """
-    edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    before = None
+    first = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    edges, before = first, None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u != v")
         low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -30,6 +30,6 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = first.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     roots = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -111,11 +112,12 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = shared.value
         n_own = len(v.symbols)
-        known = {}
-        for token, c in v.frequent.items():
-            own, part = v.symbols.get(token), word_class(token)
-            inside = 0.0 if own is not None else float(np.log10(c + 1) + v.class_share[part])
-            known[token] = (n_own + part if own is None else own, float(v.base(np.float64(c))), inside)
+        at = {token: i for i, token in enumerate(v.frequent)}.get
+        counts = np.fromiter(v.frequent.values(), np.float64, len(v.frequent))
+        parts = np.fromiter(map(word_class, v.frequent), np.int64, len(v.frequent))
+        own = np.fromiter((v.symbols.get(token, -1) for token in v.frequent), np.int64, len(v.frequent))
+        symbol_of = np.where(own < 0, n_own + parts, own)
+        base_of, inside_of = v.base(counts), np.where(own < 0, np.log10(counts + 1) + v.class_share[parts], 0.0)
         row = TaskContext.get().partitionId() << 40
         names, types = [c.split()[0] for c in ENCODED.split(", ")], [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
         for part in slices(batches):
@@ -123,15 +125,14 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for doc_id, text, held_out in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 tokens = text.lower().split()
                 tokens.append(END)
-                found = list(map(known.get, tokens))
-                rare = []
-                if None in found:
-                    for i, f in enumerate(found):
-                        if f is None:
-                            rare.append(tokens[i])
-                            found[i] = (n_own + word_class(tokens[i]), 0.0, 0.0)
-                symbols, base, inside = zip(*found, strict=True)
-                out.append((row, doc_id, held_out, len(tokens), len(tokens) - len(rare), sum(base), sum(inside), np.array(symbols, np.uint16).tobytes(), rare))
+                found = np.fromiter(map(at, tokens, repeat(-1)), np.int64, len(tokens))
+                missed = np.flatnonzero(found < 0)
+                rare = [tokens[i] for i in missed.tolist()]
+                symbols = np.empty(len(tokens), np.uint16)
+                frequent = found[found >= 0]
+                symbols[found >= 0] = symbol_of[frequent]
+                symbols[missed] = [n_own + word_class(t) for t in rare]
+                out.append((row, doc_id, held_out, len(tokens), len(frequent), base_of[frequent].sum(), inside_of[frequent].sum(), symbols.tobytes(), rare))
                 row += 1
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
@@ -154,31 +155,35 @@ def first_model(n_symbols: int) -> Model:
     return Model(np.full(STATES, 1 / STATES), step, emit / emit.sum(axis=0))
 
 
-def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Expected starts, steps and emissions over padded rows of symbols, in one
-    flat array, by the scaled forward and backward recursions."""
-    n, width = symbols.shape
-    inside = np.arange(width) < lengths[:, None]
-    seen = np.where(inside[:, :, None], model.emit[symbols], 1.0)
-    forward, scale = np.empty((width, n, STATES)), np.empty((width, n, 1))
-    now = np.broadcast_to(model.start, (n, STATES))
-    for t in range(width):
-        now = (now @ model.step if t else now) * seen[:, t]
-        scale[t] = now.sum(axis=1, keepdims=True)
-        now = forward[t] = now / scale[t]
-    steps, later = np.zeros((STATES, STATES)), np.ones((n, STATES))
-    for t in range(width - 1, 0, -1):
-        later = np.where(inside[:, t, None], later, 1.0)
-        ahead = later * seen[:, t] / scale[t]
-        steps += (forward[t - 1] * inside[:, t, None]).T @ ahead
-        forward[t] *= later
-        later = np.where(inside[:, t, None], ahead @ model.step.T, 1.0)
-    forward[0] *= later
-    weight = forward.transpose(1, 0, 2)[inside]
-    weight /= weight.sum(axis=1, keepdims=True)
-    emitted = np.stack([np.bincount(symbols[inside], weight[:, k], len(model.emit)) for k in range(STATES)], axis=1)
-    starts = forward[0] / forward[0].sum(axis=1, keepdims=True)
-    return np.concatenate([starts.sum(axis=0), (steps * model.step).ravel(), emitted.ravel()])
+def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+    """Expected starts, steps and emissions over symbol sequences, in one flat
+    array, by the scaled forward and backward recursions over all of them at
+    once.  ``texts`` come longest first, so those still going are the first."""
+    start, step, emit = (x.astype(np.float32) for x in (model.start, model.step, model.emit))
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins, flat = np.cumsum(lengths) - lengths, np.concatenate(texts)
+    running = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
+    symbols, seen, forward = [], [], []
+    now = np.broadcast_to(start, (len(texts), STATES))
+    for t, n in enumerate(running):
+        symbols.append(flat[begins[:n] + t])
+        seen.append(emit[symbols[t]])
+        now = (now[:n] @ step if t else now[:n]) * seen[t]
+        scale = now.sum(axis=1, keepdims=True)
+        seen[t] /= scale
+        now /= scale
+        forward.append(now)
+    steps, later = np.zeros((STATES, STATES)), np.ones((len(texts), STATES), np.float32)
+    for t in range(len(running) - 1, 0, -1):
+        n = running[t]
+        ahead = later[:n] * seen[t]
+        steps += forward[t - 1][:n].T @ ahead
+        forward[t] = forward[t] * later[:n]
+        later[:n] = ahead @ step.T
+    forward[0] = forward[0] * later
+    weight, every = np.concatenate(forward).T.astype(np.float64, order="C"), np.concatenate(symbols)
+    emitted = np.stack([np.bincount(every, w, len(emit)) for w in weight], axis=1)
+    return np.concatenate([forward[0].sum(axis=0), (steps * model.step).ravel(), emitted.ravel()])
 
 
 def train(encoded: DataFrame, n_symbols: int, rounds: int = ROUNDS) -> Model:
@@ -189,15 +194,11 @@ def train(encoded: DataFrame, n_symbols: int, rounds: int = ROUNDS) -> Model:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = 0.0
-            for part in slices(batches, 128):
+            for part in slices(batches):
                 ids = [np.frombuffer(s, np.uint16) for s in part.column(0).to_pylist()]
-                cut = [x[i : i + STRETCH] for x in ids for i in range(0, len(x), STRETCH)]
+                cut = sorted((x[i : i + STRETCH] for x in ids for i in range(0, len(x), STRETCH)), key=len, reverse=True)
                 for at in range(0, len(cut), 1024):
-                    rows = cut[at : at + 1024]
-                    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-                    padded = np.zeros((len(rows), lengths.max()), np.uint16)
-                    padded[np.arange(padded.shape[1]) < lengths[:, None]] = np.concatenate(rows)
-                    total = total + expected_counts(shared.value, padded, lengths)
+                    total = total + expected_counts(shared.value, cut[at : at + 1024])
             if isinstance(total, np.ndarray):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
