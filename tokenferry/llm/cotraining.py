@@ -12,8 +12,8 @@ drawn by a hash of their ids; every document is scored.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +36,18 @@ ACCEPT = 0.5
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 _SYMBOLS = bytes(32 if b > 127 or chr(b).isalnum() else b for b in range(256))
 
-Features = list[bytes]
+#: Features are known by their hash, below this.
+HASHES = 1 << 20
+Features = np.ndarray
+
+
+def hashed(features: Iterable[bytes]) -> Features:
+    return np.array([zlib.crc32(f) % HASHES for f in features], np.int32)
 
 
 def content_features(text: bytes) -> Features:
     """Distinct words and runs of symbols."""
-    return [*{*text.translate(_WORDS).split(), *text.translate(_SYMBOLS).split()}]
+    return hashed({*text.translate(_WORDS).split(), *text.translate(_SYMBOLS).split()})
 
 
 def page_features(text: bytes, lang: str | None, source: str | None) -> Features:
@@ -58,21 +64,20 @@ def page_features(text: bytes, lang: str | None, source: str | None) -> Features
         "repeats": 10 * len(set(words)) / (len(words) + 1),
         "repeats by length": 100 * (1 - len(set(words)) / (len(words) + 1)) // np.log2(len(words) + 2),
     }
-    return [f"lang {lang}".encode(), f"source {source}".encode(), *(f"{k} {int(v)}".encode() for k, v in measures.items())]
+    return hashed([f"lang {lang}".encode(), f"source {source}".encode(), *(f"{k} {int(v)}".encode() for k, v in measures.items())])
 
 
 @dataclass(frozen=True)
 class View:
     """A logistic classifier over feature sets, and its calibration."""
 
-    weights: dict[bytes, float]
+    weights: np.ndarray  # by hash
     bias: float
     scale: float = 1.0
     shift: float = 0.0
 
     def logit(self, features: Features) -> float:
-        get = self.weights.get
-        return self.shift + self.scale * (self.bias + sum(get(f, 0.0) for f in features))
+        return self.shift + self.scale * (self.bias + float(self.weights[features].sum()))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -82,20 +87,22 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(rows: list[Features], good: np.ndarray, steps: int = 150) -> View:
     """Logistic regression over the features that tell good from bad, by
     gradient steps scaled per feature (Adam)."""
-    seen = Counter(f for features in rows for f in features)
-    bad = Counter(f for features, g in zip(rows, good, strict=True) if g < 0.5 for f in features)
+    column, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(f) for f in rows])
+    seen, bad = np.bincount(column, minlength=HASHES), np.bincount(column, 1 - good[row], HASHES)
     share = 1 - good.mean()
-    apart = {f: (bad[f] - n * share) / np.sqrt(n * share * (1 - share) + 1) for f, n in seen.items()}
-    at = {f: i for i, f in enumerate(f for f, z in apart.items() if abs(z) >= BEYOND_CHANCE)}
-    pairs = np.array([(r, at[f]) for r, features in enumerate(rows) for f in features if f in at], np.int64).reshape(-1, 2)
-    row, column = pairs[:, 0].copy(), pairs[:, 1].copy()
+    telling = np.abs(bad - seen * share) >= BEYOND_CHANCE * np.sqrt(seen * share * (1 - share) + 1)
+    at = np.flatnonzero(telling)
+    kept = telling[column]
+    row, column = row[kept], np.searchsorted(at, column[kept])
     w, m, v = np.zeros(len(at) + 1), np.zeros(len(at) + 1), np.zeros(len(at) + 1)
     for step in range(1, steps + 1):
         miss = sigmoid(np.bincount(row, w[column], len(rows)) + w[-1]) - good
         slope = np.append(np.bincount(column, miss[row], len(at)), miss.sum()) + 0.5 * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    return View({f: float(w[i]) for f, i in at.items()}, float(w[-1]))
+    weights = np.zeros(HASHES, np.float32)
+    weights[at] = w[:-1]
+    return View(weights, float(w[-1]))
 
 
 def calibrated(view: View, rows: list[Features], good: np.ndarray) -> View:
@@ -151,16 +158,12 @@ def train_on(docs: DataFrame, labels: DataFrame) -> tuple[View, View, float] | N
         for part in slices(batches):
             ids, texts, langs, sources, good = (c.to_pylist() for c in part.columns)
             pages = [page_features(*x) for x in zip(texts, langs, sources, strict=True)]
-            kind = pa.list_(pa.binary())
+            kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(content_features, texts), kind), pa.array(pages, kind), pa.array(good, pa.bool_())], ["doc_id", "content", "page", "good"])
 
     # At most LABELLED + POOL ids, so they fit every task.
-    found = docs.join(F.broadcast(wanted), "doc_id").mapInArrow(features, "doc_id long, content array<binary>, page array<binary>, good boolean")
-    same: dict[bytes, bytes] = {}  # one object per distinct feature
-    rows = [
-        (r.doc_id, r.good, tuple([same.setdefault(f, f) for f in map(bytes, view)] for view in (r.content, r.page)))
-        for r in found.toLocalIterator()
-    ]
+    found = docs.join(F.broadcast(wanted), "doc_id").mapInArrow(features, "doc_id long, content array<int>, page array<int>, good boolean")
+    rows = [(r.doc_id, r.good, (np.array(r.content, np.int32), np.array(r.page, np.int32))) for r in found.toLocalIterator()]
     rows.sort(key=lambda r: r[0])
     pairs = {known: [views for _, good, views in rows if (good is not None) == known] for known in (True, False)}
     good = np.array([g for _, g, _ in rows if g is not None], np.float64)

@@ -22,17 +22,17 @@ BASE_PHRASES = {b"under the mit license": "mit", b"apache license version 2": "a
 #: Label, keyword that gates its rules, and how the license is named.
 LICENSES = [
     ("0bsd", b"0bsd", b"0bsd|bsd zero clause"),
-    ("afl-3", b"academic", b"academic free(?: license)?(?: version| v)? 3(?: 0)?"),
-    ("agpl-3", b"affero", b"(?:gnu )?affero general public(?: license)?(?: version| v)? 3(?: 0)?"),
-    ("apache-1.1", b"apache", b"apache(?: software)?(?: license)?(?: version| v)? 1 1"),
-    ("apache-2", b"apache", b"apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("artistic-2", b"artistic", b"artistic(?: license)?(?: version| v)? 2(?: 0)?"),
+    ("afl-3", b"academic", b"academic free(?: license)?(?: version)? v?3(?: 0)?"),
+    ("agpl-3", b"affero", b"(?:gnu )?affero general public(?: license)?(?: version)? v?3(?: 0)?"),
+    ("apache-1.1", b"apache", b"apache(?: software)?(?: license)?(?: version)? v?1 1"),
+    ("apache-2", b"apache", b"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
+    ("artistic-2", b"artistic", b"artistic(?: license)?(?: version)? v?2(?: 0)?"),
     ("blueoak-1", b"blue oak", b"blue oak model(?: license)?(?: 1 0 0)?"),
     ("bsd-2-clause", b"bsd", b"(?:simplified|2 clause|two clause) bsd|bsd 2 clause"),
     ("bsd-3-clause", b"bsd", b"(?:new|revised|modified|3 clause|three clause) bsd|bsd 3 clause"),
     ("bsd-4-clause", b"bsd", b"(?:original|4 clause|four clause) bsd|bsd 4 clause"),
-    ("bsl-1", b"boost", b"boost(?: software)?(?: license)?(?: version| v)? 1(?: 0)?"),
-    ("busl-1.1", b"business", b"business source(?: license)?(?: version| v)? 1 1"),
+    ("bsl-1", b"boost", b"boost(?: software)?(?: license)?(?: version)? v?1(?: 0)?"),
+    ("busl-1.1", b"business", b"business source(?: license)?(?: version)? v?1 1"),
     ("cc-by", b"attribution", b"creative commons attribution(?: [1-4] 0)?(?: international| unported)?"),
     ("cc-by-nc", b"noncommercial", b"creative commons attribution noncommercial(?: [1-4] 0)?(?: international| unported)?"),
     ("cc-by-nc-nd", b"noncommercial", b"creative commons attribution noncommercial noderiv(?:ative)?s(?: [1-4] 0)?(?: international| unported)?"),
@@ -40,32 +40,32 @@ LICENSES = [
     ("cc-by-nd", b"noderiv", b"creative commons attribution noderiv(?:ative)?s(?: [1-4] 0)?(?: international| unported)?"),
     ("cc-by-sa", b"sharealike", b"creative commons attribution sharealike(?: [1-4] 0)?(?: international| unported)?"),
     ("cc0-1", b"cc0", b"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1", b"distribution", b"common development and distribution(?: license)?(?: version| v)? 1(?: [01])?"),
-    ("cecill-2", b"cecill", b"cecill(?: free software)?(?: license)?(?: version| v)? 2(?: [01])?"),
-    ("ecl-2", b"educational", b"educational community(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("epl-1", b"eclipse", b"eclipse public(?: license)?(?: version| v)? 1(?: 0)?"),
-    ("epl-2", b"eclipse", b"eclipse public(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("eupl-1.2", b"european", b"european union public(?: license| licence)?(?: version| v)? 1 2"),
-    ("gfdl-1.3", b"documentation", b"(?:gnu )?free documentation(?: license)?(?: version| v)? 1 [1-3]"),
-    ("gpl-2", b"general public", b"(?:gnu )?general public(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", b"general public", b"(?:gnu )?general public(?: license)?(?: version| v)? 3(?: 0)?"),
+    ("cddl-1", b"distribution", b"common development and distribution(?: license)?(?: version)? v?1(?: [01])?"),
+    ("cecill-2", b"cecill", b"cecill(?: free software)?(?: license)?(?: version)? v?2(?: [01])?"),
+    ("ecl-2", b"educational", b"educational community(?: license)?(?: version)? v?2(?: 0)?"),
+    ("epl-1", b"eclipse", b"eclipse public(?: license)?(?: version)? v?1(?: 0)?"),
+    ("epl-2", b"eclipse", b"eclipse public(?: license)?(?: version)? v?2(?: 0)?"),
+    ("eupl-1.2", b"european", b"european union public(?: license| licence)?(?: version)? v?1 2"),
+    ("gfdl-1.3", b"documentation", b"(?:gnu )?free documentation(?: license)?(?: version)? v?1 [1-3]"),
+    ("gpl-2", b"general public", b"(?:gnu )?general public(?: license)?(?: version)? v?2(?: 0)?"),
+    ("gpl-3", b"general public", b"(?:gnu )?general public(?: license)?(?: version)? v?3(?: 0)?"),
     ("isc", b"isc", b"isc"),
-    ("lgpl-2.1", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version| v)? 2 1"),
-    ("lgpl-3", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version)? v?2 1"),
+    ("lgpl-3", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version)? v?3(?: 0)?"),
     ("mit", b"mit", b"mit|expat"),
-    ("mpl-1.1", b"mozilla", b"mozilla public(?: license)?(?: version| v)? 1 1"),
-    ("mpl-2", b"mozilla", b"mozilla public(?: license)?(?: version| v)? 2(?: 0)?"),
+    ("mpl-1.1", b"mozilla", b"mozilla public(?: license)?(?: version)? v?1 1"),
+    ("mpl-2", b"mozilla", b"mozilla public(?: license)?(?: version)? v?2(?: 0)?"),
     ("ms-pl", b"microsoft", b"microsoft public"),
-    ("odbl-1", b"database", b"open (?:data commons open )?database(?: license)?(?: version| v)? 1(?: 0)?"),
-    ("ofl-1.1", b"font", b"(?:sil )?open font(?: license)?(?: version| v)? 1 1"),
-    ("osl-3", b"open software", b"open software(?: license)?(?: version| v)? 3(?: 0)?"),
+    ("odbl-1", b"database", b"open (?:data commons open )?database(?: license)?(?: version)? v?1(?: 0)?"),
+    ("ofl-1.1", b"font", b"(?:sil )?open font(?: license)?(?: version)? v?1 1"),
+    ("osl-3", b"open software", b"open software(?: license)?(?: version)? v?3(?: 0)?"),
     ("postgresql", b"postgresql", b"postgresql"),
-    ("python-2", b"python", b"python(?: software foundation)?(?: license)?(?: version| v)? 2(?: 0)?"),
+    ("python-2", b"python", b"python(?: software foundation)?(?: license)?(?: version)? v?2(?: 0)?"),
     ("unlicense", b"unlicense", b"unlicense"),
-    ("upl-1", b"universal", b"universal permissive(?: license)?(?: version| v)? 1(?: 0)?"),
+    ("upl-1", b"universal", b"universal permissive(?: license)?(?: version)? v?1(?: 0)?"),
     ("wtfpl", b"what the", b"do what the (?:fuck|hell) you want to(?: public)?"),
     ("zlib", b"zlib", b"zlib(?: libpng)?"),
-    ("zpl-2.1", b"zope", b"zope public(?: license)?(?: version| v)? 2 1"),
+    ("zpl-2.1", b"zope", b"zope public(?: license)?(?: version)? v?2 1"),
 ]
 
 #: How a text grants a license, from the surest wording to the loosest, and how
