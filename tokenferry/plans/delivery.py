@@ -31,7 +31,7 @@ from ..sinks.kafka import FolderTopic, KafkaTopic
 from ..sinks.tables import FolderTable, JdbcTable
 from ..sources.archives import read_zip_lines
 from ..sources.files import read_auto, read_csv
-from ..tables import read_table, spec_rows, spread_for_cpu
+from ..tables import read_table, spec_rows
 from .spec import JobSpec, SpecError, load_spec, require_valid, spec_from_mapping
 
 QUARANTINE = "_quarantine"
@@ -123,7 +123,7 @@ def encrypt_for_delivery(rows: DataFrame, spec: JobSpec, mode: str = COMPAT) ->
     """Flag rows a rule cannot encrypt and encrypt every rule's target in rule
     order.  Quarantined rows hold no clear value of any target column."""
     keep = [c for c in ("file_id", "line_no") if c in rows.columns] + list(data_columns(rows))
-    flagged = spread_for_cpu(rows.select(*[F.col(f"`{c}`") for c in keep]))
+    flagged = rows.select(*[F.col(f"`{c}`") for c in keep])
     flagged = flagged.withColumn(QUARANTINE, unencryptable(spec.policy))
     return encrypt_columns(flagged, spec.policy, spec.secret, mode)
 
@@ -381,6 +381,8 @@ def run_specs(
         except RunFailed as exc:
             quarantined = exc.report.rows_quarantined if exc.report else None
             return RunReport(spec_id, run_id, "FAILED", 0, quarantined, error=str(exc))
+        except Exception as exc:  # whatever broke this run, the other specs go on
+            return RunReport(spec_id, run_id, "FAILED", 0, None, error=f"{type(exc).__name__}: {exc}")
 
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, spec_ids))

@@ -242,15 +242,18 @@ def approx_distinct_keys(spark: SparkSession, root: str, lg_k: int = 14) -> Data
     sketches; per-file sketches are merged per spec, so the large row table is
     reduced before it meets the file list."""
     recs = _records(spark, root)
-    topics = recs.groupBy("topic").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("key").cast("string"), lg_k)).alias("estimate")
-    ).select(F.lit("topic").alias("source"), F.col("topic").alias("name"), F.col("estimate").cast("double"))
+
+    def empty(key) -> Column:  # sketches pass over empty strings, which count as one key
+        return F.max(F.when(key == "", 1).otherwise(0))
+
+    key = F.col("key").cast("string")
+    topics = recs.groupBy("topic").agg((F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)) + empty(key)).alias("estimate")).select(F.lit("topic").alias("source"), F.col("topic").alias("name"), F.col("estimate").cast("double"))
     per_file = read_table(spark, root, "subject_rows").groupBy("file_id").agg(
-        F.hll_sketch_agg("uuid", lg_k).alias("sk")
+        F.hll_sketch_agg("uuid", lg_k).alias("sk"), empty(F.col("uuid")).alias("empty")
     )
     files = read_table(spark, root, "landing_files").select("file_id", "spec_id")
     specs = per_file.join(files, "file_id").groupBy("spec_id").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("estimate")
+        (F.hll_sketch_estimate(F.hll_union_agg("sk", True)) + F.max("empty")).alias("estimate")
     ).select(
         F.lit("spec").alias("source"), F.col("spec_id").cast("string").alias("name"), F.col("estimate").cast("double")
     )

@@ -1,9 +1,9 @@
 """Uploading delivery files to a recipient's FTP directory from Spark tasks.
 
 The manifest of files is spread over tasks; each task opens one connection
-through an endpoint object and uploads its files in binary mode under a
-temporary name, then renames each to its final name, so a recipient never sees
-a partial file.  Any failure raises, the job fails, and staging stays in place
+through an endpoint object and uploads its files in binary mode under
+temporary names.  When all are there they get their final names, so a recipient
+never sees a partial file, nor part of a failed delivery.  Any failure raises, the job fails, and staging stays in place
 for a rerun.  Endpoints are small picklable objects: :class:`FtpEndpoint` talks
 to a real server with ``ftplib``; :class:`FolderEndpoint` writes into a folder
 on shared storage with the same client calls, for dry runs and tests.
@@ -11,15 +11,18 @@ on shared storage with the same client calls, for dry runs and tests.
 
 from __future__ import annotations
 
+import contextlib
 import ftplib
-import io
 import posixpath
+import uuid
 from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from .storage import open_output, read_bytes
+from ..session import new_work_dir
+from ..tables import spread
+from .storage import open_fs, open_output
 
 RECEIPT_SCHEMA = "remote_path string, bytes bigint, status string"
 TEMP_SUFFIX = ".part"
@@ -83,7 +86,9 @@ class FolderEndpoint:
         return FolderClient(self.root)
 
 
-def _upload(endpoint, remote_dir: str):
+def _with_client(endpoint, each, columns: list[str]):
+    """A task function that calls ``each(client, row)`` over one connection."""
+
     def run(batches):
         client = None
         try:
@@ -92,32 +97,42 @@ def _upload(endpoint, remote_dir: str):
                     continue
                 if client is None:
                     client = endpoint.connect()
-                out = []
-                for path, name in zip(batch["path"], batch["file_name"]):
-                    data = read_bytes(path)
-                    final = posixpath.join(remote_dir, name)
-                    temp = final + TEMP_SUFFIX
-                    client.storbinary(f"STOR {temp}", io.BytesIO(data))
-                    client.rename(temp, final)
-                    out.append((final, len(data), "uploaded"))
-                yield pd.DataFrame(out, columns=["remote_path", "bytes", "status"])
+                yield pd.DataFrame([each(client, row) for row in batch.itertuples(index=False)], columns=columns)
         finally:
             if client is not None:
-                try:
+                with contextlib.suppress(Exception):
                     client.quit()
-                except Exception:
-                    pass
 
     return run
 
 
-def deliver_files(files: DataFrame, endpoint, remote_dir: str, tasks: int | None = None) -> DataFrame:
+def deliver_files(files: DataFrame, endpoint, remote_dir: str) -> DataFrame:
     """Upload every file of the manifest (``path``, ``file_name``); one receipt
-    row per file.  Lazy: evaluate it once, since each evaluation uploads."""
-    manifest = files.select("path", "file_name")
-    if tasks:
-        manifest = manifest.repartition(tasks)
-    return manifest.mapInPandas(_upload(endpoint, remote_dir), RECEIPT_SCHEMA)
+    row per file.
+
+    Files are streamed under temporary names of their own for each attempt, and
+    renamed only after every upload has succeeded, so a failure leaves nothing
+    under a final name.  Uploading happens now; evaluate the result once, since
+    that renames.
+    """
+
+    def send(client, row):
+        fs, source = open_fs(row.path)
+        final = posixpath.join(remote_dir, row.file_name)
+        temp = f"{final}.{uuid.uuid4().hex}{TEMP_SUFFIX}"
+        with fs.open_input_stream(source) as data:
+            client.storbinary(f"STOR {temp}", data)
+        return final, temp, fs.get_file_info(source).size
+
+    def rename(client, row):
+        client.rename(row.temp, row.remote_path)
+        return row.remote_path, row.bytes, "uploaded"
+
+    spark, sent = files.sparkSession, new_work_dir(files.sparkSession, "uploads")
+    schema = "remote_path string, temp string, bytes bigint"
+    spread(files.select("path", "file_name")).mapInPandas(_with_client(endpoint, send, ["remote_path", "temp", "bytes"]), schema).write.parquet(sent)
+    uploaded = spark.read.schema(schema).parquet(sent)
+    return uploaded.mapInPandas(_with_client(endpoint, rename, ["remote_path", "bytes", "status"]), RECEIPT_SCHEMA)
 
 
 def deliver_and_clean(

@@ -20,12 +20,6 @@ def open_fs(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(_normalise(uri))
 
 
-def read_bytes(uri: str) -> bytes:
-    fs, path = open_fs(uri)
-    with fs.open_input_stream(path) as f:
-        return f.read()
-
-
 def open_output(uri: str):
     fs, path = open_fs(uri)
     parent = path.rsplit("/", 1)[0]

@@ -7,14 +7,15 @@ many members is read by many tasks.  Each task opens its archive from shared
 storage and streams its members through the CSV or line reader in bounded
 batches; nothing is extracted, so names such as ``../x.csv`` cannot escape
 anything, and no archive has to fit in memory.  Archives nested in archives
-are opened in memory (they are read whole) up to ``MAX_NESTING`` levels, and
-their members are named ``outer.zip/inner``.
+are opened in memory (they are read whole), however deep, and their members
+are named ``outer.zip/inner``.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sinks.storage import open_fs
+from ..tables import spread
 
-MAX_NESTING = 4
 BATCH_ROWS = 10_000
 MEMBER_SCHEMA = "archive string, member string, size bigint"
 
@@ -35,14 +36,14 @@ def _open_archive(uri: str) -> zipfile.ZipFile:
     return zipfile.ZipFile(fs.open_input_file(path))
 
 
-def _walk(zf: zipfile.ZipFile, prefix: str = "", depth: int = 0) -> Iterator[tuple[str, int]]:
+def _walk(zf: zipfile.ZipFile, prefix: str = "") -> Iterator[tuple[str, int]]:
     for info in zf.infolist():
         if info.is_dir():
             continue
         yield prefix + info.filename, info.file_size
-        if info.filename.lower().endswith(".zip") and depth < MAX_NESTING:
+        if info.filename.lower().endswith(".zip"):
             with zipfile.ZipFile(io.BytesIO(zf.read(info))) as inner:
-                yield from _walk(inner, f"{prefix}{info.filename}/", depth + 1)
+                yield from _walk(inner, f"{prefix}{info.filename}/")
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,6 +84,13 @@ def _text(stream) -> io.TextIOWrapper:
     return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
 
 
+def _records(stream):
+    """RFC 4180 records with multi-line values of any length; an unquoted empty
+    field reads as None and a quoted empty field as ''."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(_text(stream), quoting=csv.QUOTE_NOTNULL, strict=False)
+
+
 def _csv_rows(columns: Sequence[str]):
     names = ["archive", "member", *columns]
 
@@ -90,9 +98,7 @@ def _csv_rows(columns: Sequence[str]):
         for batch in batches:
             for uri, member in zip(batch["archive"], batch["member"]):
                 with _open_archive(uri) as zf, _open_member(zf, member) as raw:
-                    # RFC 4180 records, multi-line values; an unquoted empty
-                    # field reads as None and a quoted empty field as ''.
-                    records = csv.reader(_text(raw), quoting=csv.QUOTE_NOTNULL, strict=False)
+                    records = _records(raw)
                     header = next(records, None)
                     if header is None:
                         continue
@@ -117,18 +123,17 @@ def _selected(members: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     cond = F.lit(False)
     for s in suffixes:
         cond = cond | lowered.endswith(s.lower())
-    # Spread members over tasks: one big archive no longer means one task.
-    return members.where(cond).repartition(F.col("archive"), F.col("member"))
+    return spread(members.where(cond))
 
 
 def read_zip_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per CSV record of every ``.csv`` member (any case) of every
     archive under ``path``: ``archive`` path, ``member`` name as stored, then
-    ``columns`` as text.  Without ``columns`` the header of the first CSV
-    member found is used."""
+    ``columns`` as text.  Without ``columns`` every member's header is read,
+    and the rows have all their columns; a member that lacks one has NULL there."""
     members = _selected(zip_members(spark, path), [".csv"])
     if columns is None:
-        columns = _first_header(members)
+        columns = _all_headers(members)
     schema = T.StructType(
         [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in columns]
@@ -136,13 +141,19 @@ def read_zip_csv(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return members.mapInPandas(_csv_rows(list(columns)), schema)
 
 
-def _first_header(members: DataFrame) -> list[str]:
-    first = members.select("archive", "member").limit(1).collect()
-    if not first:
-        return []
-    with _open_archive(first[0]["archive"]) as zf, _open_member(zf, first[0]["member"]) as raw:
-        header = next(csv.reader(_text(raw)), None)
-    return list(header or [])
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for uri, member in zip(batch["archive"], batch["member"]):
+            with _open_archive(uri) as zf, _open_member(zf, member) as raw:
+                rows.extend((name, place) for place, name in enumerate(next(_records(raw), None) or []))
+        yield pd.DataFrame(rows, columns=["name", "place"])
+
+
+def _all_headers(members: DataFrame) -> list[str]:
+    """The distinct column names of all members, in the order of their places."""
+    names = members.mapInPandas(_headers, "name string, place int").where("name is not null").groupBy("name")
+    return [r["name"] for r in names.agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -26,6 +26,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Files are read by position, so one whose header differs must fail the read.
+    "enforceSchema": "false",
 }
 
 JSON_READ_OPTIONS = {

@@ -56,6 +56,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: File ids that a semi-join sends to every task, 8 bytes each.
+BROADCAST_FILES = 1_000_000
+
+
 def spec_files(spark: SparkSession, root: str, spec_id: int) -> DataFrame:
     """``file_id`` of every landing file that belongs to ``spec_id``."""
     return (
@@ -68,20 +72,20 @@ def spec_files(spark: SparkSession, root: str, spec_id: int) -> DataFrame:
 def spec_rows(spark: SparkSession, root: str, spec_id: int) -> DataFrame:
     """Landed CSV records of one spec's files, repeats included.
 
-    A left-semi join on ``file_id`` keeps ``subject_rows`` unchanged in shape;
-    the file list of one spec is small, so adaptive execution turns the join
-    into a broadcast at run time when its measured size allows it.
+    The spec's file list is counted first, which reads only ``landing_files``;
+    up to ``BROADCAST_FILES`` files it is sent to every task, so the large row
+    table is filtered where it is read.  Beyond that both sides are exchanged.
     """
-    rows = read_table(spark, root, "subject_rows")
-    return rows.join(spec_files(spark, root, spec_id), "file_id", "left_semi")
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over every core when it has fewer partitions than
-    the cluster has cores, so CPU-heavy projections (key derivation, AES) use
-    them all.  Large inputs already have far more splits than cores and pass
-    through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows, files = read_table(spark, root, "subject_rows"), spec_files(spark, root, spec_id)
+    if files.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    return rows.join(files, "file_id", "left_semi")
+
+
+def spread(manifest: DataFrame, *keys: str) -> DataFrame:
+    """A manifest (one short row per file) dealt over tasks, by ``keys`` if
+    given.  The number of partitions is explicit because each row stands for
+    much work: adaptive execution sees only the few bytes of the manifest and
+    would merge them into one task."""
+    tasks = max(1, min(manifest.count(), 4 * manifest.sparkSession.sparkContext.defaultParallelism))
+    return manifest.repartition(tasks, *keys)
