@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenferry.llm.rows import id_and_bytes, named, read, slices
 
 SPACE = "▁"
-CACHED_RUNS = 700_000
+CACHED_RUNS = 450_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 

@@ -32,7 +32,7 @@ CHUNK = 1 << 16
 #: Bytes sorted together, and different stretches with one hash beyond which
 #: their windows are compared one by one, over all tasks.
 SORTED_BYTES = 1 << 17
-CROWDED = 1500
+CROWDED = 500
 #: A byte that no UTF-8 text contains.
 _GAP = b"\xff"
 

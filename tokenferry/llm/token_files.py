@@ -32,7 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK = 4096
 PAGE_IDS = 1 << 18
-CACHED_CHUNKS = 1_500_000
+CACHED_CHUNKS = 1_000_000
 
 #: Ids per word and bits per id, for selectors 1 to 14.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
