@@ -124,6 +124,7 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the contaminated ones."""
+    """``docs`` without the contaminated ones.  Rows without an id can't be told
+    apart: they all go if one of them is contaminated."""
     bad = decontaminate(docs, tests, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("__bad")).distinct()
     return docs.join(bad, named(id_col).eqNullSafe(F.col("__bad")), "left_anti")

@@ -212,6 +212,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ones."""
+    """``docs`` without the rejected ones.  Rows without an id can't be told
+    apart: they all go if one of them is rejected."""
     rejected = classify(docs, labels).where("not accepted").select(F.col("doc_id").alias("__bad")).distinct()
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__bad")), "left_anti")
