@@ -96,15 +96,18 @@ def test_shards_are_even(frame, odd_texts, no_texts):
 
 
 def test_classifier_on_labels_kept_aside(spark, frame, odd_texts, no_texts):
-    # Made-up junk: every word carries the same symbols; made-up slurs: one word out of three.
+    # Made-up junk: every word carries the same symbols, or is said over and over.
+    # Made-up slurs: one word out of three, or two forms of one stem, each form rare.
     def text(kind):
         words = sentence(60).split()
-        return " ".join(w + "%%" for w in words) if kind == 1 else " ".join([*words, CHANCE.choice(["zzslur", "yyslur", "xxslur"])] if kind == 2 else words)
+        forms = [f"zzstem{ending}" for ending in CHANCE.sample(VOCABULARY, 2)]
+        slurs = {2: [CHANCE.choice(["zzslur", "yyslur", "xxslur"])], 3: forms}
+        return " ".join({1: [w + "%%" for w in words], 4: [w for w in words[:6] for _ in range(9)]}.get(kind, words + slurs.get(kind, [])))
 
-    kinds = [CHANCE.choice([0, 0, 0, 1, 2]) for _ in range(900)]
+    kinds = [CHANCE.choice([0, 0, 0, 0, 1, 2, 3, 4]) for _ in range(1400)]
     docs = frame([text(k) for k in kinds])
-    labels = spark.createDataFrame([(i, k == 0) for i, k in enumerate(kinds[:600])], "doc_id long, good boolean")
-    unseen = cotraining.classify(docs, labels).where(F.col("doc_id") >= 600).collect()
+    labels = spark.createDataFrame([(i, k == 0) for i, k in enumerate(kinds[:1000])], "doc_id long, good boolean")
+    unseen = cotraining.classify(docs, labels).where(F.col("doc_id") >= 1000).collect()
     assert sum(r.accepted == (kinds[r.doc_id] == 0) for r in unseen) > 0.95 * len(unseen)
     assert cotraining.classify(odd_texts, labels).where("accepted").count() == odd_texts.count()
     assert cotraining.classify(no_texts, labels).count() == 0

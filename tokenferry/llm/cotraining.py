@@ -13,8 +13,10 @@ drawn by a hash of their ids; every document is scored.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ ACCEPT = 0.5
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 _SYMBOLS = bytes(32 if b > 127 or chr(b).isalnum() else b for b in range(256))
 
+#: Bytes of a word's beginning that may be its stem.
+STEMS = (5, 6, 7)
 #: Features are known by their hash, below this.
 HASHES = 1 << 20
 Features = np.ndarray
@@ -46,8 +50,14 @@ def hashed(features: Iterable[bytes]) -> Features:
 
 
 def content_features(text: bytes) -> Features:
-    """Distinct words and runs of symbols."""
-    return hashed({*text.translate(_WORDS).split(), *text.translate(_SYMBOLS).split()})
+    """Distinct words and runs of symbols, beginnings that several of the words
+    share, and how much of the text says the word before it again.  A shared
+    beginning finds words of one stem whose single forms are too rare to learn."""
+    words, said = set(text.translate(_WORDS).split()), text.split()
+    shared = Counter(w[:n] for w in words for n in STEMS if len(w) > n)
+    stems = {b"%b*%d" % (stem, many) for stem, n in shared.items() if n > 1 for many in (2, 3) if n >= many}
+    again = 4 * sum(map(eq, said, said[1:])) // (len(said) + 1)
+    return hashed(words | stems | {b"again *%d" % i for i in range(1, again + 1)} | set(text.translate(_SYMBOLS).split()))
 
 
 def page_features(text: bytes, lang: str | None, source: str | None) -> Features:
@@ -84,20 +94,22 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(rows: list[Features], good: np.ndarray, steps: int = 150) -> View:
+def fit(rows: list[Features], good: np.ndarray, flaws: bool = False, steps: int = 150) -> View:
     """Logistic regression over the features that tell good from bad, by
-    gradient steps scaled per feature (Adam)."""
+    gradient steps scaled per feature (Adam).  With ``flaws`` only signs of bad
+    documents count, so that much harmless text can't outweigh a few bad words."""
     column, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(f) for f in rows])
     seen, bad = np.bincount(column, minlength=HASHES), np.bincount(column, 1 - good[row], HASHES)
     share = 1 - good.mean()
-    telling = np.abs(bad - seen * share) >= BEYOND_CHANCE * np.sqrt(seen * share * (1 - share) + 1)
+    excess = bad - seen * share
+    telling = (excess if flaws else np.abs(excess)) >= BEYOND_CHANCE * np.sqrt(seen * share * (1 - share) + 1)
     at = np.flatnonzero(telling)
     kept = telling[column]
     row, column = row[kept], np.searchsorted(at, column[kept])
     w, m, v = np.zeros(len(at) + 1), np.zeros(len(at) + 1), np.zeros(len(at) + 1)
     for step in range(1, steps + 1):
         miss = sigmoid(np.bincount(row, w[column], len(rows)) + w[-1]) - good
-        slope = np.append(np.bincount(column, miss[row], len(at)), miss.sum()) + 0.5 * np.append(w[:-1], 0)
+        slope = np.append(np.bincount(column, miss[row], len(at)), miss.sum()) + 0.1 * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
     weights = np.zeros(HASHES, np.float32)
@@ -128,7 +140,7 @@ def co_train(labelled: list[tuple[Features, Features]], good: np.ndarray, pool:
         views = []
         for k in (0, 1):
             rows = [labelled[i][k] for i in learn] + [pool[i][k] for i in taught[k]]
-            view = fit(rows, np.concatenate([good[learn], np.array(list(taught[k].values()))]))
+            view = fit(rows, np.concatenate([good[learn], np.array(list(taught[k].values()))]), flaws=k == 0)
             views.append(calibrated(view, [labelled[i][k] for i in test], good[test]))
         for k in (0, 1) if turn < rounds else ():
             for i, p in enumerate(sigmoid(np.array([views[k].logit(d[k]) for d in pool]))):
@@ -158,12 +170,12 @@ def train_on(docs: DataFrame, labels: DataFrame) -> tuple[View, View, float] | N
         for part in slices(batches):
             ids, texts, langs, sources, good = (c.to_pylist() for c in part.columns)
             pages = [page_features(*x) for x in zip(texts, langs, sources, strict=True)]
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(content_features, texts), kind), pa.array(pages, kind), pa.array(good, pa.bool_())], ["doc_id", "content", "page", "good"])
+            content = [content_features(t).tobytes() for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(content, pa.binary()), pa.array([p.tobytes() for p in pages], pa.binary()), pa.array(good, pa.bool_())], ["doc_id", "content", "page", "good"])
 
     # At most LABELLED + POOL ids, so they fit every task.
-    found = docs.join(F.broadcast(wanted), "doc_id").mapInArrow(features, "doc_id long, content array<int>, page array<int>, good boolean")
-    rows = [(r.doc_id, r.good, (np.array(r.content, np.int32), np.array(r.page, np.int32))) for r in found.toLocalIterator()]
+    found = docs.join(F.broadcast(wanted), "doc_id").mapInArrow(features, "doc_id long, content binary, page binary, good boolean")
+    rows = [(r.doc_id, r.good, (np.frombuffer(r.content, np.int32), np.frombuffer(r.page, np.int32))) for r in found.toLocalIterator()]
     rows.sort(key=lambda r: r[0])
     pairs = {known: [views for _, good, views in rows if (good is not None) == known] for known in (True, False)}
     good = np.array([g for _, g, _ in rows if g is not None], np.float64)
