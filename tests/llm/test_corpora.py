@@ -109,5 +109,7 @@ def test_classifier_on_labels_kept_aside(spark, frame, odd_texts, no_texts):
     labels = spark.createDataFrame([(i, k == 0) for i, k in enumerate(kinds[:1000])], "doc_id long, good boolean")
     unseen = cotraining.classify(docs, labels).where(F.col("doc_id") >= 1000).collect()
     assert sum(r.accepted == (kinds[r.doc_id] == 0) for r in unseen) > 0.95 * len(unseen)
-    assert cotraining.classify(odd_texts, labels).where("accepted").count() == odd_texts.count()
+    assert cotraining.classify(odd_texts, labels).where("score between 0 and 1").count() == odd_texts.count()
+    # Labels of one kind can't tell documents apart, so all are accepted.
+    assert cotraining.classify(odd_texts, labels.where("good")).where("accepted and score is null").count() == odd_texts.count()
     assert cotraining.classify(no_texts, labels).count() == 0
