@@ -30,7 +30,8 @@ from ..sinks.ftp import FolderEndpoint, FtpEndpoint, deliver_and_clean
 from ..sinks.kafka import FolderTopic, KafkaTopic
 from ..sinks.tables import FolderTable, JdbcTable
 from ..sources.archives import read_zip_lines
-from ..sources.files import read_auto, read_csv
+from ..sources.files import read_csv
+from ..sources.records import PLACE, read_records, with_positions
 from ..tables import read_table, spec_rows
 from .spec import JobSpec, SpecError, load_spec, require_valid, spec_from_mapping
 
@@ -84,7 +85,8 @@ class RunReport:
 
 # Bookkeeping columns of landed rows: they identify a row for the quarantine
 # side table and are never delivered.
-ROW_IDENTITY = ("file_id", "line_no", "landed_at")
+ROW_IDENTITY = ("file_id", "line_no", *PLACE)
+NEVER_DELIVERED = (*ROW_IDENTITY, "landed_at")
 
 
 @dataclass
@@ -103,8 +105,10 @@ class Staged:
 
     @property
     def quarantined(self) -> DataFrame:
-        ids = [c for c in ("file_id", "line_no") if c in self.rows.columns]
-        bad = self.rows.where(F.size(QUARANTINE) > 0).select(*ids, F.explode(QUARANTINE).alias("q"))
+        bad = self.rows.where(F.size(QUARANTINE) > 0).select(*row_identity(self.rows), F.explode(QUARANTINE).alias("q"))
+        if PLACE[0] in bad.columns:
+            bad = with_positions(bad, self.rows)
+        ids = [c for c in bad.columns if c != "q"]
         return bad.select(*ids, "q.target_column", "q.null_column", F.lit(self.run_id).alias("run_id"))
 
     def counts(self) -> tuple[int, int]:
@@ -115,14 +119,18 @@ class Staged:
         return int(row["ok"]), int(row["bad"])
 
 
+def row_identity(rows: DataFrame) -> list[str]:
+    return [c for c in ROW_IDENTITY if c in rows.columns]
+
+
 def data_columns(rows: DataFrame) -> tuple[str, ...]:
-    return tuple(c for c in rows.columns if c not in ROW_IDENTITY)
+    return tuple(c for c in rows.columns if c not in NEVER_DELIVERED)
 
 
 def encrypt_for_delivery(rows: DataFrame, spec: JobSpec, mode: str = COMPAT) -> DataFrame:
     """Flag rows a rule cannot encrypt and encrypt every rule's target in rule
     order.  Quarantined rows hold no clear value of any target column."""
-    keep = [c for c in ("file_id", "line_no") if c in rows.columns] + list(data_columns(rows))
+    keep = row_identity(rows) + list(data_columns(rows))
     flagged = rows.select(*[F.col(f"`{c}`") for c in keep])
     flagged = flagged.withColumn(QUARANTINE, unencryptable(spec.policy))
     return encrypt_columns(flagged, spec.policy, spec.secret, mode)
@@ -277,7 +285,7 @@ def provision_job_file(
     """Run a job file's mapping end to end: read ``storage.nameFile`` with the
     reader its extension names, then :func:`run_spec`."""
     spec = spec_from_mapping(job)
-    rows = read_auto(spark, spec.input_name)
+    rows = read_records(spark, spec.input_name)
     return run_spec(spark, spec, rows, dest or live_destinations(job, storage_root), run_id, None, mode)
 
 

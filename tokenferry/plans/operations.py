@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, last_extension
+from ..functions.times import micros_between
 from ..operators.policy import encrypt_columns, encryptable
 from ..plans.spec import load_spec
 from ..session import run_millis
@@ -26,16 +27,12 @@ def _is_success() -> Column:
     return _status() == F.lit("SUCCESS")
 
 
-def _micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
-
-
 # ---------------------------------------------------------------- run history
 
 
 def run_history_summary(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "run_log")
-    micros = _micros_between(F.col("started_at"), F.col("ended_at"))
+    micros = micros_between(F.col("started_at"), F.col("ended_at"))
     return runs.groupBy("spec_id").agg(
         F.count("*").alias("runs"),
         F.count_if(_status() == "SUCCESS").alias("succeeded"),
@@ -225,7 +222,7 @@ def late_landing_files(spark: SparkSession, root: str) -> DataFrame:
         "spec_id",
         "modified_at",
         "watermark",
-        _micros_between(F.col("modified_at"), F.col("watermark")).alias("lag_us"),
+        micros_between(F.col("modified_at"), F.col("watermark")).alias("lag_us"),
     )
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import micros_between
 from ..sources.kafka import decode_records
 from ..tables import read_table
 
@@ -191,7 +192,7 @@ def running_high_timestamp(df: DataFrame, block: int = OFFSET_BLOCK) -> DataFram
 
 def late_messages(spark: SparkSession, root: str, block: int = OFFSET_BLOCK) -> DataFrame:
     withhigh = running_high_timestamp(_records(spark, root).select("topic", "partition", "offset", "timestamp"), block)
-    lateness = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("high_ts"))
+    lateness = micros_between(F.col("timestamp"), F.col("high_ts"))
     return withhigh.select(
         "topic", "partition", "offset", "timestamp", "high_ts", lateness.alias("lateness_us")
     ).where(F.col("lateness_us") > LATE_AFTER_US)

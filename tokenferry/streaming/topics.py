@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.times import as_instant, without_zone
 from ..sinks.tables import FolderTable
 
 
@@ -86,16 +87,15 @@ def volume_stream(
     is then dropped.  Windows still open when the input stops are emitted
     once later events (or an end-of-input marker beyond the lateness) arrive.
     """
-    ts = F.col("timestamp").cast("timestamp")
     counts = (
-        records.withColumn("event_time", ts)
+        records.withColumn("event_time", as_instant(F.col("timestamp")))
         .withWatermark("event_time", lateness)
         .groupBy("topic", F.window("event_time", window).alias("w"), F.col("key").cast("string").alias("key"))
         .agg(F.count("*").alias("messages"), F.sum(F.octet_length("value")).alias("bytes"))
         .select(
             "topic",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            without_zone(F.col("w.start")).alias("window_start"),
+            without_zone(F.col("w.end")).alias("window_end"),
             "key",
             "messages",
             "bytes",
