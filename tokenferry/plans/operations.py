@@ -161,20 +161,19 @@ WHERE upper(trim(r.status)) = 'SUCCESS' AND r.file_id IS NOT NULL
 """
 
 
-def _file_runs(spark: SparkSession, root: str) -> DataFrame:
+def _file_runs(runs: DataFrame) -> DataFrame:
     """Per landing file with runs: attempts, latest run and success flags."""
-    runs = read_table(spark, root, "run_log").where(F.col("file_id").isNotNull())
     latest = F.max_by(F.struct("run_id", _status().alias("status")), F.struct("started_at", "run_id"))
-    return runs.groupBy("file_id").agg(
+    return runs.where(F.col("file_id").isNotNull()).groupBy("file_id").agg(
         F.count("*").cast("int").alias("attempts"),
         latest.alias("latest"),
         F.max(_is_success()).alias("ever_succeeded"),
     )
 
 
-def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    files = read_table(spark, root, "landing_files").select("file_id", "spec_id")
-    joined = files.join(_file_runs(spark, root), "file_id", "left")
+def pending_files(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Files whose latest run did not succeed, or that no run took yet."""
+    joined = files.join(_file_runs(runs), "file_id", "left")
     pending = F.col("latest").isNull() | (F.col("latest.status") != F.lit("SUCCESS"))
     return joined.where(pending).select(
         "file_id",
@@ -186,6 +185,10 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    return pending_files(read_table(spark, root, "landing_files").select("file_id", "spec_id"), read_table(spark, root, "run_log"))
+
+
 RESUME_AFTER_STOP_SQL = """
 WITH r AS (
   SELECT file_id, count(*) AS attempts,
