@@ -95,6 +95,30 @@ def test_shards_are_even(frame, odd_texts, no_texts):
     assert sharding.assign_shards(no_texts).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_stay_apart(spark, odd_texts):
+    # Made-up texts; the last one of each id is junk, holds a test passage and ends like the one before.
+    passage, tail = sentence(30), sentence(60)
+    made = [(i, t) for i in (None, 9) for t in (sentence(50), sentence(50) + tail, passage + " %% %% " + sentence(20) + tail)]
+    docs = odd_texts.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string"))
+    before = Counter((r.doc_id, r.text) for r in docs.collect())
+    junk = {made[2], made[5]}
+
+    def left(found):
+        return Counter((r.doc_id, r.text) for r in found.collect())
+
+    clean = Counter({row: n for row, n in before.items() if row not in junk})
+    assert left(contamination.clean_documents(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))) == clean
+    learnt = [(i, sentence(50) + " %%" * (i % 2)) for i in range(100, 400)]
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i, _ in learnt], "doc_id long, good boolean")
+    judged = left(cotraining.accepted_documents(docs.union(spark.createDataFrame(learnt, docs.schema)), labels))
+    assert all(judged[row] == (row not in junk) for row in made)
+    # Of the odd rows, those without words are copies of each other, as are the two of id 4.
+    assert left(simhash.keep_one_each(docs)) == Counter({row: 1 for row in before if row[0] not in (2, 3)})
+    cut = left(repeats.without_repeats(docs))
+    assert cut.total() == before.total() and cut[made[0]] == cut[made[3]] == 1
+    assert not any(tail in (text or "") for _, text in cut)
+
+
 def test_classifier_on_labels_kept_aside(spark, frame, odd_texts, no_texts):
     # Made-up junk: every word carries the same symbols, or is said over and over.
     # Made-up slurs: one word out of three, or two forms of one stem, each form rare.

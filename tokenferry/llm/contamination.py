@@ -81,13 +81,8 @@ def phrase_starts(texts: DataFrame, windows: DataFrame) -> DataFrame:
     return met.join(sent_if_small(needed), "window").where("met >= needed").select("key", "start", "window")
 
 
-def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Per document ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurring
-    window), ``items`` (the tests these windows come from) and ``contaminated``.
-
-    Null and empty texts have no words and no hits; null and empty tests match
-    nothing.  Repeated rows each get their own result, as do rows with null ids.
-    """
+def _judged(docs: DataFrame, tests: DataFrame, id_col: str, text_col: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """What ``decontaminate`` returns, with the ``key`` of each row."""
     windows = staged(test_windows(tests, text_col="text", window_words=window_words), "test-windows")
     keyed = docs.select(named(id_col).cast("long").alias("doc_id"), F.coalesce(named(text_col).cast("string"), F.lit("")).alias("text"))
     texts = keyed.select("doc_id", row_key().alias("key"), "text")
@@ -110,10 +105,20 @@ def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda s: s["items"]))))
     hits = checked.select("key", covered.cast("long").alias("n_hit"), items.alias("items"))
     found = texts.select("doc_id", "key", word_count(search_words(F.col("text"))).cast("long").alias("n_words")).join(hits, "key", "left")
-    found = found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    found = found.select("key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * SHARE >= F.col("n_words")))
 
 
+def decontaminate(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Per document ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurring
+    window), ``items`` (the tests these windows come from) and ``contaminated``.
+
+    Null and empty texts have no words and no hits; null and empty tests match
+    nothing.  Repeated rows each get their own result, as do rows with null ids.
+    """
+    return _judged(docs, tests, id_col, text_col, window_words).drop("key")
+
+
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in all documents."""
     found = decontaminate(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
@@ -124,7 +129,7 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the contaminated ones.  Rows without an id can't be told
-    apart: they all go if one of them is contaminated."""
-    bad = decontaminate(docs, tests, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, named(id_col).eqNullSafe(F.col("__bad")), "left_anti")
+    """``docs`` without the contaminated ones; texts that share an id, or have
+    none, are judged each."""
+    bad = _judged(docs, tests, id_col, text_col).where("contaminated").select(F.col("key").alias("__bad")).distinct()
+    return docs.join(bad, row_key(id_col, text_col) == F.col("__bad"), "left_anti")

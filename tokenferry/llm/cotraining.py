@@ -20,7 +20,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenferry.llm.rows import named, read, slices
@@ -150,11 +150,15 @@ def co_train(labelled: list[tuple[Features, Features]], good: np.ndarray, pool:
     return views[0], views[1], float(np.log(share / (1 - share)))
 
 
-def _columns(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The columns both views read; metadata columns a table lacks are null."""
+def _inputs(docs: DataFrame, text_col: str = "text") -> dict[str, Column]:
+    """What both views read; metadata columns a table lacks are null."""
     lang, source = (named(c).cast("string") if c in docs.columns else F.lit(None).cast("string") for c in ("lang", "source"))
-    text = F.coalesce(named(text_col).cast("binary"), F.lit(b""))
-    return docs.select(named(id_col).cast("long").alias("doc_id"), text.alias("text"), lang.alias("lang"), source.alias("source"))
+    return {"text": F.coalesce(named(text_col).cast("binary"), F.lit(b"")), "lang": lang, "source": source}
+
+
+def _columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id and what both views read."""
+    return docs.select(named(id_col).cast("long").alias("doc_id"), *(c.alias(name) for name, c in _inputs(docs, text_col).items()))
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> tuple[View, View, float] | None:
@@ -182,6 +186,15 @@ def train_on(docs: DataFrame, labels: DataFrame) -> tuple[View, View, float] | N
     return co_train(pairs[True], good, pairs[False]) if 5 <= len(good) and 0 < good.mean() < 1 else None
 
 
+def log_odds(trained: tuple[View, View, float], columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of texts with their languages and sources, by either view and by both."""
+    content, page, prior = trained
+    texts, langs, sources = (c.to_pylist() for c in columns)
+    a = np.array([content.logit(content_features(t)) for t in texts])
+    b = np.array([page.logit(page_features(*x)) for x in zip(texts, langs, sources, strict=True)])
+    return a, b, a + b - prior
+
+
 SCORES = "doc_id long, content_score double, page_score double, score double, accepted boolean"
 
 
@@ -202,13 +215,9 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(trained)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, page, prior = shared.value
         for part in slices(batches):
-            ids, *columns = (c.to_pylist() for c in part.columns)
-            a = np.array([content.logit(content_features(t)) for t in columns[0]])
-            b = np.array([page.logit(page_features(*x)) for x in zip(*columns, strict=True)])
-            score = sigmoid(a + b - prior)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, (sigmoid(a), sigmoid(b), score, score >= ACCEPT))], [c.split()[0] for c in SCORES.split(", ")])
+            content, page, score = map(sigmoid, log_odds(shared.value, part.columns[1:]))
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, (content, page, score, score >= ACCEPT))], [c.split()[0] for c in SCORES.split(", ")])
 
     return rows.mapInArrow(run, SCORES)
 
@@ -224,7 +233,15 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ones.  Rows without an id can't be told
-    apart: they all go if one of them is rejected."""
-    rejected = classify(docs, labels).where("not accepted").select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__bad")), "left_anti")
+    """``docs`` without the rejected ones; each row is judged by itself, whatever
+    its id."""
+    trained = train_on(_columns(docs), labels)
+    if trained is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(trained)
+
+    def accepted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts, langs, sources], ["text", "lang", "source"])
+        return pa.array([ok for part in slices([rows]) for ok in sigmoid(log_odds(shared.value, part.columns)[2]) >= ACCEPT], pa.bool_())
+
+    return docs.where(F.arrow_udf(accepted, "boolean")(*_inputs(docs).values()))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenferry.llm.rows import id_and_bytes, named, read, row_key, sent_if_small, slices, staged
+from tokenferry.llm.rows import id_and_bytes, read, row_key, sent_if_small, slices, staged
 from tokenferry.llm.suffix_sort import suffix_order
 
 WINDOW = 200
@@ -179,6 +179,22 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     return spans.groupBy("id", "t").agg(F.collect_set("span").alias("spans"))
 
 
+def merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """The byte spans that repeated windows cover, from spans of their starts."""
+    found: list[dict[str, int]] = []
+    for s in sorted(spans, key=lambda s: s["a"]):
+        if found and s["a"] <= found[-1]["b"]:
+            found[-1]["b"] = max(found[-1]["b"], s["b"] + WINDOW - 1)
+        else:
+            found.append({"a": s["a"], "b": s["b"] + WINDOW - 1})
+    return found
+
+
+def without(text: bytes, removed: list[dict[str, int]]) -> bytes:
+    edges = [0, *(x for s in removed for x in (s["a"], s["b"])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 KEPT = "doc_id long, n_bytes long, removed array<struct<a:long,b:long>>, kept binary"
 
 
@@ -197,16 +213,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for part in slices(batches):
             sizes, removed, kept = [], [], []
             for text, found in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True):
-                merged: list[dict[str, int]] = []
-                for s in sorted(found or (), key=lambda s: s["a"]):
-                    if merged and s["a"] <= merged[-1]["b"]:
-                        merged[-1]["b"] = max(merged[-1]["b"], s["b"] + WINDOW - 1)
-                    else:
-                        merged.append({"a": s["a"], "b": s["b"] + WINDOW - 1})
-                edges = [0, *(x for s in merged for x in (s["a"], s["b"])), len(text)]
                 sizes.append(len(text))
-                removed.append(merged)
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                removed.append(merged(found or []))
+                kept.append(without(text, removed[-1]))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
     return keyed.join(spans, ["id", "t"], "left").select("doc_id", "text", "spans").mapInArrow(run, KEPT)
@@ -221,10 +230,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([without(t.as_py(), merged(s.as_py())) if s.is_valid else t.as_py() for t, s in zip(texts, spans, strict=True)], pa.binary())
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` (ids are unique) with the repeats cut from their texts; what a
-    cut leaves of a split character goes too, as do replacement characters."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = remove_repeats(docs).select(F.col("doc_id").alias("__id"), text.alias("__kept"))
-    joined = docs.join(kept, named("doc_id").eqNullSafe(F.col("__id")), "left").withColumns({"text": F.col("__kept")})
+    """``docs`` with the repeats cut from their texts, each row once whatever its
+    id; what a cut leaves of a split character goes too, as do replacement
+    characters."""
+    keyed = id_and_bytes(docs).select(row_key().alias("key"), "text").select("key.*", "text")
+    spans = repeated_spans(keyed).select(F.struct("id", "t").alias("__key"), F.col("spans").alias("__spans"))
+    kept = F.arrow_udf(_cut, "binary")(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.col("__spans"))
+    text = F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
+    joined = docs.join(spans, row_key() == F.col("__key"), "left").withColumn("text", text)
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

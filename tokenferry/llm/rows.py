@@ -55,5 +55,7 @@ def sent_if_small(df: DataFrame) -> DataFrame:
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """One key for each pair of id and text, null ids included; copies of a row share it."""
-    return F.struct(F.coalesce(named(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(named(text_col)).alias("t"))
+    """One key for each pair of id and text, null ids included; copies of a row
+    share it, and a null text counts as an empty one."""
+    text = F.coalesce(named(text_col).cast("binary"), F.lit(b""))
+    return F.struct(F.coalesce(named(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("t"))

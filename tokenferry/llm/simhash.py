@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenferry.llm.components import components
-from tokenferry.llm.rows import id_and_bytes, named, read, slices, staged
+from tokenferry.llm.rows import id_and_bytes, read, row_key, slices, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -49,15 +49,18 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > n).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fp long`` for each row; a text without words has 0."""
+def fingerprints(rows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``rows`` with ``fp long`` in place of their last column, the bytes of a
+    text; a text without words has 0."""
+    *others, _ = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [fingerprint(t, shingle_words) for t in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.int64())], ["doc_id", "fp"])
+            *same, texts = part.columns
+            found = [fingerprint(t, shingle_words) for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(found, pa.int64())], [*others, "fp"])
 
-    return id_and_bytes(docs, id_col, text_col).mapInArrow(run, "doc_id long, fp long")
+    return rows.mapInArrow(run, rows.select(*others, F.lit(0).cast("long").alias("fp")).schema)
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col:
     Repeated rows are copies of each other.  Rows with a null id take part; the
     component's id is null only if all its ids are.
     """
-    prints = staged(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    prints = staged(fingerprints(id_and_bytes(docs, id_col, text_col), shingle_words), "fingerprints")
     joined = components(links(prints)).select(F.col("node").alias("fp"), "component")
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).join(joined, "fp", "left")
     groups = groups.withColumn("component", F.coalesce("component", "fp"))
@@ -95,11 +98,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col:
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate group, one row of
-    it; rows without an id can't be told apart and are kept as one per table."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, named(id_col).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id_col])
+    """``docs`` with one row of each near-duplicate group: one with the smallest
+    id, or without an id if the group has none.  Different texts that share an
+    id, or have none, belong to their own groups."""
+    rows = id_and_bytes(docs, id_col, text_col)
+    prints = staged(fingerprints(rows.select("doc_id", row_key().alias("key"), "text").select(F.isnull("doc_id").alias("unnamed"), "key.*", "text")), "fingerprints")
+    joined = components(links(prints)).select(F.col("node").alias("fp"), "component")
+    firsts = prints.groupBy("fp").agg(F.min(F.struct("unnamed", "id", "t")).alias("first")).join(joined, "fp", "left")
+    first = firsts.groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
+    kept = first.select(F.struct("first.id", "first.t").alias("__kept"))
+    marked = docs.withColumn("__key", row_key(id_col, text_col))
+    return marked.join(kept, F.col("__key") == F.col("__kept"), "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
