@@ -71,6 +71,47 @@ def test_license_rules():
     assert scan(b"licensed under the permit licenser")[5] == ""
 
 
+def test_every_name_of_a_license_is_known():
+    # Made-up notices, by label: SPDX identifiers, then other names.
+    identifiers = {
+        "0bsd": "0BSD", "afl-3": "AFL-3.0", "agpl-3": "AGPL-3.0-or-later", "apache-1.1": "Apache-1.1", "apache-2": "Apache-2.0", "artistic-2": "Artistic-2.0",
+        "blueoak-1": "BlueOak-1.0.0", "bsd-2-clause": "BSD-2-Clause", "bsd-3-clause": "BSD-3-Clause", "bsd-4-clause": "BSD-4-Clause", "bsl-1": "BSL-1.0",
+        "busl-1.1": "BUSL-1.1", "cc-by": "CC-BY-4.0", "cc-by-nc-nd": "CC-BY-NC-ND-4.0", "cc-by-nc-sa": "CC-BY-NC-SA-2.5", "cc-by-nc": "CC-BY-NC-4.0",
+        "cc-by-nd": "CC-BY-ND-3.0", "cc-by-sa": "CC-BY-SA-4.0", "cc0-1": "CC0-1.0", "cddl-1": "CDDL-1.1", "cecill-2": "CECILL-2.1", "ecl-2": "ECL-2.0",
+        "epl-1": "EPL-1.0", "epl-2": "EPL-2.0", "eupl-1.2": "EUPL-1.2", "gfdl-1.3": "GFDL-1.3-only", "gpl-2": "GPL-2.0+", "gpl-3": "GPL-3.0-only", "isc": "ISC",
+        "lgpl-2.1": "LGPL-2.1", "lgpl-3": "LGPL-3.0-only", "mit": "MIT", "mpl-1.1": "MPL-1.1", "mpl-2": "MPL-2.0", "ms-pl": "MS-PL", "odbl-1": "ODbL-1.0",
+        "ofl-1.1": "OFL-1.1", "osl-3": "OSL-3.0", "postgresql": "PostgreSQL", "python-2": "Python-2.0", "unlicense": "Unlicense", "upl-1": "UPL-1.0",
+        "wtfpl": "WTFPL", "zlib": "Zlib", "zpl-2.1": "ZPL-2.1",
+    }
+    assert set(identifiers) == {label for label, _, _ in licenses.LICENSES}
+    names = [
+        ("0bsd", "BSD Zero Clause"), ("0bsd", "Zero-Clause BSD"), ("afl-3", "Academic Free License v3.0"), ("agpl-3", "GNU Affero General Public License v3"),
+        ("agpl-3", "GNU AGPLv3"), ("apache-1.1", "Apache Software License 1.1"), ("apache-1.1", "ASL 1.1"), ("apache-2", "ASL 2.0"), ("apache-2", "Apache License, Version 2.0"),
+        ("artistic-2", "Artistic License 2.0"), ("blueoak-1", "Blue Oak Model License 1.0.0"), ("cc-by", "Creative Commons BY 4.0"),
+        *(("bsd-2-clause", name) for name in ("simplified BSD", "2-clause BSD", "two-clause BSD", "BSD two-clause")),
+        *(("bsd-3-clause", name) for name in ("new BSD", "revised BSD", "modified BSD", "3-clause BSD", "three-clause BSD", "BSD three-clause")),
+        *(("bsd-4-clause", name) for name in ("original BSD", "4-clause BSD", "four-clause BSD", "BSD four-clause")),
+        ("bsl-1", "Boost Software License, Version 1.0"), ("busl-1.1", "Business Source License 1.1"), ("busl-1.1", "BSL 1.1"),
+        ("cc-by", "Creative Commons Attribution 4.0 International"), ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0"),
+        ("cc-by-nc", "Creative Commons Attribution-Non-Commercial 3.0"), ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+        ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"), ("cc-by-nd", "Creative Commons Attribution-NoDerivs 3.0"),
+        ("cc-by-sa", "Creative Commons Attribution-ShareAlike 3.0 Unported"), ("cc-by-sa", "Creative Commons BY-SA 4.0"), ("cc0-1", "Creative Commons Zero v1.0 Universal"),
+        ("cddl-1", "Common Development and Distribution License (CDDL) v1.0"), ("cecill-2", "CeCILL Free Software License 2.1"), ("ecl-2", "Educational Community License 2.0"),
+        ("epl-1", "Eclipse Public License 1.0"), ("epl-2", "Eclipse Public License v. 2.0"), ("eupl-1.2", "European Union Public Licence 1.2"),
+        ("gfdl-1.3", "GNU Free Documentation License, Version 1.3"), ("gfdl-1.3", "GNU FDL 1.2"), ("gpl-2", "GPLv2"), ("gpl-3", "GPL v3"), ("gpl-3", "GNU GPL, version 3"),
+        ("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"), ("lgpl-2.1", "GNU LGPL v2.1"),
+        ("lgpl-3", "GNU Lesser General Public License v3"), ("mit", "Expat"), ("mpl-1.1", "Mozilla Public License 1.1"), ("mpl-2", "Mozilla Public License, v. 2.0"),
+        ("ms-pl", "Microsoft Public License"), ("odbl-1", "ODbL"), ("odbl-1", "Open Data Commons Open Database License v1.0"), ("ofl-1.1", "SIL Open Font License, Version 1.1"),
+        ("ofl-1.1", "SIL OFL 1.1"), ("osl-3", "Open Software License 3.0"), ("python-2", "PSF License Version 2"), ("python-2", "Python Software Foundation License 2"),
+        ("upl-1", "Universal Permissive License v1.0"), ("wtfpl", "Do What The Fuck You Want To Public License"), ("zlib", "zlib/libpng"), ("zpl-2.1", "Zope Public License 2.1"),
+    ]
+    notices = [(label, f"SPDX-License-Identifier: {name}") for label, name in identifiers.items()]
+    notices += [(label, f"It is licensed under the {name}.") for label, name in [*identifiers.items(), *names]]
+    for label, notice in notices:
+        _, _, _, _, base, labels, _ = licenses.scan(notice.encode())
+        assert label in labels.split(",") and set(labels.split(",")) <= {label, *base.split(",")}, (notice, labels)
+
+
 def test_license_scan_of_odd_rows(odd_texts, no_texts):
     assert {r.labels for r in licenses.scan_documents(odd_texts).collect()} == {""}
     assert licenses.scan_documents(no_texts).count() == 0

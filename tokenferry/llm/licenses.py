@@ -1,8 +1,8 @@
 """License scans with ordered signature rules.
 
 Texts are reduced to lower-case words with one space between them, so a rule is
-a plain regular expression over that line.  A rule runs only if its keyword
-occurs.  Where detections overlap, one that lies inside another of the same or
+a plain regular expression over that line.  A rule runs only if one of its
+keywords occurs.  Where detections overlap, one that lies inside another of the same or
 a better priority is dropped; the counted base phrases always stand.
 """
 
@@ -19,53 +19,67 @@ from tokenferry.llm.rows import id_and_bytes, read, slices
 
 BASE_PHRASES = {b"under the mit license": "mit", b"apache license version 2": "apache-2", b"cc by nc": "cc-by-nc"}
 
-#: Label, keyword that gates its rules, and how the license is named.
+def versioned(names: bytes, version: bytes, short: bytes = b"") -> bytes:
+    """Pattern of a license's long or short name with a version.  The short name
+    may also follow the long one, as may who published the license."""
+    published = rb"(?: as published by the free software foundation)?(?: either)?"
+    also = rb"(?: %b)?" % short if short else b""
+    either = rb"(?:%b|%b)" % (names, short) if short else rb"(?:%b)" % names
+    return rb"%b(?: licen[cs]e)?%b%b(?: version| v)? ?v?%b(?: only| or later)?" % (either, also, published, version)
+
+
+def creative_commons(long: bytes, short: bytes) -> bytes:
+    return rb"(?:creative commons |cc )(?:%b|%b)(?: [1-4] [05])?(?: international| unported| generic)?" % (long, short)
+
+
+#: Label, keywords of which every way to name the license holds one, and how it
+#: is named: by its SPDX identifier, its long name and usual short forms.
 LICENSES = [
-    ("0bsd", b"0bsd", b"0bsd|bsd zero clause"),
-    ("afl-3", b"academic", b"academic free(?: license)?(?: version)? v?3(?: 0)?"),
-    ("agpl-3", b"affero", b"(?:gnu )?affero general public(?: license)?(?: version)? v?3(?: 0)?"),
-    ("apache-1.1", b"apache", b"apache(?: software)?(?: license)?(?: version)? v?1 1"),
-    ("apache-2", b"apache", b"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
-    ("artistic-2", b"artistic", b"artistic(?: license)?(?: version)? v?2(?: 0)?"),
-    ("blueoak-1", b"blue oak", b"blue oak model(?: license)?(?: 1 0 0)?"),
-    ("bsd-2-clause", b"bsd", b"(?:simplified|2 clause|two clause) bsd|bsd 2 clause"),
-    ("bsd-3-clause", b"bsd", b"(?:new|revised|modified|3 clause|three clause) bsd|bsd 3 clause"),
-    ("bsd-4-clause", b"bsd", b"(?:original|4 clause|four clause) bsd|bsd 4 clause"),
-    ("bsl-1", b"boost", b"boost(?: software)?(?: license)?(?: version)? v?1(?: 0)?"),
-    ("busl-1.1", b"business", b"business source(?: license)?(?: version)? v?1 1"),
-    ("cc-by", b"attribution", b"creative commons attribution(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc-by-nc", b"noncommercial", b"creative commons attribution noncommercial(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc-by-nc-nd", b"noncommercial", b"creative commons attribution noncommercial noderiv(?:ative)?s(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc-by-nc-sa", b"noncommercial", b"creative commons attribution noncommercial sharealike(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc-by-nd", b"noderiv", b"creative commons attribution noderiv(?:ative)?s(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc-by-sa", b"sharealike", b"creative commons attribution sharealike(?: [1-4] 0)?(?: international| unported)?"),
-    ("cc0-1", b"cc0", b"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1", b"distribution", b"common development and distribution(?: license)?(?: version)? v?1(?: [01])?"),
-    ("cecill-2", b"cecill", b"cecill(?: free software)?(?: license)?(?: version)? v?2(?: [01])?"),
-    ("ecl-2", b"educational", b"educational community(?: license)?(?: version)? v?2(?: 0)?"),
-    ("epl-1", b"eclipse", b"eclipse public(?: license)?(?: version)? v?1(?: 0)?"),
-    ("epl-2", b"eclipse", b"eclipse public(?: license)?(?: version)? v?2(?: 0)?"),
-    ("eupl-1.2", b"european", b"european union public(?: license| licence)?(?: version)? v?1 2"),
-    ("gfdl-1.3", b"documentation", b"(?:gnu )?free documentation(?: license)?(?: version)? v?1 [1-3]"),
-    ("gpl-2", b"general public", b"(?:gnu )?general public(?: license)?(?: version)? v?2(?: 0)?"),
-    ("gpl-3", b"general public", b"(?:gnu )?general public(?: license)?(?: version)? v?3(?: 0)?"),
-    ("isc", b"isc", b"isc"),
-    ("lgpl-2.1", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version)? v?2 1"),
-    ("lgpl-3", b"lesser", b"(?:gnu )?lesser general public(?: license)?(?: version)? v?3(?: 0)?"),
-    ("mit", b"mit", b"mit|expat"),
-    ("mpl-1.1", b"mozilla", b"mozilla public(?: license)?(?: version)? v?1 1"),
-    ("mpl-2", b"mozilla", b"mozilla public(?: license)?(?: version)? v?2(?: 0)?"),
-    ("ms-pl", b"microsoft", b"microsoft public"),
-    ("odbl-1", b"database", b"open (?:data commons open )?database(?: license)?(?: version)? v?1(?: 0)?"),
-    ("ofl-1.1", b"font", b"(?:sil )?open font(?: license)?(?: version)? v?1 1"),
-    ("osl-3", b"open software", b"open software(?: license)?(?: version)? v?3(?: 0)?"),
-    ("postgresql", b"postgresql", b"postgresql"),
-    ("python-2", b"python", b"python(?: software foundation)?(?: license)?(?: version)? v?2(?: 0)?"),
-    ("unlicense", b"unlicense", b"unlicense"),
-    ("upl-1", b"universal", b"universal permissive(?: license)?(?: version)? v?1(?: 0)?"),
-    ("wtfpl", b"what the", b"do what the (?:fuck|hell) you want to(?: public)?"),
-    ("zlib", b"zlib", b"zlib(?: libpng)?"),
-    ("zpl-2.1", b"zope", b"zope public(?: license)?(?: version)? v?2 1"),
+    ("0bsd", (b"0bsd", b"zero clause"), b"0bsd|bsd zero clause|zero clause bsd"),
+    ("afl-3", (b"academic", b"afl"), versioned(b"academic free", b"3(?: 0)?", b"afl")),
+    ("agpl-3", (b"affero", b"agpl"), b"(?:gnu )?" + versioned(b"affero general public", b"3(?: 0)?", b"(?:gnu )?agpl")),
+    ("apache-1.1", (b"apache", b"asl"), versioned(b"apache(?: software)?", b"1 1", b"asl")),
+    ("apache-2", (b"apache", b"asl"), versioned(b"apache(?: software)?", b"2(?: 0)?", b"asl")),
+    ("artistic-2", (b"artistic",), versioned(b"artistic", b"2(?: 0)?")),
+    ("blueoak-1", (b"blue oak", b"blueoak"), b"blue ?oak(?: model)?(?: licen[cs]e)?(?: version)?(?: v?1 0 0)?"),
+    ("bsd-2-clause", (b"bsd",), b"(?:simplified|2 clause|two clause) bsd|bsd (?:2|two) clause"),
+    ("bsd-3-clause", (b"bsd",), b"(?:new|revised|modified|3 clause|three clause) bsd|bsd (?:3|three) clause"),
+    ("bsd-4-clause", (b"bsd",), b"(?:original|4 clause|four clause) bsd|bsd (?:4|four) clause"),
+    ("bsl-1", (b"boost", b"bsl"), versioned(b"boost(?: software)?", b"1(?: 0)?") + b"|bsl v?1 0"),
+    ("busl-1.1", (b"business", b"busl", b"bsl"), versioned(b"business source", b"1 1", b"bu?sl")),
+    ("cc-by", (b"attribution", b"cc by", b"commons by"), creative_commons(b"attribution", b"by")),
+    ("cc-by-nc", (b"commercial", b"by nc"), creative_commons(b"attribution non ?commercial", b"by nc")),
+    ("cc-by-nc-nd", (b"commercial", b"by nc nd"), creative_commons(b"attribution non ?commercial no ?deriv(?:ative)?s", b"by nc nd")),
+    ("cc-by-nc-sa", (b"commercial", b"by nc sa"), creative_commons(b"attribution non ?commercial share ?alike", b"by nc sa")),
+    ("cc-by-nd", (b"deriv", b"by nd"), creative_commons(b"attribution no ?deriv(?:ative)?s", b"by nd")),
+    ("cc-by-sa", (b"share", b"by sa"), creative_commons(b"attribution share ?alike", b"by sa")),
+    ("cc0-1", (b"cc0", b"commons zero"), b"(?:(?:creative commons )?cc0|creative commons zero)(?: v?1 0)?(?: universal)?"),
+    ("cddl-1", (b"distribution", b"cddl"), versioned(b"common development and distribution", b"1(?: [01])?", b"cddl")),
+    ("cecill-2", (b"cecill",), versioned(b"cecill(?: free software)?", b"2(?: [01])?")),
+    ("ecl-2", (b"educational", b"ecl"), versioned(b"educational community", b"2(?: 0)?", b"ecl")),
+    ("epl-1", (b"eclipse", b"epl"), versioned(b"eclipse public", b"1(?: 0)?", b"epl")),
+    ("epl-2", (b"eclipse", b"epl"), versioned(b"eclipse public", b"2(?: 0)?", b"epl")),
+    ("eupl-1.2", (b"european", b"eupl"), versioned(b"european union public", b"1 2", b"eupl")),
+    ("gfdl-1.3", (b"documentation", b"fdl"), b"(?:gnu )?" + versioned(b"free documentation", b"1 [1-3]", b"(?:gnu )?g?fdl")),
+    ("gpl-2", (b"general public", b"gpl"), b"(?:gnu )?" + versioned(b"general public", b"2(?: 0)?", b"(?:gnu )?gpl")),
+    ("gpl-3", (b"general public", b"gpl"), b"(?:gnu )?" + versioned(b"general public", b"3(?: 0)?", b"(?:gnu )?gpl")),
+    ("isc", (b"isc",), b"isc"),
+    ("lgpl-2.1", (b"lesser", b"lgpl"), b"(?:gnu )?" + versioned(b"lesser general public", b"2 1", b"(?:gnu )?lgpl")),
+    ("lgpl-3", (b"lesser", b"lgpl"), b"(?:gnu )?" + versioned(b"lesser general public", b"3(?: 0)?", b"(?:gnu )?lgpl")),
+    ("mit", (b"mit", b"expat"), b"mit|expat"),
+    ("mpl-1.1", (b"mozilla", b"mpl"), versioned(b"mozilla public", b"1 1", b"mpl")),
+    ("mpl-2", (b"mozilla", b"mpl"), versioned(b"mozilla public", b"2(?: 0)?", b"mpl")),
+    ("ms-pl", (b"microsoft", b"ms pl"), b"microsoft public|ms pl"),
+    ("odbl-1", (b"database", b"odbl"), versioned(b"open (?:data commons open )?database", b"1(?: 0)?", b"odbl") + b"|odbl"),
+    ("ofl-1.1", (b"font", b"ofl"), b"(?:sil )?" + versioned(b"open font", b"1 1", b"ofl")),
+    ("osl-3", (b"open software", b"osl"), versioned(b"open software", b"3(?: 0)?", b"osl")),
+    ("postgresql", (b"postgresql",), b"postgresql"),
+    ("python-2", (b"python", b"psf"), versioned(b"python(?: software foundation)?", b"2(?: 0)?", b"psf")),
+    ("unlicense", (b"unlicense",), b"unlicense"),
+    ("upl-1", (b"universal", b"upl"), versioned(b"universal permissive", b"1(?: 0)?", b"upl")),
+    ("wtfpl", (b"what the", b"wtfpl"), b"do what the (?:fuck|hell) you want to(?: public)?|wtfpl"),
+    ("zlib", (b"zlib",), b"zlib(?: libpng)?"),
+    ("zpl-2.1", (b"zope", b"zpl"), versioned(b"zope public", b"2 1", b"zpl")),
 ]
 
 #: How a text grants a license, from the surest wording to the loosest, and how
@@ -85,7 +99,7 @@ _GRANTS = (b"licen", b"under ", b"subject to", b"governed by", b"covered by")
 @dataclass(frozen=True)
 class Rule:
     priority: int
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     label: str
     pattern: re.Pattern[bytes]
     trust: float
@@ -94,14 +108,14 @@ class Rule:
 def signature_rules() -> list[Rule]:
     """Every wording for every license, in order of priority."""
     return [
-        Rule(priority, keyword, label, re.compile(b" " + wording.replace(b"%s", name) + b"(?= )"), trust)
+        Rule(priority, keywords, label, re.compile(b" " + wording.replace(b"%s", name) + b"(?= )"), trust)
         for priority, (wording, trust) in enumerate(WORDINGS)
-        for label, keyword, name in LICENSES
+        for label, keywords, name in LICENSES
     ]
 
 
 RULES = signature_rules()
-KEYWORDS = sorted({rule.keyword for rule in RULES})
+KEYWORDS = sorted({keyword for rule in RULES for keyword in rule.keywords})
 #: Letters and digits in lower case, bytes above ASCII as they are, all else a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -141,7 +155,7 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
     if any(grant in line for grant in _GRANTS):
         present = {k for k in KEYWORDS if k in line}
         for rule in RULES if present else ():
-            if rule.keyword in present:
+            if not present.isdisjoint(rule.keywords):
                 found += (Detection(m.start(), m.end(), rule.priority, rule.label, rule.trust) for m in rule.pattern.finditer(line))
     kept = unsuppressed(found)
     labels = base | {d.label for d in kept}
