@@ -66,6 +66,12 @@ def test_test_passages_are_found(spark, frame, odd_texts, no_texts):
     assert contamination.decontaminate(frame(texts), bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_passages_with_greek_capitals_are_found(spark, frame):
+    passage = "Κ.Σ. ΟΔΟΣ:Σ Σ'ΑΣ"
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert [r.n_hit for r in contamination.decontaminate(frame([passage]), bench).collect()] == [6]
+
+
 def test_scores_are_probabilities(frame, odd_texts, no_texts):
     french, english = VOCABULARY[:200], VOCABULARY[200:]
     texts = [" ".join(CHANCE.choice(words) for _ in range(80)) for words in (french, english) for _ in range(60)]

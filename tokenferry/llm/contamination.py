@@ -32,10 +32,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
 
 
+def search_case(text: Column) -> Column:
+    """Every alphabet in lower case, the same for a word alone as for one in a
+    text: the lower case of a Greek capital sigma depends on what is beside it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def search_words(text: Column) -> Column:
     """The same words for searching, made in half the time: every alphabet is in
     lower case, and a text that begins or ends between words has an empty word there."""
-    return F.split(F.lower(text), _BETWEEN_WORDS)
+    return F.split(search_case(text), _BETWEEN_WORDS)
 
 
 def word_count(searched: Column) -> Column:
@@ -60,7 +66,7 @@ def test_windows(tests: DataFrame, id_col: str = "item_id", text_col: str = "tex
 def lookup_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """``window``, ``word`` and ``place`` of the rarest words of each window,
     by their counts in ``texts(key, words)``; a repeated word counts once."""
-    terms = windows.select("window", F.posexplode(F.transform("phrase", F.lower)).alias("place", "word"))
+    terms = windows.select("window", F.posexplode(F.transform("phrase", search_case)).alias("place", "word"))
     vocabulary = sent_if_small(terms.select("word").distinct())
     # Outer generators: plain ones make Spark split every text once more to skip empty ones.
     counts = texts.select(F.explode_outer("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
