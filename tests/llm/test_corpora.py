@@ -39,6 +39,13 @@ def test_repeated_strings_are_removed(frame, odd_texts, no_texts, monkeypatch):
     assert repeats.remove_repeats(no_texts).count() == 0
 
 
+def test_cuts_leave_other_characters_alone(frame):
+    # Made-up texts with replacement characters; é and ĩ end in the same byte, è and ê begin with the same one.
+    shared = sentence(80)
+    texts = ["caf\ufffd " + sentence(9), "x\ufffdy é" + shared + "è z", "ĩ" + shared + "ê"]
+    assert {r.doc_id: r.text for r in repeats.without_repeats(frame(texts)).collect()} == {0: texts[0], 1: "x\ufffdy  z", 2: ""}
+
+
 def test_simhash_groups(frame, odd_texts, no_texts):
     texts = [sentence(40) for _ in range(40)]
     texts += [t + " " + sentence(1) for t in texts[:20]] + ["", " ", texts[3]]

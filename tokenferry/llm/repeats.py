@@ -230,17 +230,33 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def whole_characters(text: bytes, span: dict[str, int]) -> dict[str, int]:
+    """``span`` with the rest of the characters that its edges split."""
+    a, b = span["a"], span["b"]
+    inside = [0x80 <= byte < 0xC0 for byte in text[b : b + 3]]  # of a character that began before
+    b += [*inside, False].index(False)
+    while a > max(0, span["a"] - 3) and 0x80 <= text[a] < 0xC0:
+        a -= 1
+    return {"a": a, "b": b}
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([without(t.as_py(), merged(s.as_py())) if s.is_valid else t.as_py() for t, s in zip(texts, spans, strict=True)], pa.binary())
+    """The texts that have repeats, without them; null for the others."""
+    cut = []
+    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        cut.append(None if found is None else without(text, [whole_characters(text, s) for s in merged(found)]))
+    return pa.array(cut, pa.binary())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeats cut from their texts, each row once whatever its
-    id; what a cut leaves of a split character goes too, as do replacement
-    characters."""
+    id; what a cut leaves of a split character goes too.  Rows without repeats
+    stay as they are."""
     keyed = id_and_bytes(docs).select(row_key().alias("key"), "text").select("key.*", "text")
     spans = repeated_spans(keyed).select(F.struct("id", "t").alias("__key"), F.col("spans").alias("__spans"))
-    kept = F.arrow_udf(_cut, "binary")(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.col("__spans"))
-    text = F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
-    joined = docs.join(spans, row_key() == F.col("__key"), "left").withColumn("text", text)
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = F.col("__spans").isNotNull()
+    cut = F.arrow_udf(_cut, "binary")(F.when(found, F.col("text").cast("binary")), F.col("__spans")).cast("string")
+    joined = docs.join(spans, row_key() == F.col("__key"), "left").withColumn("text", F.coalesce(cut, "text"))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return joined.select(*docs.columns)
