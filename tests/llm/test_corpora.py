@@ -46,6 +46,42 @@ def test_cuts_leave_other_characters_alone(frame):
     assert {r.doc_id: r.text for r in repeats.without_repeats(frame(texts)).collect()} == {0: texts[0], 1: "x\ufffdy  z", 2: ""}
 
 
+def test_many_near_copies_give_few_spans(spark):
+    """Made-up copies that differ in a few words, more than are sorted together."""
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(900)}" for _ in range(450)]
+    texts = []
+    for i in range(repeats.CROWDED + 100):
+        copy = list(words)
+        for at in rng.sample(range(450), 4):
+            copy[at] = f"own{i}x{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("a.b", F.lit(1))
+    spans = repeats.repeated_spans(docs.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("t"), F.col("text").cast("binary").alias("text")))
+    assert spans.agg(F.max(F.size("spans"))).first()[0] < 80
+    expected = repeated_by_hand(texts)
+    assert {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()} == dict(enumerate(expected))
+
+
+def repeated_by_hand(texts):
+    starts = Counter(t[i : i + repeats.WINDOW] for t in texts for i in range(len(t) - repeats.WINDOW + 1))
+    kept = []
+    for t in texts:
+        gone = set()
+        for i in range(len(t) - repeats.WINDOW + 1):
+            if starts[t[i : i + repeats.WINDOW]] > 1:
+                gone.update(range(i, i + repeats.WINDOW))
+        kept.append("".join(c for i, c in enumerate(t) if i not in gone))
+    return kept
+
+
+def test_repeats_across_chunks_of_a_long_text(frame):
+    rng = random.Random(5)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(repeats.CHUNK + 3000))
+    texts = [long, "x" + long[repeats.CHUNK - 500 : repeats.CHUNK + 700], "y"]
+    assert {r.doc_id: r.text for r in repeats.without_repeats(frame(texts)).collect()} == dict(enumerate(repeated_by_hand(texts)))
+
+
 def test_simhash_groups(frame, odd_texts, no_texts):
     texts = [sentence(40) for _ in range(40)]
     texts += [t + " " + sentence(1) for t in texts[:20]] + ["", " ", texts[3]]

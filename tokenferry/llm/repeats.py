@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenferry.llm.rows import id_and_bytes, read, row_key, sent_if_small, slices, staged
+from tokenferry.llm.rows import id_and_bytes, named, read, row_key, sent_if_small, slices, staged
 from tokenferry.llm.suffix_sort import suffix_order
 
 WINDOW = 200
@@ -148,6 +148,18 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["hash", "content", "at", "window"])
 
 
+def _window_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists of single windows as runs of neighbours."""
+    for part in slices(batches):
+        runs = []
+        for places in part.column(2):
+            at = places.values.to_numpy()
+            flags = np.zeros(at.max() + 1, bool)
+            flags[at] = True
+            runs.append(_runs(flags))
+        yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(runs, _RUNS)], ["hash", "content", "runs"])
+
+
 def _texts_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """``hash``, ``content`` and the bytes of the stretches in ``wanted``."""
     by_text = staged(wanted.groupBy("id", "t").agg(F.collect_list(F.struct("hash", "content", "start", "n")).alias("parts")), "stretches-by-text")
@@ -170,13 +182,14 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     in_order = texts.join(crowded, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash", "content")
     marks = in_order.mapInArrow(_sorted_marks, MARKS)
     single = texts.join(crowded, "hash", "left_semi").mapInArrow(_single_windows, "hash long, content long, at int, window binary")
-    twice = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    runs = F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).alias("runs")
-    marks = marks.union(single.join(twice, "window", "left_semi").groupBy("hash", "content").agg(runs))
+    # Written down, so that a window of very many stretches is joined by several tasks.
+    twice = staged(single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
+    places = single.join(twice, "window", "left_semi").groupBy("hash", "content").agg(F.collect_list("at").alias("places"))
+    marks = marks.union(places.mapInArrow(_window_runs, MARKS))
     copied = contents.where("copies > 1").select("hash", "content", F.array(F.struct(F.lit(0).alias("a"), F.col("place.n").alias("b"))).alias("runs"))
     marked = met.join(marks.where(F.size("runs") > 0).union(copied), ["hash", "content"])
-    spans = marked.select("id", "t", F.explode(F.transform("runs", lambda r: F.struct((F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"]).alias("b")))).alias("span"))
-    return spans.groupBy("id", "t").agg(F.collect_set("span").alias("spans"))
+    spans = F.transform("runs", lambda r: F.struct((F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"]).alias("b")))
+    return marked.select("id", "t", spans.alias("spans")).groupBy("id", "t").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
 def merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
@@ -243,9 +256,13 @@ def whole_characters(text: bytes, span: dict[str, int]) -> dict[str, int]:
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The texts that have repeats, without them; null for the others."""
     cut = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        cut.append(None if found is None else without(text, [whole_characters(text, s) for s in merged(found)]))
-    return pa.array(cut, pa.binary())
+    for part in slices([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])]):
+        kept = []
+        for text, found in zip(part.column(0), part.column(1), strict=True):
+            text, found = text.as_py(), found.as_py()
+            kept.append(None if found is None else without(text, [whole_characters(text, s) for s in merged(found)]))
+        cut.append(pa.array(kept, pa.binary()))
+    return pa.concat_arrays(cut) if cut else pa.array([], pa.binary())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -259,4 +276,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     joined = docs.join(spans, row_key() == F.col("__key"), "left").withColumn("text", F.coalesce(cut, "text"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return joined.select(*docs.columns)
+    return joined.select(*map(named, docs.columns))
