@@ -29,7 +29,7 @@ from ..sinks.archives import write_zip as pack_archives
 from ..sinks.ftp import FolderEndpoint, FtpEndpoint, deliver_and_clean
 from ..sinks.kafka import FolderTopic, KafkaTopic
 from ..sinks.tables import FolderTable, JdbcTable
-from ..sources.archives import read_zip_lines
+from ..sources.archives import UNPARSED, read_zip_lines
 from ..sources.files import read_csv
 from ..sources.records import PLACE, read_records, with_positions
 from ..tables import read_table, spec_rows
@@ -86,7 +86,7 @@ class RunReport:
 # Bookkeeping columns of landed rows: they identify a row for the quarantine
 # side table and are never delivered.
 ROW_IDENTITY = ("file_id", "line_no", *PLACE)
-NEVER_DELIVERED = (*ROW_IDENTITY, "landed_at")
+NEVER_DELIVERED = (*ROW_IDENTITY, "landed_at", UNPARSED)
 
 
 @dataclass
@@ -109,7 +109,8 @@ class Staged:
         if PLACE[0] in bad.columns:
             bad = with_positions(bad, self.rows)
         ids = [c for c in bad.columns if c != "q"]
-        return bad.select(*ids, "q.target_column", "q.null_column", F.lit(self.run_id).alias("run_id"))
+        reason = F.when(F.col("q.target_column").isNull(), "unparsed").otherwise("null_context").alias("reason")
+        return bad.select(*ids, "q.target_column", "q.null_column", reason, F.lit(self.run_id).alias("run_id"))
 
     def counts(self) -> tuple[int, int]:
         row = self.rows.agg(
@@ -128,11 +129,14 @@ def data_columns(rows: DataFrame) -> tuple[str, ...]:
 
 
 def encrypt_for_delivery(rows: DataFrame, spec: JobSpec, mode: str = COMPAT) -> DataFrame:
-    """Flag rows a rule cannot encrypt and encrypt every rule's target in rule
-    order.  Quarantined rows hold no clear value of any target column."""
+    """Flag rows that could not be read or that a rule cannot encrypt, and encrypt
+    every rule's target in rule order.  Quarantined rows hold no clear value of any target column."""
     keep = row_identity(rows) + list(data_columns(rows))
-    flagged = rows.select(*[F.col(f"`{c}`") for c in keep])
-    flagged = flagged.withColumn(QUARANTINE, unencryptable(spec.policy))
+    reasons = unencryptable(spec.policy)
+    if UNPARSED in rows.columns:
+        no_rule = F.struct(F.lit(None).cast("string").alias("target_column"), F.lit(None).cast("string").alias("null_column"))
+        reasons = F.when(F.col(UNPARSED), F.array(no_rule)).otherwise(reasons)
+    flagged = rows.select(*[F.col(f"`{c}`") for c in keep], reasons.alias(QUARANTINE))
     return encrypt_columns(flagged, spec.policy, spec.secret, mode)
 
 
@@ -283,9 +287,10 @@ def provision_job_file(
     mode: str = COMPAT,
 ) -> RunReport:
     """Run a job file's mapping end to end: read ``storage.nameFile`` with the
-    reader its extension names, then :func:`run_spec`."""
+    reader its extension names, then :func:`run_spec`.  With ``storage.delimiter``,
+    text in archives is read as delimited fields under a header line."""
     spec = spec_from_mapping(job)
-    rows = read_records(spark, spec.input_name)
+    rows = read_records(spark, spec.input_name, (job.get("storage") or {}).get("delimiter"))
     return run_spec(spark, spec, rows, dest or live_destinations(job, storage_root), run_id, None, mode)
 
 

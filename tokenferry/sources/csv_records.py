@@ -75,9 +75,10 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(value) + 1
             inside ^= odd
             if not inside:
-                rows.append((split, place, start, at - start, begins, True, b"\n".join(waiting)))
-                size += at - start
-                place, start, begins, waiting = place + begins, at, True, []
+                if waiting not in ([b""], [b"\r"]):
+                    rows.append((split, place, start, at - start, begins, True, b"\n".join(waiting)))
+                    size, place = size + at - start, place + begins
+                start, begins, waiting = at, True, []
                 if size > BATCH_BYTES:
                     yield batch()
                     rows, size = [], 0
@@ -91,7 +92,7 @@ def csv_records(spark: SparkSession, path) -> DataFrame:
     """Records of the CSV files at ``path``, headers included, as they stand in the
     file: ``file``, ``split`` and ``place`` (the split a record begins in and its
     number there, from 0), ``byte_start``, ``byte_length`` with the line feed, and
-    the text ``record``."""
+    the text ``record``.  Blank lines are no records."""
     lines = _lines(spark, path)
     splits = _splits(lines, new_work_dir(spark, "csv-splits"))
     with_state = lines.join(splits.select("split_id", "first_byte", "inside"), "split_id")
@@ -126,7 +127,7 @@ def read_csv_records(spark: SparkSession, path, *places: str) -> DataFrame:
     to put in front.  All files must have the first one's header, without a name
     in it twice; another one fails the read."""
     names = read_csv(spark, path, recursiveFileLookup="true").columns
-    records = csv_records(spark, path).where(~F.col("record").isin("", "\r"))
+    records = csv_records(spark, path)
     is_header = (F.col("split") == 0) & (F.col("place") == 0)
     rows = records.select(*places, "file", is_header.alias("is_header"), F.inline(F.array(F.struct(parsed_record(F.col("record"), names).alias("_values")))))
     values = F.array(*[F.col("_values")[n] for n in names])

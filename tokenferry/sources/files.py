@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +121,19 @@ def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
     return T.StructType.fromJson(json.loads(reader.json(strings).schema().json()))
 
 
+def has_text() -> Column:
+    """True for a line that isn't blank."""
+    return F.trim(F.col("value"), F.lit(" \t\r\n\f\u000b")) != ""
+
+
+def not_one_object() -> Column:
+    """True for a parsed line that holds anything beside one object.  The parser
+    stops after the first object, so the line is read again as a list's content,
+    whose items are kept as text: one object gives one item."""
+    items = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StringType()), dict(JSON_READ_OPTIONS))
+    return ~(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & F.coalesce(F.size(items) == 1, F.lit(False)))
+
+
 def parse_json_lines(lines: DataFrame, schema: T.StructType = PERSON_JSON_SCHEMA) -> DataFrame:
     """Parse a ``value`` column of JSON lines with ``schema`` into ``_parsed``.
     Lines that are not one JSON object keep their text in ``corrupt_record``.

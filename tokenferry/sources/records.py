@@ -1,8 +1,9 @@
 """Records of a landed input of any format, ready for delivery.
 
-Nested fields become JSON text, which every sink takes.  Each record keeps the
-file, the split and the order it was read in, so that a run can say where a row
-that it set aside came from.
+Nested JSON fields are delivered as the text they came in, which every sink
+takes.  Each record keeps the file, the split and the order it was read in, so
+that a run can say where a row that it set aside came from.  A line that can't be
+read is such a row too: it has no values, so nothing of it is ever delivered.
 """
 
 from __future__ import annotations
@@ -12,54 +13,81 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import last_extension
-from .archives import read_zip_csv, read_zip_lines, zip_members
-from .files import JSON_READ_OPTIONS, UnsupportedInput, infer_schema, read_auto, reader_for
+from .archives import UNPARSED, member_lines, member_rows, zip_members
+from .csv_records import read_csv_records
+from .files import JSON_READ_OPTIONS, UnsupportedInput, has_text, infer_schema, not_one_object, read_text, reader_for
 
 PLACE = ("_source_file", "_source_split", "_source_order")
 
 
 def _placed(rows: DataFrame, columns: list[Column], file: Column, split: Column) -> DataFrame:
     values = [file, split.cast("long"), F.monotonically_increasing_id()]
-    return rows.select(*columns, *[v.alias(name) for v, name in zip(values, PLACE)])
+    return rows.select(*[v.alias(name) for v, name in zip(values, PLACE)], *columns)
 
 
-def _flat(field: T.StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-    nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType))
-    return (F.to_json(value) if nested else value).alias(field.name)
+def _quoted(names: list[str]) -> list[Column]:
+    return [F.col("`" + n.replace("`", "``") + "`") for n in names]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def json_fields(lines: DataFrame) -> DataFrame:
+    """The fields of JSON lines in place of their ``value``, and whether a line is
+    not one object and so has none.  Types are inferred from the other lines;
+    lists and objects stay text."""
+    others = _quoted([c for c in lines.columns if c != "value"])
+    as_map = F.from_json("value", "map<string,string>", dict(JSON_READ_OPTIONS))
+    lines = lines.select(*others, "value", (as_map.isNull() | not_one_object()).alias(UNPARSED))
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    fields = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, nested) else f.dataType) for f in infer_schema(lines.sparkSession, lines.where(~F.col(UNPARSED))).fields]
+    if not fields:
+        return lines.drop("value")
+    value = F.when(~F.col(UNPARSED), F.col("value"))
+    return lines.select(*others, UNPARSED, F.inline(F.array(F.from_json(value, T.StructType(fields), dict(JSON_READ_OPTIONS)))))
+
+
+def read_records(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """Records of the file or folder at ``path`` with the columns of ``PLACE``.
-    Archives may mix CSV, JSON and text members; any other member is refused."""
-    if reader_for(path) == "zip":
-        return _member_records(spark, path)
-    rows = read_auto(spark, path)
-    columns = [_flat(f) for f in rows.schema.fields]
-    return _placed(rows, columns, F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    Archives may mix CSV, JSON and text members; any other member is refused.
+    Their text members are whole lines in ``value``, or with a ``delimiter``
+    fields by the names in each member's first line."""
+    kind = reader_for(path)
+    if kind == "zip":
+        return _member_records(spark, path, delimiter)
+    if kind == "csv":
+        rows = read_csv_records(spark, path, "file", "split", "place")
+        return rows.toDF(*PLACE, *rows.columns[3:])
+    lines = read_text(spark, path)
+    if kind == "json":
+        lines = lines.where(has_text())
+    lines = _placed(lines, [F.col("value")], F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    return json_fields(lines) if kind == "json" else lines
 
 
-def _member_records(spark: SparkSession, path: str) -> DataFrame:
-    found = zip_members(spark, path).groupBy(last_extension("member").alias("kind")).agg(F.min("member").alias("name"))
+def _member_records(spark: SparkSession, path: str, delimiter: str | None) -> DataFrame:
+    members = zip_members(spark, path)
+    found = members.groupBy(last_extension("member").alias("kind")).agg(F.min("member").alias("name"))
     kinds = {r["kind"]: r["name"] for r in found.collect()}
     unknown = sorted(kinds.keys() - {"csv", "json", "txt", "zip"})
     if unknown or not kinds:
         raise UnsupportedInput(f"{path}/{kinds[unknown[0]]}" if unknown else path, "unknown_extension")
+    file = F.concat_ws("/", "archive", "member")
     parts = []
     if "csv" in kinds:
-        parts.append(read_zip_csv(spark, path))
+        parts.append(member_rows(members, [".csv"]))
     if "json" in kinds:
-        lines = read_zip_lines(spark, path, [".json"]).where(F.trim(F.col("value"), F.lit(" \t\r\n")) != "")
-        parsed = F.from_json("value", infer_schema(spark, lines), dict(JSON_READ_OPTIONS))
-        parts.append(lines.select("archive", "member", F.inline(F.array(parsed))))
+        parts.append(member_lines(members, [".json"]).where(has_text()))
     if "txt" in kinds:
-        parts.append(read_zip_lines(spark, path, [".txt"]).drop("line_no"))
-    member = F.concat_ws("/", "archive", "member")
+        parts.append(member_rows(members, [".txt"], delimiter=delimiter) if delimiter else member_lines(members, [".txt"]))
+    placed = [_placed(p, _quoted([c for c in p.columns if c not in ("archive", "member", "line_no")]), file, F.lit(0)) for p in parts]
+    if "json" in kinds:
+        at = int("csv" in kinds)
+        placed[at] = json_fields(placed[at])
     # Members of different formats share columns, so all values are text, as in CSV.
-    texts = [_placed(p, [_flat(f).cast("string").alias(f.name) for f in p.schema.fields[2:]], member, F.lit(0)) for p in parts]
-    records = texts[0]
-    for more in texts[1:]:
-        records = records.unionByName(more, allowMissingColumns=True)
+    records = None
+    for part in placed:
+        fixed = [c for c in part.columns if c in (*PLACE, UNPARSED)]
+        values = [v.cast("string").alias(c) for c, v in zip(part.columns, _quoted(part.columns), strict=True) if c not in fixed]
+        texts = part.select(*fixed, *values)
+        records = texts if records is None else records.unionByName(texts, allowMissingColumns=True)
     return records
 
 
