@@ -62,6 +62,12 @@ def read_records(spark: SparkSession, path: str, delimiter: str | None = None) -
     return json_fields(lines) if kind == "json" else lines
 
 
+def placed_members(rows: DataFrame) -> DataFrame:
+    """Rows of archive members with the columns of ``PLACE`` for their origin."""
+    others = [c for c in rows.columns if c not in ("archive", "member", "line_no")]
+    return _placed(rows, _quoted(others), F.concat_ws("/", "archive", "member"), F.lit(0))
+
+
 def _member_records(spark: SparkSession, path: str, delimiter: str | None) -> DataFrame:
     members = zip_members(spark, path)
     found = members.groupBy(last_extension("member").alias("kind")).agg(F.min("member").alias("name"))
@@ -69,7 +75,6 @@ def _member_records(spark: SparkSession, path: str, delimiter: str | None) -> Da
     unknown = sorted(kinds.keys() - {"csv", "json", "txt", "zip"})
     if unknown or not kinds:
         raise UnsupportedInput(f"{path}/{kinds[unknown[0]]}" if unknown else path, "unknown_extension")
-    file = F.concat_ws("/", "archive", "member")
     parts = []
     if "csv" in kinds:
         parts.append(member_rows(members, [".csv"]))
@@ -77,7 +82,7 @@ def _member_records(spark: SparkSession, path: str, delimiter: str | None) -> Da
         parts.append(member_lines(members, [".json"]).where(has_text()))
     if "txt" in kinds:
         parts.append(member_rows(members, [".txt"], delimiter=delimiter) if delimiter else member_lines(members, [".txt"]))
-    placed = [_placed(p, _quoted([c for c in p.columns if c not in ("archive", "member", "line_no")]), file, F.lit(0)) for p in parts]
+    placed = [placed_members(p) for p in parts]
     if "json" in kinds:
         at = int("csv" in kinds)
         placed[at] = json_fields(placed[at])
