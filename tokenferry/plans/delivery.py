@@ -148,17 +148,17 @@ def stage(spark: SparkSession, rows: DataFrame, spec: JobSpec, run_dir: str, run
 
 def _deliver_table(spark: SparkSession, staged: Staged, dest: Destinations) -> None:
     spec = staged.spec
-    table = dest.table(spec)
-    pre_sql = (spec.rdbms or {}).get("pre_sql")
-    if pre_sql:
-        table.run_statement(spark, pre_sql)
-    table.append(staged.delivered)
+    load_id = f"{spec.spec_id}-{staged.run_id}"
+    dest.table(spec).load(staged.delivered, load_id, (spec.rdbms or {}).get("pre_sql"))
 
 
-def _deliver_topic(spark: SparkSession, staged: Staged, dest: Destinations) -> None:
+def _deliver_topic(spark: SparkSession, staged: Staged, dest: Destinations, load_no: int | None = None) -> None:
     k = staged.spec.kafka
     messages = kafka_records(staged.delivered, k.get("key_column") or "uuid", k.get("delimiter") or ";")
-    dest.topic(staged.spec).publish(messages)
+    if load_no is None:
+        dest.topic(staged.spec).publish(messages)
+    else:
+        dest.topic(staged.spec).publish_batch(messages, load_no)
 
 
 def split_parts(spark: SparkSession, df: DataFrame, ftp: dict, folder: str) -> None:
@@ -225,6 +225,22 @@ def run_spec(
     and :class:`RunFailed` when the delivery fails.  ``mode`` picks the token
     format (``compat`` is what existing recipients decode; ``gcm`` is
     confidential)."""
+    staged, report, run_dir = prepare(spark, spec, rows, dest, run_id, run_dir, mode)
+    deliver(spark, staged, report, dest, run_dir)
+    return report
+
+
+def prepare(
+    spark: SparkSession,
+    spec: JobSpec,
+    rows: DataFrame,
+    dest: Destinations,
+    run_id: int | None = None,
+    run_dir: str | None = None,
+    mode: str = COMPAT,
+) -> tuple[Staged, RunReport, str]:
+    """The part of a run before anything reaches its target: staged rows,
+    quarantine and backup, and the run's folder."""
     problems = spec.problems(data_columns(rows))
     if problems:
         raise SpecError(f"job spec {spec.spec_id} rejected: {', '.join(problems)}")
@@ -236,11 +252,18 @@ def run_spec(
     backup = dest.storage_root + spec.backup_file(run_id)
     out.write_backup(staged.delivered, backup)
     report = RunReport(spec.spec_id, run_id, "SUCCESS", delivered, quarantined, backup, staged=f"{run_dir}/staged")
+    return staged, report, run_dir
+
+
+def deliver(spark: SparkSession, staged: Staged, report: RunReport, dest: Destinations, run_dir: str, load_no: int | None = None) -> None:
+    """Bring staged rows to their spec's target.  With a ``load_no``, a topic can
+    tell a repeated delivery from a new one; tables and files tell it by run."""
+    spec = staged.spec
     try:
         if spec.target == "rdbms":
             _deliver_table(spark, staged, dest)
         elif spec.target == "kafka":
-            _deliver_topic(spark, staged, dest)
+            _deliver_topic(spark, staged, dest, load_no)
         elif spec.target == "ftpserver":
             _deliver_ftp(spark, staged, dest, run_dir)
         else:
@@ -249,7 +272,6 @@ def run_spec(
         raise
     except Exception as exc:
         raise RunFailed(f"delivery of spec {spec.spec_id} failed: {exc}", report) from exc
-    return report
 
 
 def provision(

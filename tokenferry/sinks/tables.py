@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,26 @@ class JdbcTable:
         """Append one micro-batch (at least once: a replayed batch appends again)."""
         self.append(df)
 
+    def load(self, df: DataFrame, load_id: str, pre_sql: str | None = None) -> None:
+        """Append rows after a pre-load statement, both or neither.
+
+        Tasks first write the rows to a table of this load.  Then one
+        transaction runs the statement and moves the rows over, so a load that
+        breaks off leaves the target as it was.  Without a statement the rows
+        are appended directly.
+        """
+        if not pre_sql:
+            return self.append(df)
+        quote = df.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        own = f"{self.table}_load_{load_id}".replace("-", "_")
+        df.write.jdbc(self.url, own, mode="overwrite", properties=self._props())
+        columns = ", ".join(quote(c) for c in df.columns)
+        move = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {own}"
+        try:
+            self.run_statement(df.sparkSession, pre_sql, move)
+        finally:
+            self.run_statement(df.sparkSession, f"DROP TABLE {own}")
+
     def read(
         self,
         spark: SparkSession,
@@ -94,8 +115,9 @@ class JdbcTable:
             reader = reader.option("query", sql)
         return reader.load()
 
-    def run_statement(self, spark: SparkSession, sql: str) -> None:
-        """Run one statement on the target from the driver; errors raise."""
+    def run_statement(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements on the target from the driver, in one transaction;
+        errors raise, and then none of them has an effect."""
         jvm = spark._jvm
         if self.driver:
             jvm.java.lang.Class.forName(self.driver)
@@ -104,12 +126,16 @@ class JdbcTable:
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
+            conn.setAutoCommit(False)
             stmt = conn.createStatement()
             try:
-                stmt.execute(sql)
+                for sql in statements:
+                    stmt.execute(sql)
+                conn.commit()
             finally:
                 stmt.close()
         except Exception as exc:
+            conn.rollback()
             raise StatementError(str(exc)) from exc
         finally:
             conn.close()
@@ -162,12 +188,32 @@ class FolderTable:
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self._data_path(df.sparkSession))
 
-    def replace(self, df: DataFrame, version: str) -> None:
-        """Make ``df`` the table's whole content atomically."""
+    def load(self, df: DataFrame, load_id: str, pre_sql: str | None = None) -> None:
+        """Append rows after a pre-load statement, both or neither.  A statement
+        that clears the table and the new rows take effect in one step, and a
+        load that is repeated under its id replaces what it wrote before."""
         spark = df.sparkSession
-        df.write.mode("errorifexists").parquet(f"{self.path}/_versions/{version}")
+        if pre_sql and self._clears(spark, pre_sql):
+            version = f"load-{load_id}"
+            if self.version(spark) != version:
+                self.replace(df, version)
+        else:
+            df.write.mode("overwrite").parquet(f"{self._data_path(spark)}/load-{load_id}")
+
+    def replace(self, df: DataFrame, version: str) -> None:
+        """Make ``df`` the table's whole content atomically.  Earlier versions stay,
+        for :meth:`use_version`."""
+        df.write.mode("overwrite").parquet(f"{self.path}/_versions/{version}")
+        self.use_version(df.sparkSession, version)
+
+    def version(self, spark: SparkSession) -> str:
+        """The version in use; empty if the table was never replaced."""
+        return self._current(spark) or ""
+
+    def use_version(self, spark: SparkSession, version: str) -> None:
+        """Make an earlier version, as :meth:`version` gave it, the table's content."""
         jvm = spark._jvm
-        tmp, fs = self._fs(spark, f"{self.path}/_{_POINTER}.{version}")
+        tmp, fs = self._fs(spark, f"{self.path}/_{_POINTER}.{uuid.uuid4().hex}")
         out = fs.create(tmp, True)
         try:
             out.write(bytearray(version.encode("utf-8")))
@@ -192,6 +238,13 @@ class FolderTable:
         return {self.name.lower(), parts[-1]}
 
     def run_statement(self, spark: SparkSession, sql: str) -> None:
+        if self._clears(spark, sql) and self.exists(spark):
+            schema = self.read(spark).schema
+            self.replace(spark.createDataFrame([], schema), f"v{time.time_ns()}")
+
+    def _clears(self, spark: SparkSession, sql: str) -> bool:
+        """Whether a statement empties this table; one that does nothing to it is
+        accepted, any other refused."""
         plan = _parse(spark, sql)
         kind = plan.getClass().getSimpleName()
         if kind in ("DeleteFromTable", "TruncateTable"):
@@ -200,12 +253,9 @@ class FolderTable:
                 raise StatementError(f"table {ident} does not exist")
             if kind == "DeleteFromTable" and plan.condition().sql().lower() != "true":
                 raise StatementError("conditional DELETE is not supported by a folder table")
-            if self.exists(spark):
-                schema = self.read(spark).schema
-                self.replace(spark.createDataFrame([], schema), f"v{time.time_ns()}")
-            return
+            return True
         if re.match(r"^\s*(select|with)\b", sql, re.IGNORECASE):
-            return
+            return False
         raise StatementError(f"statement not supported by a folder table: {kind}")
 
     def query(self, spark: SparkSession, sql: str, view: str) -> DataFrame:
