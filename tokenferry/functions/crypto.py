@@ -29,7 +29,7 @@ printed plans (``explain``, SQL execution events) never show it.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -118,6 +118,22 @@ def derive_row_key(secret: Secret, context: Sequence[Column | str | None], mode:
     raise ValueError(f"unknown token mode {mode!r}; expected one of {MODES}")
 
 
+def derive_key_by(secrets: Mapping[int, Secret], which: Column | str, context: Sequence[Column | str | None]) -> Column:
+    """Row keys in ``compat`` mode where each row has the secret that ``which`` names,
+    so that one pass serves rows of many secrets.  NULL for an unknown one."""
+
+    def own(written) -> Column:
+        chosen = F.lit(None).cast("binary")
+        for number, secret in secrets.items():
+            chosen = F.when(_col(which) == number, secret_literal(written(secret.json_text()).encode("utf-8"))).otherwise(chosen)
+        return chosen
+
+    parts = [own(str)]
+    for c in context:
+        parts.append(own(lambda s: s.replace(",", "")) if c is None else _utf8(F.replace(_col(c).cast("string"), F.lit(","), F.lit(""))))
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+
+
 def _length_prefixed(b: bytes) -> bytes:
     return f"{len(b):010d}".encode("ascii") + b
 
