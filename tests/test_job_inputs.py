@@ -57,7 +57,7 @@ def test_mixed_archive_is_delivered_whole(spark, tmp_path):
     assert {(r["source_file"][-12:], r["source_record"]) for r in aside.collect()} == {("/a.zip/a.csv", 2), ("/a.zip/a.csv", 4)}
 
 
-CUT = '{"uuid": "9", "full_name": "dee", "bank": "31415'  # a line cut off on purpose
+CUT = '{"uuid": "9", "full_name": "dee", "bank": "31415926535897932'  # a line cut off on purpose
 
 
 @pytest.mark.parametrize("zipped", [False, True])
@@ -73,7 +73,7 @@ def test_broken_lines_are_set_aside_and_never_delivered(spark, tmp_path, zipped)
     got = {(r["source_file"].rsplit("/", 1)[1], r["source_record"], r["reason"]) for r in aside.collect()}
     assert got == {("a.json", 2, "unparsed"), ("a.json", 3, "unparsed")}
     written = spark.read.text(str(aside.inputFiles()[0]).rsplit("/tokenferry/", 1)[0], recursiveFileLookup=True, pathGlobFilter="*.csv")
-    assert written.where(F.col("value").contains("31415")).isEmpty()
+    assert written.where(F.col("value").contains("31415926535897932")).isEmpty()
 
 
 def test_nested_values_keep_their_text(spark, tmp_path):

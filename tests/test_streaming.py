@@ -46,6 +46,19 @@ def test_topic_state_with_restart_equals_batch(spark, small):
     assert sorted(current_keys(table, spark).collect()) == sorted(latest_per_key(spark, small).collect())
 
 
+def test_key_table_stays_small_over_many_batches(spark, small):
+    work = new_work_dir(spark, "t-compact")
+    recs = read_table(spark, small, "topic_records")
+    table = FolderTable(f"{work}/table", "state")
+    recs.repartition(7).write.parquet(f"{work}/log")
+    stream = topic_log_stream(spark, f"{work}/log", recs.schema, files_per_batch=1)
+    latest_per_key_stream(stream, table, f"{work}/cp", compact_every=3).awaitTermination()
+    expected = latest_per_key(spark, small)
+    last = table.read(spark).where("_batch = 6").count()
+    assert table.version(spark).startswith("compact-5-") and table.read(spark).count() <= expected.count() + last
+    assert sorted(current_keys(table, spark).collect()) == sorted(expected.collect())
+
+
 def test_landed_csv_stream_reads_files_losslessly(spark, tmp_path):
     from tokenferry.streaming.delivery import landed_csv_stream
 

@@ -444,8 +444,13 @@ def _latest_target(target: DataFrame) -> DataFrame:
 
 
 def _encrypted_incoming(spark: SparkSession, root: str, rows: DataFrame, spec_id: int = 1) -> DataFrame:
+    """The newest encryptable row of each uuid, encrypted: only rows that a merge
+    can use are worth the encryption."""
     spec = load_spec(spark, root, spec_id)
-    return encrypt_columns(rows.where(encryptable(spec.policy)), spec.policy, spec.secret)
+    others = [c for c in rows.columns if c != "uuid"]
+    newest = F.max_by(F.struct(*others), F.struct("landed_at", "file_id", "line_no")).alias("row")
+    found = rows.where(encryptable(spec.policy) & F.col("uuid").isNotNull()).groupBy("uuid").agg(newest)
+    return encrypt_columns(found.select("uuid", "row.*"), spec.policy, spec.secret)
 
 
 def _differs() -> Column:

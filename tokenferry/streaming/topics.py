@@ -5,33 +5,45 @@ checkpoint), so a restarted query continues from its committed offsets and
 state.  The per-key table is maintained in update mode (each micro-batch
 emits the keys whose state changed); window counts use append mode (each
 window once, when final).  Emitted rows are written under the batch id in
-overwrite mode, so a replayed batch replaces its earlier attempt, and a batch
-read of the batch folders compacts them to the newest row per key.
+overwrite mode, so a replayed batch replaces its earlier attempt.  A key that
+changes in many batches leaves many rows; every few batches the per-key table is
+therefore reduced to the newest row of each key, as a new version that readers
+switch to at once.  Earlier versions stay in the folder until they are cleared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import as_instant, without_zone
+from ..session import run_millis
 from ..sinks.tables import FolderTable
 
 
-def _batch_writer(table: FolderTable):
+#: Batches after which a per-key table is reduced to one row per key.
+COMPACT_EVERY = 20
+
+
+def _batch_writer(table: FolderTable, keys: Sequence[str] = (), compact_every: int = COMPACT_EVERY):
     def write(df: DataFrame, batch_id: int) -> None:
         table.write_batch(df.withColumn("_batch", F.lit(batch_id)), batch_id)
+        if keys and (batch_id + 1) % compact_every == 0:
+            # A name of its own: a replayed batch must not write what it reads.
+            table.replace(_newest_emitted(table, df.sparkSession, keys), f"compact-{batch_id}-{run_millis()}")
 
     return write
 
 
 def _start(
-    df: DataFrame, table: FolderTable, checkpoint: str, name: str, available_now: bool, mode: str = "update"
+    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str, available_now: bool, mode: str = "update"
 ) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(table))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
     )
@@ -39,7 +51,9 @@ def _start(
     return writer.start()
 
 
-def latest_per_key_stream(records: DataFrame, table: FolderTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def latest_per_key_stream(
+    records: DataFrame, table: FolderTable, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep, per topic and key, the message with the greatest (offset,
     partition) and the number of messages seen."""
     newest = F.max_by(F.struct("partition", "offset", "timestamp", "value"), F.struct("offset", "partition"))
@@ -57,19 +71,21 @@ def latest_per_key_stream(records: DataFrame, table: FolderTable, checkpoint: st
             "messages",
         )
     )
-    return _start(state, table, checkpoint, "latest_per_key", available_now)
+    return _start(state, _batch_writer(table, KEYS, compact_every), checkpoint, "latest_per_key", available_now)
+
+
+KEYS = ("topic", "key")
 
 
-def _newest_emitted(table: FolderTable, spark: SparkSession, keys: list[str]) -> DataFrame:
+def _newest_emitted(table: FolderTable, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
     rows = table.read(spark)
-    cols = [c for c in rows.columns if c != "_batch"]
-    newest = F.max_by(F.struct(*[c for c in cols if c not in keys]), "_batch")
-    return rows.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*").select(*cols)
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), "_batch")
+    return rows.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*").select(*rows.columns)
 
 
 def current_keys(table: FolderTable, spark: SparkSession) -> DataFrame:
     """The table's current content: the newest emitted row of every key."""
-    return _newest_emitted(table, spark, ["topic", "key"])
+    return _newest_emitted(table, spark, KEYS).drop("_batch")
 
 
 def volume_stream(
@@ -101,7 +117,7 @@ def volume_stream(
             "bytes",
         )
     )
-    return _start(counts, table, checkpoint, "topic_volume", available_now, "append")
+    return _start(counts, _batch_writer(table), checkpoint, "topic_volume", available_now, "append")
 
 
 def window_volumes(table: FolderTable, spark: SparkSession) -> DataFrame:
