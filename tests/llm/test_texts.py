@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import sentencepiece
@@ -71,6 +72,36 @@ def test_license_rules():
     assert scan(b"licensed under the permit licenser")[5] == ""
 
 
+def test_license_texts_and_expressions():
+    gnu = "redistribute it and/or modify it under the terms of the GNU %s as published by the Free Software Foundation, either version %s of the License, or (at your option) any later version"
+    expected = {
+        gnu % ("General Public License", "3"): "gpl-3",
+        gnu % ("Lesser General Public License", "2.1"): "lgpl-2.1",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+        "licensed under MIT or Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR CC-BY-SA-4.0": "apache-2,cc-by-sa,mit",
+        "licensed under the BSD license": "bsd",
+        "licensed under the MIT license and written by hand": "mit",
+        "endorse this, with permission to use the software and redistribution": "",
+    }
+    assert {text: licenses.scan(text.encode())[5] for text in expected} == expected
+
+
+def test_very_many_license_mentions():
+    # Twice the mentions may take about twice the time, not four times.
+    def seconds(n):
+        text = b"licensed under the MIT license, " * n
+        start = time.process_time()
+        assert licenses.scan(text)[1] == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 3 * seconds(40_000)
+
+
 def test_every_name_of_a_license_is_known():
     # Made-up notices, by label: SPDX identifiers, then other names.
     identifiers = {

@@ -1,9 +1,11 @@
 """License scans with ordered signature rules.
 
 Texts are reduced to lower-case words with one space between them, so a rule is
-a plain regular expression over that line.  A rule runs only if one of its
-keywords occurs.  Where detections overlap, one that lies inside another of the same or
-a better priority is dropped; the counted base phrases always stand.
+a plain regular expression over that line.  Rules know passages of the licenses
+themselves and the usual ways to grant one by its name, also several joined by
+"or" or "and".  A rule runs only if one of its keywords occurs.  Where detections
+overlap, one that lies inside another of the same or a better priority is
+dropped; the counted base phrases always stand.
 """
 
 from __future__ import annotations
@@ -82,18 +84,46 @@ LICENSES = [
     ("zpl-2.1", (b"zope", b"zpl"), versioned(b"zope public", b"2 1", b"zpl")),
 ]
 
+#: Passages by which a license's own text is known, each with a keyword in it.
+PASSAGES = [
+    ("0bsd", b"hereby granted", b"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("agpl-3", b"affero", b"gnu affero general public license version 3 19 november 2007"),
+    ("apache-2", b"january 2004", b"apache license version 2 0 january 2004"),
+    ("artistic-2", b"artistic", b"the artistic license 2 0 copyright c 2000 2006 the perl foundation"),
+    ("bsd", b"bsd", b"(?:under|by) (?:the |a )?(?:terms of the )?bsd(?: style| type)? licen[cs]e"),
+    ("bsd", b"binary forms", b"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", b"endorse", rb"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", b"advertising", b"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsl-1", b"organization", b"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("epl-2", b"eclipse", b"the accompanying program is provided under the terms of this eclipse public license"),
+    ("gfdl-1.3", b"november 2008", b"gnu free documentation license version 1 3 3 november 2008"),
+    ("gpl-2", b"june 1991", b"gnu general public license version 2 june 1991"),
+    ("gpl-3", b"june 2007", b"gnu general public license version 3 29 june 2007"),
+    ("isc", b"hereby granted", b"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("lgpl-2.1", b"february 1999", b"gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-3", b"june 2007", b"gnu lesser general public license version 3 29 june 2007"),
+    ("mit", b"hereby granted", b"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2", b"mozilla", b"mozilla public license version 2 0 1 definitions"),
+    ("ofl-1.1", b"february 2007", b"sil open font license version 1 1 26 february 2007"),
+    ("postgresql", b"written agreement", b"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", b"unencumbered", b"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", b"you just do", b"you just do what the (?:fuck|hell) you want to"),
+    ("zlib", b"freely subject", b"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to"),
+]
+
 #: How a text grants a license, from the surest wording to the loosest, and how
 #: far each wording is trusted.  ``%s`` stands for the license's name.
 WORDINGS = [
     (b"spdx license identifier (?:%s)", 1.0),
     (b"(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of )?(?:the )?(?:%s)(?: licen[cs]e)?", 0.95),
     (b"(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?(?:%s)(?: licen[cs]e)?", 0.9),
+    (b"under the terms(?: and conditions)? of (?:the )?(?:%s)(?: of the licen[cs]e)?", 0.9),
     (b"under (?:the )?(?:terms of )?(?:the )?(?:%s)(?: licen[cs]e)", 0.85),
     (b"licen[cs]e (?:is )?(?:the )?(?:%s)", 0.7),
     (b"(?:%s) licen[cs]e", 0.6),
 ]
-#: One of these is in every wording above.
-_GRANTS = (b"licen", b"under ", b"subject to", b"governed by", b"covered by")
+#: One of these is in every passage and wording above.
+_GRANTS = (b"licen", b"under ", b"subject to", b"governed by", b"covered by", b"permission ", b"redistribution ", b"endorse ", b"advertising ", b"unencumbered ", b"you just do ")
 
 
 @dataclass(frozen=True)
@@ -106,15 +136,18 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every wording for every license, in order of priority."""
-    return [
+    """The passages, then every wording for every license, in order of priority."""
+    passages = [Rule(0, (keyword,), label, re.compile(b" (?:" + passage + b")(?= )"), 1.0) for label, keyword, passage in PASSAGES]
+    return passages + [
         Rule(priority, keywords, label, re.compile(b" " + wording.replace(b"%s", name) + b"(?= )"), trust)
-        for priority, (wording, trust) in enumerate(WORDINGS)
+        for priority, (wording, trust) in enumerate(WORDINGS, 1)
         for label, keywords, name in LICENSES
     ]
 
 
 RULES = signature_rules()
+#: A license named right after another one, by label.
+JOINED = [(label, re.compile(rb" (?:and or|or|and)(?: the)? (?:" + name + rb")(?: licen[cs]e)?(?= )")) for label, _, name in LICENSES]
 KEYWORDS = sorted({keyword for rule in RULES for keyword in rule.keywords})
 #: Letters and digits in lower case, bytes above ASCII as they are, all else a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -131,14 +164,31 @@ class Detection:
 
 def unsuppressed(found: list[Detection]) -> list[Detection]:
     """Detections that lie in no other one of the same or a better priority;
-    of equal spans the first rule's stays."""
+    of equal spans the first rule's stays.
+
+    In order of their starts, one lies in an earlier one if that ends no sooner,
+    so the farthest end of each priority is all that has to be kept.
+    """
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (d.priority, d.start - d.end, d.start)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+    farthest = [-1] * (len(WORDINGS) + 1)
+    for d in sorted(found, key=lambda d: (d.start, -d.end, d.priority)):
+        if max(farthest[: d.priority + 1]) < d.end:
             kept.append(d)
+            farthest[d.priority] = d.end
     return kept
 
 
+def joined(line: bytes, first: Detection) -> Iterator[Detection]:
+    """The licenses that a grant names after its first one: "MIT or Apache-2.0"."""
+    end = first.end
+    while line.startswith((b" or ", b" and "), end):
+        names = [(m.end(), label) for label, pattern in JOINED if (m := pattern.match(line, end))]
+        if not names:
+            break
+        start, (end, label) = end, max(names)
+        yield Detection(start, end, first.priority, label, first.trust)
+
+
 def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:
     """Word count, base places, their first and last word, base labels, all
     labels, and the trust in the surest detection."""
@@ -158,6 +208,7 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
             if not present.isdisjoint(rule.keywords):
                 found += (Detection(m.start(), m.end(), rule.priority, rule.label, rule.trust) for m in rule.pattern.finditer(line))
     kept = unsuppressed(found)
+    kept += [more for d in kept if d.priority for more in joined(line, d)]
     labels = base | {d.label for d in kept}
     first, last = (line.count(b" ", 0, min(starts)), line.count(b" ", 0, max(starts))) if starts else (None, None)
     score = max([0.0, *(d.trust for d in kept), *([1.0] if starts else [])])
