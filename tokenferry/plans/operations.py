@@ -447,8 +447,8 @@ def _encrypted_incoming(spark: SparkSession, root: str, rows: DataFrame, spec_id
     """The newest encryptable row of each uuid, encrypted: only rows that a merge
     can use are worth the encryption."""
     spec = load_spec(spark, root, spec_id)
-    others = [c for c in rows.columns if c != "uuid"]
-    newest = F.max_by(F.struct(*others), F.struct("landed_at", "file_id", "line_no")).alias("row")
+    used = {c for r in spec.policy.rules for c in (r.target, *r.context_columns)} | {*PERSON_TARGET, "landed_at", "file_id", "line_no"}
+    newest = F.max_by(F.struct(*sorted(used - {"uuid"})), F.struct("landed_at", "file_id", "line_no")).alias("row")
     found = rows.where(encryptable(spec.policy) & F.col("uuid").isNotNull()).groupBy("uuid").agg(newest)
     return encrypt_columns(found.select("uuid", "row.*"), spec.policy, spec.secret)
 
