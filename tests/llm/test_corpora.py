@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tokenferry.llm import contamination, cotraining, hidden_markov, repeats, sharding, simhash
@@ -129,6 +130,31 @@ def test_scores_are_probabilities(frame, odd_texts, no_texts):
     assert hidden_markov.score_texts(no_texts).count() == 0
 
 
+def test_training_follows_whole_texts(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "STRETCH", 7)
+    monkeypatch.setattr(hidden_markov, "SIDE_BY_SIDE", 5)
+    rng = np.random.default_rng(3)
+    model = hidden_markov.first_model(20)
+    texts = [rng.integers(0, 20, n).astype(np.uint16) for n in (1, 6, 7, 8, 14, 15, 40, 61, 3)]
+    starts, steps, emitted, scores = np.zeros(8), np.zeros((8, 8)), np.zeros((20, 8)), []
+    for x in texts:
+        forward, later = [model.start * model.emit[x[0]]], [np.ones(8)]
+        for symbol in x[1:]:
+            forward.append(forward[-1] @ model.step * model.emit[symbol])
+        for symbol in x[:0:-1]:
+            later.insert(0, model.step @ (model.emit[symbol] * later[0]))
+        whole = forward[-1].sum()
+        scores.append(np.log10(whole))
+        starts += forward[0] * later[0] / whole
+        for t, symbol in enumerate(x):
+            emitted[symbol] += forward[t] * later[t] / whole
+            if t:
+                steps += np.outer(forward[t - 1], model.emit[symbol] * later[t]) * model.step / whole
+    expected = np.concatenate([starts, steps.ravel(), emitted.ravel()])
+    assert np.allclose(hidden_markov.expected_counts(model, texts), expected, rtol=1e-3, atol=1e-4)
+    assert np.allclose(hidden_markov.likelihoods(model, texts), scores)
+
+
 def test_shards_are_even(frame, odd_texts, no_texts):
     texts = [sentence(CHANCE.randint(1, 40)) for _ in range(3000)] + ["copied text " * 9] * 1500
     rows = sharding.assign_shards(frame(texts)).collect()

@@ -32,8 +32,8 @@ STATES = 8
 ROUNDS = 6
 #: Tokens with a symbol of their own, tokens whose counts every task gets, and classes of the others.
 OWN_SYMBOLS, FREQUENT, CLASSES = 2000, 300_000, 512
-#: Training looks at texts in stretches of this many tokens.
-STRETCH = 128
+#: Training runs over stretches of this many tokens, so many side by side.
+STRETCH, SIDE_BY_SIDE = 512, 512
 #: Tokens that a task holds as symbols at once.
 HELD_TOKENS = 1 << 22
 END = b""
@@ -155,35 +155,87 @@ def first_model(n_symbols: int) -> Model:
     return Model(np.full(STATES, 1 / STATES), step, emit / emit.sum(axis=0))
 
 
-def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """Expected starts, steps and emissions over symbol sequences, in one flat
-    array, by the scaled forward and backward recursions over all of them at
-    once.  ``texts`` come longest first, so those still going are the first."""
-    start, step, emit = (x.astype(np.float32) for x in (model.start, model.step, model.emit))
+def in_step(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """The symbols that texts hold at each step.  Texts come longest first, so
+    those still going are the first."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins, flat = np.cumsum(lengths) - lengths, np.concatenate(texts)
     running = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
-    symbols, seen, forward = [], [], []
-    now = np.broadcast_to(start, (len(texts), STATES))
-    for t, n in enumerate(running):
-        symbols.append(flat[begins[:n] + t])
-        seen.append(emit[symbols[t]])
-        now = (now[:n] @ step if t else now[:n]) * seen[t]
+    return [flat[begins[:n] + t] for t, n in enumerate(running)]
+
+
+def crossings(model: Model, stretches: list[np.ndarray], first: np.ndarray) -> np.ndarray:
+    """For each stretch how it leads from every state before it to every state at
+    its end, up to a factor; a text's first stretch leads from its own first state."""
+    step, emit = model.step.astype(np.float32), (model.emit / model.emit.max(axis=1, keepdims=True)).astype(np.float32)
+    now = np.where(first[:, None, None], np.eye(STATES, dtype=np.float32), step)
+    for t, symbols in enumerate(in_step(stretches)):
+        going = now[: len(symbols)]
+        if t:
+            going[:] = (going.reshape(-1, STATES) @ step).reshape(going.shape)
+        going *= emit[symbols][:, None]
+        if t % 4 == 3:  # often enough for single precision
+            going /= going.max(axis=(1, 2), keepdims=True)
+    return now / now.max(axis=(1, 2), keepdims=True)
+
+
+def stretch_counts(model: Model, stretches: list[np.ndarray], first: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Expected starts, steps and emissions over stretches of texts, in one flat
+    array, by the scaled forward and backward recursions over all of them at
+    once.  ``before`` has the states at the end of the stretch before, and
+    ``after`` how likely each last state makes what follows."""
+    start, step, emit = (x.astype(np.float32) for x in (model.start, model.step, model.emit))
+    symbols, seen, forward = in_step(stretches), [], []
+    now, last = np.where(first[:, None], start, before @ step), np.empty_like(before)
+    for t, found in enumerate(symbols):
+        seen.append(emit[found])
+        now = (now[: len(found)] @ step if t else now) * seen[t]
         scale = now.sum(axis=1, keepdims=True)
         seen[t] /= scale
         now /= scale
         forward.append(now)
-    steps, later = np.zeros((STATES, STATES)), np.ones((len(texts), STATES), np.float32)
-    for t in range(len(running) - 1, 0, -1):
-        n = running[t]
+        last[: len(found)] = now
+    steps, later = np.zeros((STATES, STATES)), after / (last * after).sum(axis=1, keepdims=True)
+    for t in range(len(symbols) - 1, -1, -1):
+        n = len(symbols[t])
         ahead = later[:n] * seen[t]
-        steps += forward[t - 1][:n].T @ ahead
+        steps += (forward[t - 1][:n] if t else before).T @ ahead
         forward[t] = forward[t] * later[:n]
         later[:n] = ahead @ step.T
-    forward[0] = forward[0] * later
     weight, every = np.concatenate(forward).T.astype(np.float64, order="C"), np.concatenate(symbols)
     emitted = np.stack([np.bincount(every, w, len(emit)) for w in weight], axis=1)
-    return np.concatenate([forward[0].sum(axis=0), (steps * model.step).ravel(), emitted.ravel()])
+    return np.concatenate([forward[0][first].sum(axis=0), (steps * model.step).ravel(), emitted.ravel()])
+
+
+def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+    """Expected starts, steps and emissions over whole texts.  Long texts are cut
+    into stretches that run side by side; what each one leads to is known first,
+    so every stretch begins and ends with the states that the whole text gives it."""
+    texts = sorted(texts, key=len, reverse=True)
+    many = np.array([-(-len(x) // STRETCH) for x in texts])
+    at = np.cumsum(many) - many
+    cut = [x[i : i + STRETCH] for x in texts for i in range(0, len(x), STRETCH)]
+    first = np.zeros(len(cut), bool)
+    first[at] = True
+    before, after = np.zeros((len(cut), STATES), np.float32), np.ones((len(cut), STATES), np.float32)
+    order = np.argsort([-len(x) for x in cut], kind="stable")
+    joined = order[order < many[many > 1].sum()]
+    leads = np.empty((len(joined), STATES, STATES), np.float32)
+    for i in range(0, len(joined), SIDE_BY_SIDE):
+        some = joined[i : i + SIDE_BY_SIDE]
+        leads[some] = crossings(model, [cut[j] for j in some], first[some])
+    state = np.tile(model.start.astype(np.float32), (len(texts), 1))
+    for k in range(1, many[0]):
+        here = at[: np.count_nonzero(many > k)] + k
+        state = np.einsum("ns,nst->nt", state[: len(here)], leads[here - 1])
+        state /= state.sum(axis=1, keepdims=True)
+        before[here] = state
+    for k in range(many[0] - 1, 0, -1):
+        here = at[: np.count_nonzero(many > k)] + k
+        later = np.einsum("nst,nt->ns", leads[here], after[here])
+        after[here - 1] = later / later.sum(axis=1, keepdims=True)
+    parts = (order[i : i + SIDE_BY_SIDE] for i in range(0, len(order), SIDE_BY_SIDE))
+    return sum(stretch_counts(model, [cut[j] for j in some], first[some], before[some], after[some]) for some in parts)
 
 
 def train(encoded: DataFrame, n_symbols: int, rounds: int = ROUNDS) -> Model:
@@ -194,11 +246,8 @@ def train(encoded: DataFrame, n_symbols: int, rounds: int = ROUNDS) -> Model:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = 0.0
-            for part in slices(batches):
-                ids = [np.frombuffer(s, np.uint16) for s in part.column(0).to_pylist()]
-                cut = sorted((x[i : i + STRETCH] for x in ids for i in range(0, len(x), STRETCH)), key=len, reverse=True)
-                for at in range(0, len(cut), 1024):
-                    total = total + expected_counts(shared.value, cut[at : at + 1024])
+            for part in slices(batches, SIDE_BY_SIDE):
+                total = total + expected_counts(shared.value, [np.frombuffer(s, np.uint16) for s in part.column(0).to_pylist()])
             if isinstance(total, np.ndarray):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
