@@ -2,32 +2,34 @@
 
 One classifier sees the words and symbols of a text, the other the page's
 metadata and layout.  Both start from labelled documents; in every round each
-labels the pool documents it is sure of, for the other to learn from.  At the
-end both are calibrated on labelled documents kept aside, and their log odds
-are added up to score all documents.
+labels all other documents, and the other one learns from those it is sure of.
+Both are calibrated on labelled documents kept aside, and their log odds are
+added up to score all documents.
 
-Training uses at most ``LABELLED`` labelled and ``POOL`` unlabelled documents,
-drawn by a hash of their ids; every document is scored.
+A view is fitted to at most ``LABELLED`` documents with a label and ``TAUGHT``
+that the other view labelled, drawn by chance from all it is sure of.  What the
+views see of a text is written once and serves every round and the scores.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenferry.llm.rows import named, read, slices
+from tokenferry.llm.rows import named, read, slices, staged
 
-LABELLED, POOL = 12_000, 4_000
+LABELLED, TAUGHT = 12_000, 4_000
 ROUNDS = 3
-#: How sure a view must be of a pool document to label it for the other one.
+#: How sure a view must be of a document to label it for the other one.
 SURE = 0.97
 #: How far, in standard deviations, a feature's share of bad documents must lie
 #: from what chance gives it, for the feature to count.
@@ -130,24 +132,27 @@ def calibrated(view: View, rows: list[Features], good: np.ndarray) -> View:
     return View(view.weights, view.bias, max(float(a), 0.0), float(b))
 
 
-def co_train(labelled: list[tuple[Features, Features]], good: np.ndarray, pool: list[tuple[Features, Features]], rounds: int = ROUNDS) -> tuple[View, View, float]:
+Views = tuple[View, View]
+#: For either view, documents that the other one labelled, as it sees them.
+Taught = tuple[list[tuple[Features, float]], list[tuple[Features, float]]]
+
+
+def co_train(labelled: list[tuple[Features, Features]], good: np.ndarray, teach: Callable[[Views], Taught], rounds: int = ROUNDS) -> tuple[View, View, float]:
     """Both views, calibrated, and the log odds of a document being good at all."""
     aside = np.arange(len(good)) % 5 == 0
     learn, test = np.flatnonzero(~aside), np.flatnonzero(aside)
-    taught: tuple[dict[int, float], dict[int, float]] = ({}, {})  # by view: pool documents the other one labelled
-    views: list[View] = []
-    for turn in range(rounds + 1):
-        views = []
-        for k in (0, 1):
-            rows = [labelled[i][k] for i in learn] + [pool[i][k] for i in taught[k]]
-            view = fit(rows, np.concatenate([good[learn], np.array(list(taught[k].values()))]), flaws=k == 0)
-            views.append(calibrated(view, [labelled[i][k] for i in test], good[test]))
-        for k in (0, 1) if turn < rounds else ():
-            for i, p in enumerate(sigmoid(np.array([views[k].logit(d[k]) for d in pool]))):
-                if max(p, 1 - p) >= SURE:
-                    taught[1 - k][i] = float(p > 0.5)
+
+    def view(k: int, taught: list[tuple[Features, float]]) -> View:
+        rows = [labelled[i][k] for i in learn] + [features for features, _ in taught]
+        found = fit(rows, np.concatenate([good[learn], [label for _, label in taught]]), flaws=k == 0)
+        return calibrated(found, [labelled[i][k] for i in test], good[test])
+
+    views = view(0, []), view(1, [])
+    for _ in range(rounds):
+        content, page = teach(views)
+        views = view(0, content), view(1, page)
     share = np.clip(good.mean(), 0.01, 0.99)
-    return views[0], views[1], float(np.log(share / (1 - share)))
+    return *views, float(np.log(share / (1 - share)))
 
 
 def _inputs(docs: DataFrame, text_col: str = "text") -> dict[str, Column]:
@@ -161,37 +166,74 @@ def _columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return docs.select(named(id_col).cast("long").alias("doc_id"), *(c.alias(name) for name, c in _inputs(docs, text_col).items()))
 
 
-def train_on(docs: DataFrame, labels: DataFrame) -> tuple[View, View, float] | None:
-    """Views from a bounded sample of ``labels(doc_id, good)``; None if the
-    labels don't show both kinds of documents."""
-    chance = F.xxhash64("doc_id")
-    known = labels.dropna().dropDuplicates(["doc_id"])
-    chosen = known.orderBy(chance, "doc_id").limit(LABELLED)
-    others = docs.select("doc_id").dropna().distinct().join(known, "doc_id", "left_anti").orderBy(chance, "doc_id").limit(POOL)
-    wanted = chosen.select("doc_id", "good").union(others.select("doc_id", F.lit(None).cast("boolean")))
+FEATURES = "row long, doc_id long, content binary, page binary"
+
+
+def seen_features(docs: DataFrame) -> DataFrame:
+    """What both views see of each row of ``_columns``, under a number of its own."""
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for part in slices(batches):
-            ids, texts, langs, sources, good = (c.to_pylist() for c in part.columns)
-            pages = [page_features(*x) for x in zip(texts, langs, sources, strict=True)]
+            texts, langs, sources = (c.to_pylist() for c in part.columns[1:])
             content = [content_features(t).tobytes() for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(content, pa.binary()), pa.array([p.tobytes() for p in pages], pa.binary()), pa.array(good, pa.bool_())], ["doc_id", "content", "page", "good"])
+            page = [page_features(*x).tobytes() for x in zip(texts, langs, sources, strict=True)]
+            rows = pa.array(range(row, row + part.num_rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([rows, part.column(0), pa.array(content, pa.binary()), pa.array(page, pa.binary())], ["row", "doc_id", "content", "page"])
+            row += part.num_rows
+
+    return staged(docs.mapInArrow(run, FEATURES), "quality-features")
+
 
-    # At most LABELLED + POOL ids, so they fit every task.
-    found = docs.join(F.broadcast(wanted), "doc_id").mapInArrow(features, "doc_id long, content binary, page binary, good boolean")
-    rows = [(r.doc_id, r.good, (np.frombuffer(r.content, np.int32), np.frombuffer(r.page, np.int32))) for r in found.toLocalIterator()]
-    rows.sort(key=lambda r: r[0])
-    pairs = {known: [views for _, good, views in rows if (good is not None) == known] for known in (True, False)}
-    good = np.array([g for _, g, _ in rows if g is not None], np.float64)
-    return co_train(pairs[True], good, pairs[False]) if 5 <= len(good) and 0 < good.mean() < 1 else None
+def from_bytes(column: pa.Array) -> list[Features]:
+    return [np.frombuffer(f, np.int32) for f in column.to_pylist()]
 
 
-def log_odds(trained: tuple[View, View, float], columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of texts with their languages and sources, by either view and by both."""
+def sure_labels(seen: DataFrame, views: Views) -> DataFrame:
+    """``row``, ``learner`` (the other view) and ``good`` of every row that a view is sure of."""
+    shared = seen.sparkSession.sparkContext.broadcast(views)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for k in (0, 1):
+                good = sigmoid(np.array([shared.value[k].logit(f) for f in from_bytes(part.column(1 + k))]))
+                sure = np.maximum(good, 1 - good) >= SURE
+                rows = part.column(0).filter(pa.array(sure))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(np.full(len(rows), 1 - k, np.int32)), pa.array(good[sure] > 0.5)], ["row", "learner", "good"])
+
+    return seen.select("row", "content", "page").mapInArrow(run, "row long, learner int, good boolean")
+
+
+def train_on(seen: DataFrame, labels: DataFrame) -> tuple[View, View, float] | None:
+    """Views of ``seen_features``, from a bounded sample of ``labels(doc_id, good)``
+    and from all other rows; None if the labels don't show both kinds of documents.
+    Of rows that share a labelled id, one is learnt from."""
+    known = labels.select("doc_id", "good").dropna().dropDuplicates(["doc_id"])
+    # Never more than LABELLED or TAUGHT short rows, so they fit every task.
+    chosen = F.broadcast(staged(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED), "labelled-sample"))
+    one_each = seen.join(chosen, "doc_id").groupBy("doc_id", "good").agg(F.min("row").alias("row"))
+    found = seen.join(F.broadcast(one_each.select("row", "good")), "row").select("doc_id", "good", "content", "page").collect()
+    found.sort(key=lambda r: r.doc_id)
+    good = np.array([r.good for r in found], np.float64)
+    if not len(good) or not 0 < good.mean() < 1:
+        return None
+    others = seen.join(chosen, "doc_id", "left_anti")
+
+    def teach(views: Views) -> Taught:
+        sure = staged(sure_labels(others, views), "sure-labels")
+        drawn = [sure.where(F.col("learner") == k).orderBy(F.xxhash64("row"), "row").limit(TAUGHT) for k in (0, 1)]
+        learnt = F.when(F.col("learner") == 0, F.col("content")).otherwise(F.col("page")).alias("features")
+        rows = sorted(seen.join(F.broadcast(drawn[0].union(drawn[1])), "row").select("row", "learner", "good", learnt).collect())
+        content, page = ([(np.frombuffer(r.features, np.int32), float(r.good)) for r in rows if r.learner == k] for k in (0, 1))
+        return content, page
+
+    return co_train([(np.frombuffer(r.content, np.int32), np.frombuffer(r.page, np.int32)) for r in found], good, teach)
+
+
+def log_odds(trained: tuple[View, View, float], contents: Iterable[Features], pages: Iterable[Features]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By either view and by both."""
     content, page, prior = trained
-    texts, langs, sources = (c.to_pylist() for c in columns)
-    a = np.array([content.logit(content_features(t)) for t in texts])
-    b = np.array([page.logit(page_features(*x)) for x in zip(texts, langs, sources, strict=True)])
+    a, b = np.array([content.logit(f) for f in contents]), np.array([page.logit(f) for f in pages])
     return a, b, a + b - prior
 
 
@@ -207,19 +249,19 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     repeated rows and null ids are scored each.  Without labels of both kinds
     nothing can be told apart: scores are null and every row is accepted.
     """
-    rows = _columns(docs, id_col, text_col)
-    trained = train_on(rows, labels)
+    seen = seen_features(_columns(docs, id_col, text_col))
+    trained = train_on(seen, labels)
     if trained is None:
         none = F.lit(None).cast("double")
-        return rows.select("doc_id", none.alias("content_score"), none.alias("page_score"), none.alias("score"), F.lit(True).alias("accepted"))
+        return seen.select("doc_id", none.alias("content_score"), none.alias("page_score"), none.alias("score"), F.lit(True).alias("accepted"))
     shared = docs.sparkSession.sparkContext.broadcast(trained)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            content, page, score = map(sigmoid, log_odds(shared.value, part.columns[1:]))
+            content, page, score = map(sigmoid, log_odds(shared.value, *map(from_bytes, part.columns[1:])))
             yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, (content, page, score, score >= ACCEPT))], [c.split()[0] for c in SCORES.split(", ")])
 
-    return rows.mapInArrow(run, SCORES)
+    return seen.select("doc_id", "content", "page").mapInArrow(run, SCORES)
 
 
 def good_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -235,13 +277,14 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected ones; each row is judged by itself, whatever
     its id."""
-    trained = train_on(_columns(docs), labels)
+    trained = train_on(seen_features(_columns(docs)), labels)
     if trained is None:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(trained)
 
     def accepted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        rows = pa.RecordBatch.from_arrays([texts, langs, sources], ["text", "lang", "source"])
-        return pa.array([ok for part in slices([rows]) for ok in sigmoid(log_odds(shared.value, part.columns)[2]) >= ACCEPT], pa.bool_())
+        rows = list(zip(*(c.to_pylist() for c in (texts, langs, sources)), strict=True))
+        both = log_odds(shared.value, (content_features(text) for text, _, _ in rows), (page_features(*row) for row in rows))[2]
+        return pa.array(sigmoid(both) >= ACCEPT, pa.bool_())
 
     return docs.where(F.arrow_udf(accepted, "boolean")(*_inputs(docs).values()))
