@@ -203,7 +203,8 @@ def test_classifier_on_labels_kept_aside(spark, frame, odd_texts, no_texts):
         slurs = {2: [CHANCE.choice(["zzslur", "yyslur", "xxslur"])], 3: forms}
         return " ".join({1: [w + "%%" for w in words], 4: [w for w in words[:6] for _ in range(9)]}.get(kind, words + slurs.get(kind, [])))
 
-    kinds = [CHANCE.choice([0, 0, 0, 0, 1, 2, 3, 4]) for _ in range(1400)]
+    # The odd rows have the first ids, so these have labels of both kinds.
+    kinds = [0, 1] * 5 + [CHANCE.choice([0, 0, 0, 0, 1, 2, 3, 4]) for _ in range(1390)]
     docs = frame([text(k) for k in kinds])
     labels = spark.createDataFrame([(i, k == 0) for i, k in enumerate(kinds[:1000])], "doc_id long, good boolean")
     unseen = cotraining.classify(docs, labels).where(F.col("doc_id") >= 1000).collect()

@@ -169,6 +169,15 @@ def _columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 FEATURES = "row long, doc_id long, content binary, page binary"
 
 
+def to_bytes(features: Features) -> bytes:
+    """Sorted, and all first bytes before all second ones: half the size once compressed."""
+    return np.sort(features).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(data: bytes) -> Features:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def seen_features(docs: DataFrame) -> DataFrame:
     """What both views see of each row of ``_columns``, under a number of its own."""
 
@@ -176,8 +185,8 @@ def seen_features(docs: DataFrame) -> DataFrame:
         row = TaskContext.get().partitionId() << 40
         for part in slices(batches):
             texts, langs, sources = (c.to_pylist() for c in part.columns[1:])
-            content = [content_features(t).tobytes() for t in texts]
-            page = [page_features(*x).tobytes() for x in zip(texts, langs, sources, strict=True)]
+            content = [to_bytes(content_features(t)) for t in texts]
+            page = [to_bytes(page_features(*x)) for x in zip(texts, langs, sources, strict=True)]
             rows = pa.array(range(row, row + part.num_rows), pa.int64())
             yield pa.RecordBatch.from_arrays([rows, part.column(0), pa.array(content, pa.binary()), pa.array(page, pa.binary())], ["row", "doc_id", "content", "page"])
             row += part.num_rows
@@ -185,10 +194,6 @@ def seen_features(docs: DataFrame) -> DataFrame:
     return staged(docs.mapInArrow(run, FEATURES), "quality-features")
 
 
-def from_bytes(column: pa.Array) -> list[Features]:
-    return [np.frombuffer(f, np.int32) for f in column.to_pylist()]
-
-
 def sure_labels(seen: DataFrame, views: Views) -> DataFrame:
     """``row``, ``learner`` (the other view) and ``good`` of every row that a view is sure of."""
     shared = seen.sparkSession.sparkContext.broadcast(views)
@@ -196,7 +201,7 @@ def sure_labels(seen: DataFrame, views: Views) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             for k in (0, 1):
-                good = sigmoid(np.array([shared.value[k].logit(f) for f in from_bytes(part.column(1 + k))]))
+                good = sigmoid(np.array([shared.value[k].logit(f) for f in map(from_bytes, part.column(1 + k).to_pylist())]))
                 sure = np.maximum(good, 1 - good) >= SURE
                 rows = part.column(0).filter(pa.array(sure))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(np.full(len(rows), 1 - k, np.int32)), pa.array(good[sure] > 0.5)], ["row", "learner", "good"])
@@ -224,10 +229,10 @@ def train_on(seen: DataFrame, labels: DataFrame) -> tuple[View, View, float] | N
         drawn = [sure.where(F.col("learner") == k).orderBy(F.xxhash64("row"), "row").limit(TAUGHT) for k in (0, 1)]
         learnt = F.when(F.col("learner") == 0, F.col("content")).otherwise(F.col("page")).alias("features")
         rows = sorted(seen.join(F.broadcast(drawn[0].union(drawn[1])), "row").select("row", "learner", "good", learnt).collect())
-        content, page = ([(np.frombuffer(r.features, np.int32), float(r.good)) for r in rows if r.learner == k] for k in (0, 1))
+        content, page = ([(from_bytes(r.features), float(r.good)) for r in rows if r.learner == k] for k in (0, 1))
         return content, page
 
-    return co_train([(np.frombuffer(r.content, np.int32), np.frombuffer(r.page, np.int32)) for r in found], good, teach)
+    return co_train([(from_bytes(r.content), from_bytes(r.page)) for r in found], good, teach)
 
 
 def log_odds(trained: tuple[View, View, float], contents: Iterable[Features], pages: Iterable[Features]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -258,7 +263,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            content, page, score = map(sigmoid, log_odds(shared.value, *map(from_bytes, part.columns[1:])))
+            content, page, score = map(sigmoid, log_odds(shared.value, *(map(from_bytes, c.to_pylist()) for c in part.columns[1:])))
             yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, (content, page, score, score >= ACCEPT))], [c.split()[0] for c in SCORES.split(", ")])
 
     return seen.select("doc_id", "content", "page").mapInArrow(run, SCORES)
