@@ -97,6 +97,13 @@ def test_simhash_groups(frame, odd_texts, no_texts):
     assert simhash.near_duplicates(no_texts).count() == 0
 
 
+def test_grid_points_are_not_sent_to_every_task(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    simhash.links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_test_passages_are_found(spark, frame, odd_texts, no_texts):
     tests = [sentence(30), sentence(30), "Éa ñ", "", None]
     bench = spark.createDataFrame(list(enumerate(tests)), "item_id long, text string")

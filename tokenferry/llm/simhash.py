@@ -78,7 +78,8 @@ def links(prints: DataFrame) -> DataFrame:
     )
     a, b = points.select("point", F.col("fp").alias("a")), points.select("point", F.col("fp").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return a.join(b, (a["point"] == b["point"]) & near).select("a", "b").distinct()
+    # Spark takes the points to be as few as the fingerprints, and might send them to every task.
+    return a.join(b.hint("merge"), (a["point"] == b["point"]) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
