@@ -36,6 +36,11 @@ def test_deeply_nested_archives_are_read(spark):
     assert [r["uuid"] for r in read_zip_csv(spark, _folder({"a.zip": data})).collect()] == ["7"]
 
 
+def test_empty_archives_have_no_members(spark):
+    outer = _zip({"rows.csv": "uuid\n7\n", "inner.zip": _zip({})})
+    assert [r["uuid"] for r in read_zip_csv(spark, _folder({"a.zip": outer, "b.zip": _zip({})})).collect()] == ["7"]
+
+
 def test_members_with_different_headers_keep_all_columns(spark):
     rows = read_zip_csv(spark, _folder({"a.zip": _zip({"a.csv": "uuid,bank\n1,x\n", "b.csv": "phone,uuid\n5,2\n"})}))
     assert set(rows.columns) == {"archive", "member", "uuid", "bank", "phone"}
