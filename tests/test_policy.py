@@ -37,6 +37,19 @@ def test_encrypt_drops_unencryptable_and_keeps_nulls(spark):
     assert out[1]["bank"] != "111" and out[1]["full_name"] == "ann"
 
 
+def test_a_rule_listed_again_is_applied_once(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    pairs = [("bank", "key"), ("identification_card", "key, full_name")]
+    once, again = Policy.of(pairs), Policy.of(pairs * 2)
+    assert again.problems(df.columns) == ["duplicate_rule"]
+    enc = encrypt_table(df, again, Secret("s"))
+    assert sorted(enc.collect()) == sorted(encrypt_table(df, once, Secret("s")).collect())
+    assert sorted(decrypt_table(enc, again, Secret("s")).collect()) == sorted(r for r in df.collect() if r["id"] != 2)
+    assert df.where("id = 2").select(F.size(unencryptable(again))).first()[0] == 1
+    with pytest.raises(PolicyError, match="duplicate_rule"):
+        encrypt_table(df, Policy.of([("bank", "key"), ("bank", "key, full_name")]), Secret("s"))
+
+
 def test_chained_policy_round_trip(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     pol = Policy.of([("full_name", "key"), ("identification_card", "key, full_name"), ("bank", "key")])
