@@ -11,6 +11,7 @@ from tokenferry.operators.policy import (
     split_context,
     unencryptable,
 )
+from tokenferry.plans import protection
 
 # Made-up person rows for the tests.
 ROWS = [
@@ -50,6 +51,16 @@ def test_a_rule_listed_again_is_applied_once(spark):
         encrypt_table(df, Policy.of([("bank", "key"), ("bank", "key, full_name")]), Secret("s"))
 
 
+def test_exposure_with_a_rule_listed_again(spark, small, tmp_path):
+    """Rules repeated under other numbers, as made up for this test."""
+    for name in ("job_specs", "column_mappings", "subject_rows"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    rules = spark.read.parquet(f"{small}/encryption_rules.parquet")
+    rules.union(rules.withColumn("rule_no", (F.col("rule_no") + 100).cast("int"))).write.parquet(f"{tmp_path}/encryption_rules.parquet")
+    expected = protection.compat_token_exposure(spark, small).collect()
+    assert protection.compat_token_exposure(spark, str(tmp_path)).collect() == expected
+
+
 def test_chained_policy_round_trip(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     pol = Policy.of([("full_name", "key"), ("identification_card", "key, full_name"), ("bank", "key")])

@@ -120,7 +120,7 @@ def compat_token_exposure(spark: SparkSession, root: str) -> DataFrame:
     """How many compat tokens give up their clear value with no secret at all."""
     spec = load_spec(spark, root, DEFAULT_SPEC)
     rows = _rows(spark, root).where(encryptable(spec.policy))
-    targets = [r.target for r in spec.policy.rules]
+    targets = [r.target for r in spec.policy.once.rules]
     clear = rows.select(*[F.col(t).alias(f"clear_{t}") for t in targets], *rows.columns)
     enc = apply_policy(clear, spec.policy, spec.secret)
     aggs = []
