@@ -288,8 +288,11 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(trained)
 
     def accepted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        rows = list(zip(*(c.to_pylist() for c in (texts, langs, sources)), strict=True))
-        both = log_odds(shared.value, (content_features(text) for text, _, _ in rows), (page_features(*row) for row in rows))[2]
-        return pa.array(sigmoid(both) >= ACCEPT, pa.bool_())
+        found = [np.zeros(0, bool)]
+        for part in slices([pa.RecordBatch.from_arrays([texts, langs, sources], ["text", "lang", "source"])]):
+            rows = list(zip(*(c.to_pylist() for c in part.columns), strict=True))
+            both = log_odds(shared.value, (content_features(text) for text, _, _ in rows), (page_features(*row) for row in rows))[2]
+            found.append(sigmoid(both) >= ACCEPT)
+        return pa.array(np.concatenate(found), pa.bool_())
 
     return docs.where(F.arrow_udf(accepted, "boolean")(*_inputs(docs).values()))
