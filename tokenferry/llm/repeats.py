@@ -29,9 +29,10 @@ HASHES = 128
 HASHED = WINDOW - HASHES + 1
 #: Windows of a text looked at together.
 CHUNK = 1 << 16
-#: Bytes sorted together, and different stretches with one hash beyond which
-#: their windows are compared one by one, over all tasks.
-SORTED_BYTES = 1 << 17
+#: Bytes sorted together, few enough for a processor's cache, and different
+#: stretches with one hash beyond which their windows are compared one by one,
+#: over all tasks.
+SORTED_BYTES = 1 << 13
 CROWDED = 500
 #: A byte that no UTF-8 text contains.
 _GAP = b"\xff"
