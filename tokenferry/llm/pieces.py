@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from tokenferry.llm.rows import id_and_bytes, named, read, slices
 
 SPACE = "▁"
-CACHED_RUNS = 450_000
+#: Entries of each cache, about 150 bytes each; every Python worker has its own.
+CACHED_RUNS = 150_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
