@@ -28,6 +28,22 @@ def test_pieces_equal_the_library():
         assert own.decode(np.array(ids, np.int32)) == library.decode(ids), text
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow():
+    own, library = pieces.PieceCodec(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    text = " ".join(f"wrelthing{sign}" for sign in ("", ",", ".\n", "$$$", "...", ")"))
+    assert own.encode(text).tolist() == library.encode(text)
+    assert [w for w in own.words if "wrelthing" in w] == ["▁wrelthing"]
+
+
+def test_lists_of_ids_are_decoded_each_by_itself():
+    own, texts = pieces.PieceCodec(MODEL), ["", " a", "é🙂", "", "漢 \x00", "the end"]
+    ids = [own.encode(t) for t in texts]
+    ids[1:1] = [np.array([own.byte_ids[0xF0], own.byte_ids[0x41]], np.int32)]  # begins a character and breaks off
+    ends = np.cumsum([0, *map(len, ids)])
+    assert own.decode_lists(np.concatenate(ids), ends).to_pylist() == ["", "\ufffdA", *texts[1:]]
+    assert own.decode_lists(np.concatenate(ids), ends[4:]).to_pylist() == texts[3:]
+
+
 def test_piece_round_trip_of_odd_rows(odd_texts, no_texts):
     back = pieces.decode_documents(pieces.encode_documents(odd_texts, MODEL), MODEL).collect()
     assert sorted(r.text for r in back) == sorted(r.text or "" for r in odd_texts.collect())

@@ -8,11 +8,13 @@ new neighbour pair fails that test, and steps back one piece when none is left,
 marking the position in a bitfield so that it is never tried again.
 
 Texts are cut where no piece of the vocabulary spans the two characters, which
-no merge can cross; the short runs between the cuts are cached.
+no merge can cross; the short runs between the cuts are cached.  Most cuts are
+between alphabets, or letters and other signs, and found by one expression.
 """
 
 from __future__ import annotations
 
+import operator
 import os
 import re
 from collections.abc import Iterator
@@ -47,13 +49,37 @@ class PieceCodec:
         order = {score: k for k, score in enumerate(scores)}
         self.rank = {p: order[model.get_score(i)] for p, i in self.piece_id.items()}
         self.joined = {p[i : i + 2] for p in self.piece_id for i in range(len(p) - 1)}
-        self.matcher = ahocorasick.Automaton()
+        alphabets = _alphabets(self.joined)
+        self.letters = set().union(*alphabets)
+        kinds = [f"[{re.escape(''.join(sorted(a)))}]+" for a in alphabets]
+        others = re.escape("".join(sorted(self.letters | {SPACE})))
+        #: Words with the spaces before them, each of one alphabet.
+        self.split = re.compile(f"{SPACE}*(?:{'|'.join([*kinds, f'[^{others}]+'])})|{SPACE}+").findall
+        self.trie = ahocorasick.Automaton()
         for piece in self.piece_id:
-            self.matcher.add_word(piece, piece)
-        self.matcher.make_automaton()
-        self.text_of = ["" if i in special else model.id_to_piece(i).replace(SPACE, " ") for i in ids]
-        self.text_of[model.unk_id()] = " ⁇ "
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
+            self.trie.add_word(piece, piece)
+        #: The longest piece that each beginning of a piece begins with; for a whole
+        #: piece also the next shorter one.
+        self.first: dict[str, str] = {}
+        self.shorter: dict[str, str] = {}
+        for piece in self.piece_id:
+            found = ""
+            for i in range(1, len(piece) + 1):
+                start = piece[:i]
+                if start in self.piece_id:
+                    self.shorter[start], found = found, start
+                self.first[start] = found
+        #: Ids as 32-bit integers, of pieces and of bytes.
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.piece_id.items()}
+        self.packed_bytes = [np.int32(i).tobytes() for i in self.byte_ids]
+        texts = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        texts[model.unk_id()] = " ⁇ ".encode()
+        at_start = [t.removeprefix(b" ") for t in texts]
+        for b, i in enumerate(self.byte_ids):
+            texts[i] = at_start[i] = bytes((b,))
+        #: What each id stands for, then the same for ids at the start of a text,
+        #: where the space that encoding put first is taken away.
+        self.texts = pa.array(texts + at_start, pa.binary())
         self.compatible: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
@@ -80,40 +106,37 @@ class PieceCodec:
             found = self.compatible[left, right] = self.merged(left + right) == [left, right]
         return found
 
-    def prefixes(self, run: str) -> list[list[str]]:
-        """For each position the pieces that start there, shortest first."""
-        found: list[list[str]] = [[] for _ in run]
-        for end, piece in self.matcher.iter(run):
-            found[end - len(piece) + 1].append(piece)
-        return found
+    def first_piece(self, rest: str) -> str:
+        return self.first[rest[: self.trie.longest_prefix(rest)]]
 
     def encode_run(self, run: str) -> list[str]:
         """Pieces of a run whose characters are all in the vocabulary."""
-        starts = self.prefixes(run)
-        open_at = (1 << (len(run) + 1)) - 1
+        shorter, compatible, end = self.shorter, self.compatible, len(run)
+        open_at = (1 << (end + 1)) - 1
         out: list[str] = []
-        left = [len(starts[0])]  # per position on the path: how many pieces are still to try
-        at = 0
-        while at < len(run):
-            options, k = starts[at], left[-1]
-            while k:
-                k -= 1
-                piece = options[k]
-                if open_at >> (at + len(piece)) & 1 and (not out or self.fits(out[-1], piece)):
-                    left[-1] = k
+        at, last, piece = 0, "", self.first_piece(run)
+        while at < end:
+            while piece:
+                stop = at + len(piece)
+                if open_at >> stop & 1 and (not last or (compatible.get((last, piece)) or self.fits(last, piece))):
                     out.append(piece)
-                    at += len(piece)
-                    left.append(len(starts[at]) if at < len(run) else 0)
+                    at, last = stop, piece
+                    piece = self.first_piece(run[at:]) if at < end else ""
                     break
+                piece = shorter[piece]
             else:
                 open_at &= ~(1 << at)
-                left.pop()
-                at -= len(out.pop())
+                piece = shorter[out.pop()]
+                at -= len(last)
+                last = out[-1] if out else ""
         return out
 
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit integers, of a word with the spaces before it."""
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
+        if len(word) <= 32 and word[-1] in self.letters and not word.startswith(SPACE * 2):
+            return b"".join(map(self.packed.__getitem__, self.encode_run(word)))
+        whole = list(map(self.joined.__contains__, map(operator.add, word, word[1:])))
+        cuts = [0, *([i for i, inside in enumerate(whole, 1) if not inside] if False in whole else ()), len(word)]
         ids = []
         for a, b in zip(cuts, cuts[1:], strict=False):
             run = word[a:b]
@@ -121,19 +144,18 @@ class PieceCodec:
             if found is None:
                 if len(self.runs) > CACHED_RUNS:
                     self.runs.clear()
-                if run in self.piece_id:
-                    own = [self.piece_id[run]]
+                if run in self.packed:
+                    found = self.packed[run]
                 elif len(run) == 1:
-                    own = [self.byte_ids[x] for x in run.encode()]
-                elif run.strip(SPACE):
-                    own = [self.piece_id[p] for p in self.encode_run(run)]
+                    found = b"".join([self.packed_bytes[x] for x in run.encode()])
                 else:
-                    own = self.encode_spaces(len(run))
-                found = self.runs[run] = np.array(own, np.int32).tobytes()
+                    own = self.encode_run(run) if run.strip(SPACE) else self.encode_spaces(len(run))
+                    found = b"".join(map(self.packed.__getitem__, own))
+                self.runs[run] = found
             ids.append(found)
         return b"".join(ids)
 
-    def encode_spaces(self, count: int) -> list[int]:
+    def encode_spaces(self, count: int) -> list[str]:
         """A run of spaces: its pieces share one score, so the leftmost grows
         to the longest piece before the next begins."""
         out = []
@@ -141,41 +163,52 @@ class PieceCodec:
             size = 1
             while size < count and SPACE * (size + 1) in self.piece_id:
                 size += 1
-            out.append(self.piece_id[SPACE * size])
+            out.append(SPACE * size)
             count -= size
         return out
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
-        out, known = [], self.words
-        for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= 64:
-                    if len(known) > CACHED_RUNS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        words, known = self.split(SPACE + text.replace(" ", SPACE)), self.words
+        found = list(map(known.get, words))
+        if None in found:
+            for i, word in enumerate(words):
+                if found[i] is None:
+                    found[i] = known.get(word) or self.encode_word(word)
+                    if len(word) <= 64:
+                        if len(known) > CACHED_RUNS:
+                            known.clear()
+                        known[word] = found[i]
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        """Text of ids: byte pieces are gathered to characters, and the space
-        that encoding put first is taken away."""
-        listed = ids.tolist()
-        if np.isin(ids, self.byte_ids).any():
-            raw, byte_of, text_of = [], self.byte_of, self.text_of
-            for i in listed:
-                b = byte_of.get(i)
-                raw.append(text_of[i].encode() if b is None else bytes((b,)))
-            text = b"".join(raw).decode(errors="replace")
-        else:
-            text = "".join(map(self.text_of.__getitem__, listed))
-        return text[1:] if listed and self.text_of[listed[0]].startswith(" ") else text
-
-
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return self.decode_lists(ids, np.array([0, len(ids)]))[0].as_py()
+
+    def decode_lists(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Texts of lists of ids: list ``k`` is ``ids[ends[k]:ends[k + 1]]``.  What the
+        ids stand for is put together as bytes, so byte pieces join to characters."""
+        ids, ends = ids[ends[0] : ends[-1]].astype(np.int64), ends - ends[0]
+        ids[ends[:-1][ends[:-1] < ends[1:]]] += len(self.texts) // 2
+        parts = self.texts.take(pa.array(ids))
+        _, starts, data = parts.buffers()
+        at = np.frombuffer(starts, np.int32, len(ids) + 1)[ends]
+        texts = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(at), data])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces that form no character
+            return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+
+
+def _alphabets(joined: set[str]) -> list[set[str]]:
+    """Large groups of characters that pieces join, also by way of others; no piece
+    joins two groups."""
+    groups: dict[str, set[str]] = {}
+    for a, b in joined:
+        if SPACE not in (a, b) and groups.setdefault(a, {a}) is not groups.setdefault(b, {b}):
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    return list({id(g): g for g in groups.values() if len(g) > 20}.values())
 
 
 @lru_cache(maxsize=2)
@@ -205,12 +238,11 @@ def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id"
     """``doc_id``, ``ids`` and the decoded ``text``; null ids decode to an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = codec(model_file).decode
+        decode = codec(model_file).decode_lists
         for part in slices(batches):
             lists = part.column(1)
             flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            texts = [decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([part.column(0), lists, decode(flat, ends)], ["doc_id", "ids", "text"])
 
     rows = encoded.select(
         named(id_col).cast("long").alias("doc_id"), F.coalesce(named(ids_col), F.array().cast("array<int>")).alias("ids")
