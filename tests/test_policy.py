@@ -7,6 +7,7 @@ from tokenferry.operators.policy import (
     PolicyError,
     decrypt_table,
     encrypt_table,
+    encryptable,
     rotate_secret,
     split_context,
     unencryptable,
@@ -50,6 +51,20 @@ def test_a_rule_listed_again_is_applied_once(spark):
         encrypt_table(df, Policy.of([("bank", "key"), ("bank", "key, full_name")]), Secret("s"))
 
 
+@pytest.mark.parametrize("condition", [unencryptable, encryptable])
+def test_a_rule_listed_often_is_evaluated_once(spark, condition):
+    pairs = [("identification_card", "key, full_name")]
+    once, often = (str(condition(Policy.of(pairs * n))).count("full_name") for n in (1, 50))
+    assert once == often > 0
+
+
+def test_a_rule_listed_often_is_named_as_often(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    pairs = [("bank", "key"), ("identification_card", "key, full_name")]
+    named = {r[0]: r[1] for r in df.select("id", F.size(unencryptable(Policy.of(pairs * 50)))).collect()}
+    assert named == {r["id"]: 50 if r["id"] == 2 else 0 for r in df.collect()}
+
+
 def test_exposure_with_a_rule_listed_again(spark, small, tmp_path):
     """Rules repeated under other numbers, as made up for this test."""
     for name in ("job_specs", "column_mappings", "subject_rows"):
